@@ -98,3 +98,8 @@ def round_ratio_half_even(num: str | Column, den: str | Column, factor: int = 10
     r = scaled - q * den
     up = (r * 2 > den) | ((r * 2 == den) & (F.pmod(q, F.lit(2)) == 1))
     return (q + F.when(up, 1).otherwise(0)).cast("double") / F.lit(float(10 ** scale))
+
+
+def trim_ws(c: str | Column) -> Column:
+    """Strip leading and trailing white space (spaces, tabs, line breaks)."""
+    return F.regexp_replace(col_of(c), r"^\s+|\s+$", "")
