@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -13,6 +15,10 @@ from reelrank.functions.columns import plain_decimal
 # Decimals kept when a floating-point column is written as plain text.
 PLAIN_SCALE = 17
 
+# CSV writer options that keep fields exactly as they are: quotes doubled
+# inside quoted fields, and leading or trailing spaces not trimmed.
+CSV_EXACT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
 
 def plain_numbers(df: DataFrame, scale: int = PLAIN_SCALE) -> DataFrame:
     """Floating-point columns as plain decimal text (no exponent)."""
@@ -23,9 +29,13 @@ def plain_numbers(df: DataFrame, scale: int = PLAIN_SCALE) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str, header: bool = False) -> None:
-    """Overwrite ``path`` with ``df`` as CSV; floats in plain notation."""
-    (plain_numbers(df).write.mode("overwrite")
-     .option("header", str(header).lower()).option("escape", '"')
+    """Write ``df`` as CSV into a new folder ``path``; floats in plain notation.
+
+    The folder must not exist yet, so a read returns exactly this result and
+    nothing left from earlier runs; nothing is ever deleted.
+    """
+    (plain_numbers(df).write.mode("errorifexists")
+     .option("header", str(header).lower()).options(**CSV_EXACT)
      .csv(path))
 
 
@@ -39,7 +49,7 @@ def ragged_lines(df: DataFrame, key: str, items: str, fields: tuple[str, str]) -
 
 def write_ragged_lists(df: DataFrame, path: str, key: str, items: str,
                        fields: tuple[str, str]) -> None:
-    ragged_lines(df, key, items, fields).write.mode("overwrite").text(path)
+    ragged_lines(df, key, items, fields).write.mode("errorifexists").text(path)
 
 
 def packed_rows(df: DataFrame, key: str, items: str, fields: tuple[str, str],
@@ -52,8 +62,8 @@ def packed_rows(df: DataFrame, key: str, items: str, fields: tuple[str, str],
 
 def write_packed_lists(df: DataFrame, path: str, key: str, items: str,
                        fields: tuple[str, str], scale: int = 3) -> None:
-    (packed_rows(df, key, items, fields, scale).write.mode("overwrite")
-     .option("escape", '"').csv(path))
+    (packed_rows(df, key, items, fields, scale).write.mode("errorifexists")
+     .options(**CSV_EXACT).csv(path))
 
 
 def write_item_feed(feed: DataFrame, path: str, columns: Sequence[str],
@@ -63,16 +73,35 @@ def write_item_feed(feed: DataFrame, path: str, columns: Sequence[str],
     Quotes are doubled inside quoted fields, so commas, quotes and line
     breaks survive a round trip; nulls are written as empty fields.
     """
-    (feed.select(*columns).write.mode("overwrite")
-     .option("header", "true").option("escape", '"').option("quoteAll", str(quote_all).lower())
+    (feed.select(*columns).write.mode("errorifexists")
+     .option("header", "true").options(**CSV_EXACT).option("quoteAll", str(quote_all).lower())
      .option("encoding", "UTF-8").csv(path))
 
 
-def write_archive_day(rows: DataFrame, root: str, day_col: str = "day") -> None:
-    """Write events as headed CSV under ``root/day=<date>/``.
+def write_archive_day(rows: DataFrame, root: str, day: str, namespace: str = "reelrank",
+                      table: str = "event_archive") -> bool:
+    """Archive one day of events as headed CSV in a folder under ``root/day=<day>/``.
 
-    Dynamic partition overwrite replaces only the day folders present in the
-    data: an empty day writes nothing and no other day is touched.
+    The archive is a catalog table partitioned by day; the day's partition is
+    pointed at the new folder once it is complete, so a rerun replaces only
+    that day and nothing is deleted.  An empty day writes nothing.
+    Returns whether anything was written.
     """
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(day_col).option("header", "true").option("escape", '"').csv(root))
+    if rows.isEmpty():
+        return False
+    spark = rows.sparkSession
+    folder = f"{root.rstrip('/')}/day={day}/run-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    rows.write.mode("errorifexists").option("header", "true").options(**CSV_EXACT).csv(folder)
+    name = f"{namespace}.{table}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
+    if not spark.catalog.tableExists(name):
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields)
+        spark.sql(f"CREATE TABLE {name} ({cols}, day STRING) USING csv "
+                  f"OPTIONS (header 'true', escape '\"') PARTITIONED BY (day) LOCATION '{root}'")
+    days = {r[0] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    if f"day={day}" in days:
+        spark.sql(f"ALTER TABLE {name} PARTITION (day='{day}') SET LOCATION '{folder}'")
+    else:
+        spark.sql(f"ALTER TABLE {name} ADD PARTITION (day='{day}') LOCATION '{folder}'")
+    spark.sql(f"REFRESH TABLE {name}")
+    return True

@@ -63,17 +63,25 @@ def key_bucket(keys: Sequence[str], buckets: int) -> F.Column:
 
 
 def publish_upsert(batch: DataFrame, table: str, keys: Sequence[str], root: str,
-                   namespace: str = NAMESPACE, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                   namespace: str = NAMESPACE, buckets: int = DEFAULT_BUCKETS,
+                   bucket_by: Sequence[str] | None = None,
+                   deletes: DataFrame | None = None) -> DataFrame:
     """Merge ``batch`` into a keyed table: batch rows replace stored rows with the
-    same key, other stored rows survive.
+    same key, other stored rows survive; keys in ``deletes`` are removed.
 
-    Only the key-hash buckets present in the batch are read and rewritten.
+    The table is hash-partitioned on ``bucket_by`` (default: the key), and only
+    the buckets present in the batch or the deletes are read and rewritten.
+    A key may hold several rows (a list stored long); all of them are replaced.
     Applying the same batch again gives the same table.
     """
     spark = batch.sparkSession
     ensure_namespace(spark, root, namespace)
     name = f"{namespace}.{table}"
-    keyed = batch.withColumn("bucket", key_bucket(keys, buckets))
+    by = list(bucket_by or keys)
+    keyed = batch.withColumn("bucket", key_bucket(by, buckets))
+    gone = None
+    if deletes is not None:
+        gone = deletes.select(*keys).withColumn("bucket", key_bucket(by, buckets))
     snapshot = _snapshot_path(root, namespace, table)
     if not spark.catalog.tableExists(name):
         keyed.write.mode("errorifexists").partitionBy("bucket").parquet(snapshot)
@@ -83,18 +91,27 @@ def publish_upsert(batch: DataFrame, table: str, keys: Sequence[str], root: str,
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
         return spark.table(name).drop("bucket")
     # The touched bucket ids are at most ``buckets`` small integers.
-    touched = sorted(r[0] for r in keyed.select("bucket").distinct().collect())
+    touched_df = keyed.select("bucket")
+    removed = keyed.select(*keys)
+    if gone is not None:
+        touched_df = touched_df.unionByName(gone.select("bucket"))
+        removed = removed.unionByName(gone.select(*keys))
+    touched = sorted(r[0] for r in touched_df.distinct().collect())
     if not touched:
         return spark.table(name).drop("bucket")
     stored = spark.table(name).where(F.col("bucket").isin(touched))
     columns = spark.table(name).columns
-    merged = (stored.join(keyed.select(*keys).distinct(), list(keys), "left_anti")
+    merged = (stored.join(removed.distinct(), list(keys), "left_anti")
               .unionByName(keyed).select(*columns))
     merged.write.mode("errorifexists").partitionBy("bucket").parquet(snapshot)
     existing = {int(r[0].split("=")[1]) for r in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    written = _written_buckets(spark, snapshot)
     for b in touched:
         location = f"{snapshot}/bucket={b}"
-        if b in existing:
+        if b not in written:
+            if b in existing:
+                spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION (bucket={b})")
+        elif b in existing:
             spark.sql(f"ALTER TABLE {name} PARTITION (bucket={b}) SET LOCATION '{location}'")
         else:
             spark.sql(f"ALTER TABLE {name} ADD PARTITION (bucket={b}) LOCATION '{location}'")
@@ -102,6 +119,20 @@ def publish_upsert(batch: DataFrame, table: str, keys: Sequence[str], root: str,
     return spark.table(name).drop("bucket")
 
 
+def _written_buckets(spark: SparkSession, snapshot: str) -> set[int]:
+    """Bucket ids that received files in a partitioned snapshot (a listing only)."""
+    try:
+        files = spark.read.parquet(snapshot).inputFiles()
+    except Exception:
+        return set()
+    out = set()
+    for f in files:
+        for part in f.split("/"):
+            if part.startswith("bucket="):
+                out.add(int(part.split("=", 1)[1]))
+    return out
+
+
 def read_published(spark: SparkSession, table: str, namespace: str = NAMESPACE) -> DataFrame:
     df = spark.table(f"{namespace}.{table}")
     return df.drop("bucket") if "bucket" in df.columns else df
