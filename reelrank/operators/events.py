@@ -42,33 +42,36 @@ def parse_events(messages: DataFrame) -> DataFrame:
     Keeps every input row.  Adds ``ok`` and ``reason``; accepted rows carry the
     six typed fields, rejected rows nulls.  ``msg_offset``, ``received`` and the
     raw ``value`` (as ``raw``) pass through.
+
+    Each body is parsed once (its key list and its fields).  The checks are
+    produced by a generator, so a later filter on ``ok`` stays above it
+    instead of being pushed down and re-parsing the body per condition.
     """
     keys = F.expr("json_object_keys(value)")
     body = F.from_json(F.col("value"), MESSAGE_TEXT_SCHEMA)
-    df = messages.select("msg_offset", "received", F.col("value").alias("raw"),
-                         keys.alias("_keys"), body.alias("_b"))
-    typed = {k: F.when(F.col(f"_b.{k}").rlike(DIGITS_PATTERN),
-                       F.col(f"_b.{k}").try_cast("bigint")) for k in ID_KEYS}
+    parsed = messages.select("msg_offset", "received", F.col("value").alias("raw"),
+                             keys.alias("_keys"), body.alias("_b"))
+    # Each check is computed once, in its own step, and referenced by name.
     has_all = F.lit(True)
     for k in EVENT_KEYS:
         has_all = has_all & F.array_contains("_keys", k)
-    ids_ok = F.lit(True)
-    for k in ID_KEYS:
-        ids_ok = ids_ok & typed[k].isNotNull()
-    reason = (F.when(F.col("_keys").isNull(), F.lit("not a JSON object"))
-              .when(~has_all, F.lit("missing key"))
+    typed = [F.when(F.col(f"_b.{k}").rlike(DIGITS_PATTERN), F.col(f"_b.{k}").try_cast("bigint")).alias(k)
+             for k in ID_KEYS]
+    step = parsed.select("msg_offset", "received", "raw", F.col("_keys").isNull().alias("_not_object"),
+                         has_all.alias("_has_all"), *typed,
+                         F.col("_b.movie_id").alias("movie_id"),
+                         F.col("_b.value").try_cast("double").alias("value"),
+                         F.col("_b.type_event").alias("type_event"))
+    ids_ok = F.col("idx_user").isNotNull() & F.col("time").isNotNull() & F.col("idx_movie").isNotNull()
+    reason = (F.when(F.col("_not_object"), F.lit("not a JSON object"))
+              .when(~F.col("_has_all"), F.lit("missing key"))
               .when(~ids_ok, F.lit("bad id or time")))
-    df = df.withColumn("reason", reason).withColumn("ok", F.col("reason").isNull())
-    keep = F.col("ok")
-    return df.select(
-        "msg_offset", "ok",
-        F.when(keep, typed["idx_user"]).alias("idx_user"),
-        F.when(keep, typed["time"]).alias("time"),
-        F.when(keep, typed["idx_movie"]).alias("idx_movie"),
-        F.when(keep, F.col("_b.movie_id")).alias("movie_id"),
-        F.when(keep, F.col("_b.value").try_cast("double")).alias("value"),
-        F.when(keep, F.col("_b.type_event")).alias("type_event"),
-        "received", "raw", "reason")
+    step = step.withColumn("reason", reason).withColumn("ok", F.col("reason").isNull())
+    checked = F.struct(F.col("ok"), *[F.when(F.col("ok"), F.col(c)).alias(c) for c in EVENT_COLUMNS],
+                       F.col("reason"))
+    out = step.select("msg_offset", "received", "raw", F.inline(F.array(checked)))
+    return out.select("msg_offset", "ok", "idx_user", "time", "idx_movie", "movie_id", "value",
+                      "type_event", "received", "raw", "reason")
 
 
 def rejected_messages(parsed: DataFrame) -> DataFrame:

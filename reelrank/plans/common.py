@@ -25,3 +25,17 @@ def outputs(spark: SparkSession, name: str) -> str:
 def store(spark: SparkSession) -> str:
     """Root of the published tables."""
     return store_dir(spark)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a thinly split input over the cluster before CPU-heavy steps.
+
+    A small table stored in few row groups scans as one or two tasks; parsing
+    JSON or HTML then runs on one or two cores.  Large inputs already arrive
+    in many splits and are left as they are (no extra shuffle).
+    """
+    spark = df.sparkSession
+    want = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelrank.operators import events as ev
 from reelrank.operators.recency import collect_ranked
-from reelrank.plans.common import materialize, outputs, store
+from reelrank.plans.common import materialize, outputs, spread, store
 from reelrank.session import ensure_checkpoint_dir
 from reelrank.sinks.files import write_archive_day
 from reelrank.sinks.tables import publish_upsert, read_published
@@ -20,14 +20,19 @@ from reelrank.streaming import events as st
 PARSED_COLUMNS = ("msg_offset", "ok", "idx_user", "time", "idx_movie", "movie_id", "value", "type_event")
 
 
+def messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic table, spread over the cores for the CPU-heavy JSON parse."""
+    return spread(t.event_messages(spark, data_dir))
+
+
 def valid_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.valid_events(t.event_messages(spark, data_dir))
+    return ev.valid_events(messages(spark, data_dir))
 
 
 def parse_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message accepted and typed, or rejected; rejects (raw value and
     reason) go to a reject table."""
-    parsed = materialize(ev.parse_events(t.event_messages(spark, data_dir)))
+    parsed = materialize(ev.parse_events(messages(spark, data_dir)))
     ev.rejected_messages(parsed).write.parquet(outputs(spark, "rejected_messages"))
     return parsed.select(*PARSED_COLUMNS)
 

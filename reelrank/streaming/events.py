@@ -52,6 +52,13 @@ def _run(stream: DataFrame, fn, checkpoint: str, trigger: dict | None, name: str
     return writer.start()
 
 
+def _spread(batch: DataFrame) -> DataFrame:
+    """Spread a micro-batch that arrives in few partitions (one topic partition,
+    one small file) over the cores before parsing."""
+    want = batch.sparkSession.sparkContext.defaultParallelism
+    return batch.repartition(want) if batch.rdd.getNumPartitions() < want else batch
+
+
 def store_batch(batch: DataFrame, epoch_id: int, store: str, rejects: str) -> None:
     """Append one micro-batch: accepted copies by event day, rejects as they are.
 
@@ -59,7 +66,7 @@ def store_batch(batch: DataFrame, epoch_id: int, store: str, rejects: str) -> No
     copies are appended twice, which readers fold away (copies of an event
     collapse to the latest; rejects are keyed by msg_offset).
     """
-    parsed = parse_events(batch).persist()
+    parsed = parse_events(_spread(batch)).persist()
     (rejected_messages(parsed).withColumn("epoch", F.lit(epoch_id))
      .write.mode("append").parquet(rejects))
     (with_day(accepted_events(parsed)).withColumn("epoch", F.lit(epoch_id))
@@ -94,7 +101,7 @@ def read_event_store(spark: SparkSession, store: str,
 
 def _rating_state_batch(batch: DataFrame, root: str, namespace: str, state: str, table: str) -> None:
     spark = batch.sparkSession
-    copies = accepted_events(parse_events(batch)).where(F.col("type_event") == "rating")
+    copies = accepted_events(parse_events(_spread(batch))).where(F.col("type_event") == "rating")
     copies = latest_copies(copies).persist()
     name = f"{namespace}.{state}"
     if spark.catalog.tableExists(name):
@@ -134,7 +141,7 @@ WATCH_FIELDS = ("rank", "movie_id", "time", "idx_movie", "type_event", "received
 
 def _watch_batch(batch: DataFrame, root: str, namespace: str, table: str, k: int) -> None:
     spark = batch.sparkSession
-    new = accepted_events(parse_events(batch)).where(F.col("type_event") == "watched")
+    new = accepted_events(parse_events(_spread(batch))).where(F.col("type_event") == "watched")
     new = new.select("idx_user", "idx_movie", "movie_id", "time", "type_event", "received", "msg_offset")
     name = f"{namespace}.{table}"
     if spark.catalog.tableExists(name):
@@ -169,7 +176,7 @@ def recent_watch_rows(lists: DataFrame) -> DataFrame:
 
 
 def preview_batch(batch: DataFrame, epoch_id: int, out: str, n: int) -> None:
-    parsed = parse_events(batch).where("ok")
+    parsed = parse_events(_spread(batch)).where("ok")
     first = parsed.orderBy("msg_offset").limit(n)
     (first.select(F.lit(epoch_id).alias("batch_id"), *EVENT_COLUMNS, "msg_offset")
      .write.mode("append").parquet(out))
