@@ -4,17 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.session import ensure_checkpoint_dir, run_dir, store_dir
+import uuid
+
+from reelrank.session import run_dir, shared_dir, store_dir
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+    """Compute ``df`` once into a Parquet table in the shared folder and read it back.
 
-    Publishing steps and the returned result then read the same files, and a
-    lost executor does not force the whole job to be recomputed.
+    This cuts the lineage: publishing steps and the returned result read the
+    same files, and a lost executor does not force the whole job to be
+    recomputed.  Parquet keeps the result columnar and gives the optimizer
+    its real size.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/reelrank-results/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def outputs(spark: SparkSession, name: str) -> str:

@@ -8,28 +8,28 @@ from pyspark.sql import functions as F
 from reelrank.operators import als
 from reelrank.operators import similarity as sim
 from reelrank.operators.recency import collect_ranked
-from reelrank.plans.common import materialize, outputs, store
+from reelrank.plans.common import materialize, outputs, spread, store
 from reelrank.sinks.tables import publish_replace
 from reelrank.sources import tables as t
 
 
 def item_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sim.item_terms(t.movies(spark, data_dir))
+    return sim.item_terms(spread(t.movies(spark, data_dir)))
 
 
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sim.tfidf_weights(t.movies(spark, data_dir)).drop("df")
+    return sim.tfidf_weights(spread(t.movies(spark, data_dir))).drop("df")
 
 
 def cosine_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sim.cosine_pairs(t.movies(spark, data_dir))
+    return sim.cosine_pairs(spread(t.movies(spark, data_dir)))
 
 
 def similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-28 similar items; replaces the similarity table with one list per
     item of (neighbour movie_id, score) in rank order."""
     movies = t.movies(spark, data_dir)
-    top = materialize(sim.similar_items(movies))
+    top = materialize(sim.similar_items(spread(movies)))
     ids = movies.select(F.col("idx").alias("neighbour_idx"), F.col("movie_id").alias("neighbour_id"))
     named = top.join(ids, "neighbour_idx", "left").join(
         movies.select("idx", "movie_id"), "idx", "left")

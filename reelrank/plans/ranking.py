@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reelrank.operators import facets as fa
 from reelrank.operators import popularity as pop
 from reelrank.operators import recency as rec
-from reelrank.plans.common import materialize, outputs, store
+from reelrank.plans.common import materialize, outputs, spread, store
 from reelrank.sinks.files import CSV_EXACT, packed_rows, ragged_lines, write_csv
 from reelrank.sinks.tables import publish_replace, publish_upsert
 from reelrank.sources import tables as t
@@ -17,6 +17,12 @@ from reelrank.sources import tables as t
 ITEM_COUNT_SCHEMA = "idx_movie BIGINT, views BIGINT"
 
 
+def spread_ratings(spark: SparkSession, data_dir: str):
+    """Ratings for the facet jobs, which multiply each row by the item's facet
+    values: a thinly split file is first spread over the cores."""
+    return spread(t.ratings(spark, data_dir))
+
+
 def popular_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 25 most-rated catalog items; replaces the popularity table (bucket 0)
     and writes a headerless movie_id,views CSV."""
@@ -46,19 +52,19 @@ def explode_facets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attach_facets(spark: SparkSession, data_dir: str, facet: str = "genres") -> DataFrame:
-    return fa.attach_facets(t.ratings(spark, data_dir), t.movies(spark, data_dir), facet)
+    return fa.attach_facets(spread_ratings(spark, data_dir), t.movies(spark, data_dir), facet)
 
 
 def user_facet_counts(spark: SparkSession, data_dir: str, facet: str = "genres") -> DataFrame:
-    return fa.user_facet_counts(t.ratings(spark, data_dir), t.movies(spark, data_dir), facet)
+    return fa.user_facet_counts(spread_ratings(spark, data_dir), t.movies(spark, data_dir), facet)
 
 
 def user_facet_totals(spark: SparkSession, data_dir: str, facet: str = "genres") -> DataFrame:
-    return fa.user_facet_totals(t.ratings(spark, data_dir), t.movies(spark, data_dir), facet)
+    return fa.user_facet_totals(spread_ratings(spark, data_dir), t.movies(spark, data_dir), facet)
 
 
 def facet_shares(spark: SparkSession, data_dir: str, facet: str = "genres") -> DataFrame:
-    return fa.facet_shares(t.ratings(spark, data_dir), t.movies(spark, data_dir), facet)
+    return fa.facet_shares(spread_ratings(spark, data_dir), t.movies(spark, data_dir), facet)
 
 
 def _publish_profile(profile: DataFrame, facet: str) -> None:
@@ -68,7 +74,7 @@ def _publish_profile(profile: DataFrame, facet: str) -> None:
 
 def user_profile(spark: SparkSession, data_dir: str, facet: str) -> DataFrame:
     """One facet's profile; upserts each user's ranked list keyed by idx_user."""
-    profile = materialize(fa.user_profile(t.ratings(spark, data_dir), t.movies(spark, data_dir), facet))
+    profile = materialize(fa.user_profile(spread_ratings(spark, data_dir), t.movies(spark, data_dir), facet))
     _publish_profile(profile, facet)
     return profile
 
@@ -91,7 +97,7 @@ def user_actor_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_facet_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """All four profiles from one scan; upserts the four profile tables."""
-    profiles = materialize(fa.user_facet_profiles(t.ratings(spark, data_dir), t.movies(spark, data_dir)))
+    profiles = materialize(fa.user_facet_profiles(spread_ratings(spark, data_dir), t.movies(spark, data_dir)))
     for facet in t.FACETS:
         _publish_profile(profiles.where(F.col("facet") == facet).drop("facet"), facet)
     return profiles
@@ -168,7 +174,7 @@ def write_ragged_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_packed_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genre profiles as 'user','genre:share|...' CSV rows, written and returned."""
-    profile = fa.user_profile(t.ratings(spark, data_dir), t.movies(spark, data_dir), "genres")
+    profile = fa.user_profile(spread_ratings(spark, data_dir), t.movies(spark, data_dir), "genres")
     lists = rec.collect_ranked(profile, "idx_user", "profile", ("rank", "value", "share"))
     rows = materialize(packed_rows(lists, "idx_user", "profile", ("value", "share")))
     rows.write.options(**CSV_EXACT).csv(outputs(spark, "genre_profile_packed"))

@@ -10,6 +10,7 @@ place for readers still using them; removing them is a retention task.
 
 from __future__ import annotations
 
+import math
 import time
 import uuid
 from collections.abc import Sequence
@@ -18,7 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 NAMESPACE = "reelrank"
-DEFAULT_BUCKETS = 64
+# Bucket count of a keyed table, chosen when it is created: about this many
+# rows per bucket, within the bounds below.  Stored as a table property.
+ROWS_PER_BUCKET = 200_000
+MIN_BUCKETS = 8
+MAX_BUCKETS = 4096
+BUCKETS_PROPERTY = "reelrank.buckets"
 
 
 def _snapshot_path(root: str, namespace: str, table: str) -> str:
@@ -45,7 +51,7 @@ def publish_replace(df: DataFrame, table: str, root: str,
     spark = df.sparkSession
     ensure_namespace(spark, root, namespace)
     snapshot = _snapshot_path(root, namespace, table)
-    df.write.mode("errorifexists").parquet(snapshot)
+    df.hint("rebalance").write.mode("errorifexists").parquet(snapshot)
     name = f"{namespace}.{table}"
     written = spark.read.parquet(snapshot)
     if spark.catalog.tableExists(name) and _shape(spark.table(name).schema) == _shape(written.schema):
@@ -58,12 +64,18 @@ def publish_replace(df: DataFrame, table: str, root: str,
     return spark.table(name)
 
 
+def _by_bucket(df: DataFrame) -> DataFrame:
+    """Group rows by bucket before a partitioned write: few files per bucket,
+    and adaptive execution still splits an oversized bucket over tasks."""
+    return df.hint("rebalance", "bucket")
+
+
 def key_bucket(keys: Sequence[str], buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
 
 
 def publish_upsert(batch: DataFrame, table: str, keys: Sequence[str], root: str,
-                   namespace: str = NAMESPACE, buckets: int = DEFAULT_BUCKETS,
+                   namespace: str = NAMESPACE, buckets: int | None = None,
                    bucket_by: Sequence[str] | None = None,
                    deletes: DataFrame | None = None) -> DataFrame:
     """Merge ``batch`` into a keyed table: batch rows replace stored rows with the
@@ -71,6 +83,8 @@ def publish_upsert(batch: DataFrame, table: str, keys: Sequence[str], root: str,
 
     The table is hash-partitioned on ``bucket_by`` (default: the key), and only
     the buckets present in the batch or the deletes are read and rewritten.
+    The bucket count is fixed when the table is created: ``buckets``, or one
+    bucket per ``ROWS_PER_BUCKET`` rows of the first batch.
     A key may hold several rows (a list stored long); all of them are replaced.
     Applying the same batch again gives the same table.
     """
@@ -78,18 +92,22 @@ def publish_upsert(batch: DataFrame, table: str, keys: Sequence[str], root: str,
     ensure_namespace(spark, root, namespace)
     name = f"{namespace}.{table}"
     by = list(bucket_by or keys)
-    keyed = batch.withColumn("bucket", key_bucket(by, buckets))
-    gone = None
-    if deletes is not None:
-        gone = deletes.select(*keys).withColumn("bucket", key_bucket(by, buckets))
     snapshot = _snapshot_path(root, namespace, table)
     if not spark.catalog.tableExists(name):
-        keyed.write.mode("errorifexists").partitionBy("bucket").parquet(snapshot)
+        n = buckets or max(MIN_BUCKETS, min(MAX_BUCKETS, math.ceil(batch.count() / ROWS_PER_BUCKET)))
+        keyed = batch.withColumn("bucket", key_bucket(by, n))
+        _by_bucket(keyed).write.mode("errorifexists").partitionBy("bucket").parquet(snapshot)
         schema = spark.read.parquet(snapshot).schema
         spark.sql(f"CREATE TABLE {name} ({_ddl(schema)}) USING parquet "
-                  f"PARTITIONED BY (bucket) LOCATION '{snapshot}'")
+                  f"PARTITIONED BY (bucket) LOCATION '{snapshot}' "
+                  f"TBLPROPERTIES ('{BUCKETS_PROPERTY}' = '{n}')")
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
         return spark.table(name).drop("bucket")
+    n = int(spark.sql(f"SHOW TBLPROPERTIES {name} ('{BUCKETS_PROPERTY}')").first()[1])
+    keyed = batch.withColumn("bucket", key_bucket(by, n))
+    gone = None
+    if deletes is not None:
+        gone = deletes.select(*keys).withColumn("bucket", key_bucket(by, n))
     # The touched bucket ids are at most ``buckets`` small integers.
     touched_df = keyed.select("bucket")
     removed = keyed.select(*keys)
@@ -103,7 +121,7 @@ def publish_upsert(batch: DataFrame, table: str, keys: Sequence[str], root: str,
     columns = spark.table(name).columns
     merged = (stored.join(removed.distinct(), list(keys), "left_anti")
               .unionByName(keyed).select(*columns))
-    merged.write.mode("errorifexists").partitionBy("bucket").parquet(snapshot)
+    _by_bucket(merged).write.mode("errorifexists").partitionBy("bucket").parquet(snapshot)
     existing = {int(r[0].split("=")[1]) for r in spark.sql(f"SHOW PARTITIONS {name}").collect()}
     written = _written_buckets(spark, snapshot)
     for b in touched:
