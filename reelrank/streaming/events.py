@@ -87,19 +87,25 @@ def ingest_events(stream: DataFrame, store: str, rejects: str, checkpoint: str,
 
 
 def read_event_store(spark: SparkSession, store: str,
-                     columns: tuple[str, ...] = EVENT_COLUMNS) -> DataFrame:
+                     columns: tuple[str, ...] = EVENT_COLUMNS, fmt: str = "parquet",
+                     options: dict[str, str] | None = None) -> DataFrame:
     """The stored events, one row per event identity, with the chosen columns.
 
     Works on a store of raw accepted copies (folded to the latest copy) and on
-    a store that already holds one row per event.
+    a store that already holds one row per event, in any format Spark reads
+    (``fmt`` and ``options``; a keyed-store connector takes its table options
+    there and an empty ``store``).  Only the chosen columns are read.
     """
-    df = spark.read.parquet(store)
+    reader = spark.read.format(fmt).options(**(options or {}))
+    df = reader.load(store) if store else reader.load()
     if "received" in df.columns:
-        df = latest_copies(df.select(*EVENT_COLUMNS, "received", "msg_offset", "day"))
+        extra = [c for c in ("day",) if c in df.columns]
+        df = latest_copies(df.select(*EVENT_COLUMNS, "received", "msg_offset", *extra))
     return df.select(*columns)
 
 
-def _rating_state_batch(batch: DataFrame, root: str, namespace: str, state: str, table: str) -> None:
+def _rating_state_batch(batch: DataFrame, root: str, namespace: str, state: str, table: str,
+                        buckets: int) -> None:
     spark = batch.sparkSession
     copies = accepted_events(parse_events(_spread(batch))).where(F.col("type_event") == "rating")
     copies = latest_copies(copies).persist()
@@ -111,7 +117,8 @@ def _rating_state_batch(batch: DataFrame, root: str, namespace: str, state: str,
     else:
         merged = copies
     merged = merged.checkpoint(eager=True)
-    publish_upsert(merged, state, list(EVENT_IDENTITY), root, namespace, bucket_by=["idx_user"])
+    publish_upsert(merged, state, list(EVENT_IDENTITY), root, namespace, buckets=buckets,
+                   bucket_by=["idx_user"])
     users = copies.select("idx_user").distinct()
     history = read_published(spark, state, namespace).join(users, "idx_user", "left_semi")
     best = latest_like(liked_events(history)).checkpoint(eager=True)
@@ -124,15 +131,17 @@ def _rating_state_batch(batch: DataFrame, root: str, namespace: str, state: str,
 
 
 def stream_last_like(stream: DataFrame, root: str, checkpoint: str, namespace: str = NAMESPACE,
-                     table: str = "last_like", trigger: dict | None = None):
+                     table: str = "last_like", trigger: dict | None = None, state_buckets: int = 64):
     """Keep each user's latest five-star rating current across all days.
 
     A later copy of an event can change its value, so the job keeps the latest
     copy of every rating event (bucketed by user) and recomputes only the
     users a micro-batch touches; a user whose likes were all withdrawn loses
-    the row.
+    the row.  The copy state grows with the rating history, so its bucket
+    count (``state_buckets``) is set up front rather than from the first batch.
     """
-    return _run(stream, lambda df, eid: _rating_state_batch(df, root, namespace, "rating_copies", table),
+    return _run(stream, lambda df, eid: _rating_state_batch(df, root, namespace, "rating_copies", table,
+                                                            state_buckets),
                 checkpoint, trigger, "stream_last_like")
 
 
