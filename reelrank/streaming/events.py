@@ -69,7 +69,7 @@ def store_batch(batch: DataFrame, epoch_id: int, store: str, rejects: str) -> No
     parsed = parse_events(_spread(batch)).persist()
     (rejected_messages(parsed).withColumn("epoch", F.lit(epoch_id))
      .write.mode("append").parquet(rejects))
-    (with_day(accepted_events(parsed)).withColumn("epoch", F.lit(epoch_id))
+    (with_day(accepted_events(parsed)).withColumn("epoch", F.lit(epoch_id)).hint("rebalance", "day")
      .write.mode("append").partitionBy("day").parquet(store))
     parsed.unpersist()
 
