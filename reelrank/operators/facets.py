@@ -50,19 +50,32 @@ def attach_facets(ratings: DataFrame, movies: DataFrame, facet: str = "genres")
 
 
 def user_facet_value_counts(ratings: DataFrame, movies: DataFrame,
-                            facets: Sequence[str] = FACETS) -> DataFrame:
+                            facets: Sequence[str] = FACETS, coded: bool = True) -> DataFrame:
     """(idx_user, facet, value, n): how often each user met each facet value.
 
     The catalog side (items x facet values) has a bounded size and is broadcast
     after a row-count check, so the ratings are never shuffled for the join and
     a hot item causes no skew.  The count aggregates partially before the
-    shuffle on (user, facet, value), which also spreads heavy users.
+    shuffle on (user, value), which also spreads heavy users.
+
+    The large aggregation runs on a 64-bit code of (facet, value) rather than
+    on strings.  The codes are checked to be distinct over the catalog's facet
+    values; if two values ever share a code, the strings are used instead, so
+    the counts are exact either way (``coded=False`` always uses strings).
     """
-    values = bounded_broadcast(movie_facet_values(movies, facets))
-    return (ratings.select("idx_user", "idx_movie")
-            .join(values, "idx_movie", "inner")
-            .groupBy("idx_user", "facet", "value")
-            .agg(F.count(F.lit(1)).alias("n")))
+    values = movie_facet_values(movies, facets)
+    dictionary = values.select("facet", "value").distinct().withColumn("code", F.xxhash64("facet", "value"))
+    sizes = dictionary.agg(F.count(F.lit(1)).alias("n"), F.countDistinct("code").alias("codes")).first()
+    rated = ratings.select("idx_user", "idx_movie")
+    if not coded or sizes["n"] != sizes["codes"]:
+        return (rated.join(bounded_broadcast(values), "idx_movie", "inner")
+                .groupBy("idx_user", "facet", "value")
+                .agg(F.count(F.lit(1)).alias("n")))
+    coded = bounded_broadcast(values.select("idx_movie", F.xxhash64("facet", "value").alias("code")))
+    counts = (rated.join(coded, "idx_movie", "inner")
+              .groupBy("idx_user", "code").agg(F.count(F.lit(1)).alias("n")))
+    return (counts.join(bounded_broadcast(dictionary), "code", "inner")
+            .select("idx_user", "facet", "value", "n"))
 
 
 def user_facet_counts(ratings: DataFrame, movies: DataFrame, facet: str = "genres") -> DataFrame:

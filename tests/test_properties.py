@@ -156,3 +156,11 @@ def test_replace_switches_whole_snapshots(spark):
     assert sorted(tuple(r) for r in reader.collect()) == [(1, 10), (2, 20)]
     publish_replace(b, "kv", root, ns)
     assert sorted(tuple(r) for r in read_published(spark, "kv", ns).collect()) == [(2, 21), (3, 31)]
+
+
+def test_coded_and_string_facet_counts_agree(spark, sf_dir):
+    ratings, movies = t.ratings(spark, sf_dir), t.movies(spark, sf_dir)
+    coded = fa.user_facet_value_counts(ratings, movies)
+    plain = fa.user_facet_value_counts(ratings, movies, coded=False)
+    assert coded.count() == plain.count()
+    assert coded.exceptAll(plain).count() == 0 and plain.exceptAll(coded).count() == 0
