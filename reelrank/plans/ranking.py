@@ -3,6 +3,8 @@ rankings and recent actions."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,8 +100,12 @@ def user_actor_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_facet_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """All four profiles from one scan; upserts the four profile tables."""
     profiles = materialize(fa.user_facet_profiles(spread_ratings(spark, data_dir), t.movies(spark, data_dir)))
-    for facet in t.FACETS:
-        _publish_profile(profiles.where(F.col("facet") == facet).drop("facet"), facet)
+    # The four tables are independent; their Spark jobs run side by side.
+    with ThreadPoolExecutor(max_workers=len(t.FACETS)) as pool:
+        done = [pool.submit(_publish_profile, profiles.where(F.col("facet") == facet).drop("facet"), facet)
+                for facet in t.FACETS]
+        for d in done:
+            d.result()
     return profiles
 
 

@@ -164,3 +164,15 @@ def test_coded_and_string_facet_counts_agree(spark, sf_dir):
     plain = fa.user_facet_value_counts(ratings, movies, coded=False)
     assert coded.count() == plain.count()
     assert coded.exceptAll(plain).count() == 0 and plain.exceptAll(coded).count() == 0
+
+
+def test_published_profiles_equal_computed(spark, sf_dir):
+    from reelrank.plans import ranking
+    profiles = ranking.user_facet_profiles(spark, sf_dir)
+    ranking.user_facet_profiles(spark, sf_dir)
+    for facet in t.FACETS:
+        stored = (read_published(spark, f"{facet}_profile")
+                  .select("idx_user", F.explode("profile").alias("p"))
+                  .select("idx_user", "p.value", "p.share", "p.rank"))
+        want = profiles.where(F.col("facet") == facet).select("idx_user", "value", "share", "rank")
+        assert stored.exceptAll(want).count() == 0 and want.exceptAll(stored).count() == 0
