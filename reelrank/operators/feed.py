@@ -22,6 +22,7 @@ FEED_TO_CATALOG = {
 }
 FEED_LIST_FIELDS = ("genres", "directors", "writers", "actors", "countries", "keywords")
 POSTER_FILE_SUFFIX = ".jpg"
+TRAILER_FILE_SUFFIX = ".mp4"
 
 
 def feed_to_catalog(feed: DataFrame) -> DataFrame:
@@ -101,17 +102,23 @@ def require_poster(feed: DataFrame) -> DataFrame:
     return feed.where(F.coalesce(has_poster(), F.lit(False))).select(*FEED_COLUMNS)
 
 
-def media_manifest(feed: DataFrame) -> DataFrame:
-    """One download entry per distinct (item, poster URL) with its file name.
+def media_manifest(feed: DataFrame, trailers: bool = False) -> DataFrame:
+    """One download entry per distinct (item, media URL) with its stored file name.
 
-    Trailer downloads are switched off, so file_urls give no rows.
+    Posters come from image_urls and are stored as '<id>.jpg'.  Trailer
+    downloads (file_urls, stored as '<id>.mp4') are switched off unless
+    ``trailers`` is set.
     """
-    urls = F.transform(F.split(F.col("image_urls"), ","), lambda u: trim_ws(u))
-    return (feed.where(~is_blank("id"))
-            .select(F.col("id").alias("item_id"), F.explode(urls).alias("url"))
-            .where(F.col("url") != "")
-            .select("item_id", "url", F.concat("item_id", F.lit(POSTER_FILE_SUFFIX)).alias("file_name"))
-            .distinct())
+    def urls(col: str, suffix: str) -> DataFrame:
+        split = F.transform(F.split(F.col(col), ","), lambda u: trim_ws(u))
+        return (feed.where(~is_blank("id"))
+                .select(F.col("id").alias("item_id"), F.explode(split).alias("url"))
+                .where(F.col("url") != "")
+                .select("item_id", "url", F.concat("item_id", F.lit(suffix)).alias("file_name")))
+    out = urls("image_urls", POSTER_FILE_SUFFIX)
+    if trailers:
+        out = out.unionByName(urls("file_urls", TRAILER_FILE_SUFFIX))
+    return out.distinct()
 
 
 def attach_stored_posters(feed: DataFrame, media: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelrank.operators import events as ev
 from reelrank.operators.recency import collect_ranked

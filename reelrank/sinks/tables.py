@@ -86,7 +86,8 @@ def publish_upsert(batch: DataFrame, table: str, keys: Sequence[str], root: str,
     The bucket count is fixed when the table is created: ``buckets``, or one
     bucket per ``ROWS_PER_BUCKET`` rows of the first batch.
     A key may hold several rows (a list stored long); all of them are replaced.
-    Applying the same batch again gives the same table.
+    Applying the same batch again gives the same table.  The batch is read
+    more than once, so pass a materialized (written or checkpointed) frame.
     """
     spark = batch.sparkSession
     ensure_namespace(spark, root, namespace)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 import pytest
@@ -176,3 +175,13 @@ def test_published_profiles_equal_computed(spark, sf_dir):
                   .select("idx_user", "p.value", "p.share", "p.rank"))
         want = profiles.where(F.col("facet") == facet).select("idx_user", "value", "share", "rank")
         assert stored.exceptAll(want).count() == 0 and want.exceptAll(stored).count() == 0
+
+
+def test_media_manifest_trailers_switch(spark, sf_dir):
+    from reelrank.operators import feed as fd
+    feed = t.scraped_feed(spark, sf_dir)
+    posters = fd.media_manifest(feed)
+    both = fd.media_manifest(feed, trailers=True)
+    assert posters.where(~F.col("file_name").endswith(".jpg")).count() == 0
+    assert both.exceptAll(posters).where(~F.col("file_name").endswith(".mp4")).count() == 0
+    assert both.count() >= posters.count()
