@@ -75,20 +75,33 @@ def training_subsets(train: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
                          *RATING_COLUMNS))
 
 
-def _als(rank: int, max_iter: int, reg: float, seed: int) -> ALS:
+# Spark's default block count, kept as the floor.
+MIN_ALS_BLOCKS = 10
+
+
+def _als(rank: int, max_iter: int, reg: float, seed: int, blocks: int) -> ALS:
     return ALS(rank=rank, maxIter=max_iter, regParam=reg, seed=seed,
                userCol="idx_user", itemCol="idx_movie", ratingCol="rating",
-               implicitPrefs=False, coldStartStrategy="drop")
+               implicitPrefs=False, coldStartStrategy="drop",
+               numUserBlocks=blocks, numItemBlocks=blocks)
 
 
 def fit_als(obs: DataFrame, rank: int = ALS_RANK, max_iter: int = ALS_ITERATIONS,
-            reg: float = ALS_REG, seed: int = DEFAULT_SEED) -> ALSModel:
-    """Explicit-feedback ALS on (idx_user, idx_movie, rating); ids fit 32 bits."""
-    ensure_checkpoint_dir(obs.sparkSession)
+            reg: float = ALS_REG, seed: int = DEFAULT_SEED, blocks: int | None = None) -> ALSModel:
+    """Explicit-feedback ALS on (idx_user, idx_movie, rating); ids fit 32 bits.
+
+    Each iteration works block by block, so the user and item block counts
+    bound its parallelism; by default they follow the cluster's parallelism
+    (never below Spark's default of 10).  Factor lineage is checkpointed to
+    the shared folder every 10 iterations.
+    """
+    spark = obs.sparkSession
+    ensure_checkpoint_dir(spark)
+    n_blocks = blocks or max(MIN_ALS_BLOCKS, spark.sparkContext.defaultParallelism)
     data = obs.select(F.col("idx_user").cast("int").alias("idx_user"),
                       F.col("idx_movie").cast("int").alias("idx_movie"),
                       F.col("rating").cast("float").alias("rating"))
-    return _als(rank, max_iter, reg, seed).fit(data)
+    return _als(rank, max_iter, reg, seed, n_blocks).fit(data)
 
 
 def predict(model: ALSModel, pairs: DataFrame) -> DataFrame:
