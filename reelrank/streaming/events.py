@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from reelrank.operators.events import (EVENT_COLUMNS, EVENT_IDENTITY, RECENT_K, accepted_events,
                                        latest_copies, latest_like, liked_events, parse_events,
                                        rank_recent, rejected_messages, with_day)
+from reelrank.functions.columns import day_bounds_literal
 from reelrank.sinks.tables import NAMESPACE, publish_upsert, read_published
 
 # The topic's message layout: offset, broker receipt time, JSON body.
@@ -104,6 +105,22 @@ def read_event_store(spark: SparkSession, store: str,
     return df.select(*columns)
 
 
+def read_store_day(spark: SparkSession, store: str, day: str,
+                   columns: tuple[str, ...] = EVENT_COLUMNS) -> DataFrame:
+    """One UTC day of the event store, read through partition pruning.
+
+    The day predicate selects the day's folder; the time bounds keep the
+    result exact.  Copies of an event share its time and so its day, so
+    folding copies within the day is exact.
+    """
+    lo, hi = day_bounds_literal(day)
+    df = (spark.read.parquet(store)
+          .where((F.col("day") == F.lit(day).cast("date")) & (F.col("time") >= lo) & (F.col("time") < hi)))
+    if "received" in df.columns:
+        df = latest_copies(df.select(*EVENT_COLUMNS, "received", "msg_offset"))
+    return df.select(*columns)
+
+
 def _rating_state_batch(batch: DataFrame, root: str, namespace: str, state: str, table: str,
                         buckets: int) -> None:
     spark = batch.sparkSession

@@ -58,3 +58,13 @@ def test_stream_recent_watches_equals_batch(spark, sf_dir, landing):
     got = st.recent_watch_rows(read_published(spark, "last_watch", "watch_t"))
     want = ev.recent_watches(ev.valid_events(t.event_messages(spark, sf_dir)))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_store_day_prunes_and_matches(spark, sf_dir, landing):
+    base = run_dir(spark, "store_day")
+    q = st.ingest_events(stream(spark, landing), base + "/events", base + "/rejects", base + "/ck")
+    q.awaitTermination()
+    day = st.read_store_day(spark, base + "/events", "2017-12-14")
+    assert "PartitionFilters: [isnotnull(day" in day._jdf.queryExecution().executedPlan().toString()
+    want = ev.events_on_day(ev.valid_events(t.event_messages(spark, sf_dir)), "2017-12-14")
+    assert day.exceptAll(want).count() == 0 and want.exceptAll(day).count() == 0
