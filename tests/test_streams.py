@@ -68,3 +68,30 @@ def test_store_day_prunes_and_matches(spark, sf_dir, landing):
     assert "PartitionFilters: [isnotnull(day" in day._jdf.queryExecution().executedPlan().toString()
     want = ev.events_on_day(ev.valid_events(t.event_messages(spark, sf_dir)), "2017-12-14")
     assert day.exceptAll(want).count() == 0 and want.exceptAll(day).count() == 0
+
+
+def test_stream_last_like_restart_and_replay(spark, sf_dir, landing):
+    base = run_dir(spark, "likes_replay")
+    q = st.stream_last_like(stream(spark, landing), base, base + "/ck", namespace="likes_r",
+                            trigger={"processingTime": "0 seconds"}, state_buckets=8)
+    q.processAllAvailable()
+    q.stop()
+    q = st.stream_last_like(stream(spark, landing), base, base + "/ck", namespace="likes_r", state_buckets=8)
+    q.awaitTermination()
+    first = read_published(spark, "last_like", "likes_r").select("idx_user", "idx_movie", "time").collect()
+    # Every micro-batch again, from a new checkpoint, into the same tables.
+    q = st.stream_last_like(stream(spark, landing), base, base + "/ck2", namespace="likes_r", state_buckets=8)
+    q.awaitTermination()
+    again = read_published(spark, "last_like", "likes_r").select("idx_user", "idx_movie", "time").collect()
+    want = ev.latest_like(ev.liked_events(ev.valid_events(t.event_messages(spark, sf_dir)))).collect()
+    assert sorted(first) == sorted(again) == sorted(want)
+
+
+def test_stream_recent_watches_replay_changes_nothing(spark, sf_dir, landing):
+    base = run_dir(spark, "watch_replay")
+    for ck in ("/ck", "/ck2"):
+        q = st.stream_recent_watches(stream(spark, landing), base, base + ck, namespace="watch_r")
+        q.awaitTermination()
+    got = st.recent_watch_rows(read_published(spark, "last_watch", "watch_r"))
+    want = ev.recent_watches(ev.valid_events(t.event_messages(spark, sf_dir)))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
