@@ -105,6 +105,18 @@ def read_event_store(spark: SparkSession, store: str,
     return df.select(*columns)
 
 
+def compact_event_store(spark: SparkSession, store: str, out: str) -> DataFrame:
+    """Fold an append-only store into one row per event, written by day to a new folder.
+
+    The compacted store keeps receipt time and offset, so further copies
+    can still be folded against it; ``read_event_store`` reads either form.
+    Nothing in ``store`` is changed: readers switch to ``out`` when it is complete.
+    """
+    folded = latest_copies(spark.read.parquet(store).select(*EVENT_COLUMNS, "received", "msg_offset", "day"))
+    folded.hint("rebalance", "day").write.mode("errorifexists").partitionBy("day").parquet(out)
+    return spark.read.parquet(out)
+
+
 def read_store_day(spark: SparkSession, store: str, day: str,
                    columns: tuple[str, ...] = EVENT_COLUMNS) -> DataFrame:
     """One UTC day of the event store, read through partition pruning.

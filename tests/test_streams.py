@@ -95,3 +95,14 @@ def test_stream_recent_watches_replay_changes_nothing(spark, sf_dir, landing):
     got = st.recent_watch_rows(read_published(spark, "last_watch", "watch_r"))
     want = ev.recent_watches(ev.valid_events(t.event_messages(spark, sf_dir)))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_compaction_keeps_the_events(spark, landing):
+    base = run_dir(spark, "compact")
+    q = st.ingest_events(stream(spark, landing), base + "/events", base + "/rejects", base + "/ck")
+    q.awaitTermination()
+    before = st.read_event_store(spark, base + "/events")
+    st.compact_event_store(spark, base + "/events", base + "/compacted")
+    after = st.read_event_store(spark, base + "/compacted")
+    assert after.count() == spark.read.parquet(base + "/compacted").count()
+    assert before.exceptAll(after).count() == 0 and after.exceptAll(before).count() == 0
