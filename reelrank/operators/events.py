@@ -240,3 +240,12 @@ WHERE time >= 1512864000 AND time < 1512950400
 INGEST_EVENTS_SQL = f"""
 SELECT *, CAST(to_timestamp(time) AS DATE) AS day FROM ({VALID_EVENTS_SQL})
 """
+
+EVENT_REJECTS_SQL = f"""
+SELECT msg_offset, raw AS value,
+  CASE WHEN keys IS NULL THEN 'not a JSON object'
+       WHEN NOT list_has_all(keys, ['idx_user','time','idx_movie','movie_id','value','type_event']) THEN 'missing key'
+       ELSE 'bad id or time' END AS reason
+FROM (SELECT t.*, p.keys, p.raw FROM ({_TYPED}) t JOIN ({_PARSED}) p USING (msg_offset))
+WHERE NOT {_OK}
+"""

@@ -36,6 +36,11 @@ def parse_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.select(*PARSED_COLUMNS)
 
 
+def event_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected topic messages with their raw body and the reason, for operators."""
+    return ev.rejected_messages(ev.parse_events(messages(spark, data_dir))).select("msg_offset", "value", "reason")
+
+
 def events_on_day(spark: SparkSession, data_dir: str, day: str = ev.DEFAULT_LIKE_DAY) -> DataFrame:
     return ev.events_on_day(valid_events(spark, data_dir), day)
 

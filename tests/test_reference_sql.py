@@ -45,6 +45,7 @@ CASES = [
     (ranking.write_ragged_lists, ranking.WRITE_RAGGED_LISTS_SQL),
     (ranking.write_packed_lists, ranking.WRITE_PACKED_LISTS_SQL),
     (events.parse_events, event_ops.PARSE_EVENTS_SQL),
+    (events.event_rejects, event_ops.EVENT_REJECTS_SQL),
     (events.events_on_day, event_ops.EVENTS_ON_DAY_SQL),
     (events.liked_events, event_ops.LIKED_EVENTS_SQL),
     (events.watched_events, event_ops.WATCHED_EVENTS_SQL),
