@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 import uuid
 
@@ -39,9 +40,13 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     A small table stored in few row groups scans as one or two tasks; parsing
     JSON or HTML then runs on one or two cores.  Large inputs already arrive
     in many splits and are left as they are (no extra shuffle).
+
+    Rows are hashed on their position in the scan: the spread is even even
+    when many rows are identical copies, needs no sort (as round-robin does),
+    and sends each row to the same place when a scan task is re-run.
     """
     spark = df.sparkSession
     want = min_partitions or spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < want:
-        return df.repartition(want)
+        return df.repartition(want, F.monotonically_increasing_id())
     return df

@@ -57,7 +57,9 @@ def _spread(batch: DataFrame) -> DataFrame:
     """Spread a micro-batch that arrives in few partitions (one topic partition,
     one small file) over the cores before parsing."""
     want = batch.sparkSession.sparkContext.defaultParallelism
-    return batch.repartition(want) if batch.rdd.getNumPartitions() < want else batch
+    if batch.rdd.getNumPartitions() < want:
+        return batch.repartition(want, F.monotonically_increasing_id())
+    return batch
 
 
 def store_batch(batch: DataFrame, epoch_id: int, store: str, rejects: str) -> None:
