@@ -106,3 +106,12 @@ def test_compaction_keeps_the_events(spark, landing):
     after = st.read_event_store(spark, base + "/compacted")
     assert after.count() == spark.read.parquet(base + "/compacted").count()
     assert before.exceptAll(after).count() == 0 and after.exceptAll(before).count() == 0
+
+
+def test_stream_rejects_equal_batch_rejects(spark, sf_dir, landing):
+    base = run_dir(spark, "rejects")
+    q = st.ingest_events(stream(spark, landing), base + "/events", base + "/rejects", base + "/ck")
+    q.awaitTermination()
+    got = spark.read.parquet(base + "/rejects").select("msg_offset", "value", "reason").dropDuplicates(["msg_offset"])
+    want = ev.rejected_messages(ev.parse_events(t.event_messages(spark, sf_dir))).select("msg_offset", "value", "reason")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
