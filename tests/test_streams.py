@@ -112,6 +112,9 @@ def test_stream_rejects_equal_batch_rejects(spark, sf_dir, landing):
     base = run_dir(spark, "rejects")
     q = st.ingest_events(stream(spark, landing), base + "/events", base + "/rejects", base + "/ck")
     q.awaitTermination()
-    got = spark.read.parquet(base + "/rejects").select("msg_offset", "value", "reason").dropDuplicates(["msg_offset"])
-    want = ev.rejected_messages(ev.parse_events(t.event_messages(spark, sf_dir))).select("msg_offset", "value", "reason")
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    stored = spark.read.parquet(base + "/rejects").select("msg_offset", "value", "reason").collect()
+    # A replayed micro-batch may store a reject twice; readers key rejects by msg_offset.
+    got = sorted({tuple(r) for r in stored})
+    want = sorted(tuple(r) for r in ev.rejected_messages(ev.parse_events(t.event_messages(spark, sf_dir)))
+                  .select("msg_offset", "value", "reason").collect())
+    assert got == want
