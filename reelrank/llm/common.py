@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -62,16 +63,14 @@ def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
 def number_within(df: DataFrame, keys: Sequence[str], ties: Sequence[str], name: str) -> DataFrame:
     """Number the rows of each key group 0, 1, ... without one task per group.
 
-    A group of n rows is hashed on ``ties`` into about sqrt(n) cells.  Cells
-    are numbered by their own windows and shifted by the rows of the cells
-    before them, so neither a window over rows nor one over cells holds more
-    than about sqrt(n) rows.  Keys must not be null.  ``df`` is read several
-    times: pass a written table.
+    Rows are hashed on ``ties`` into about sqrt(n) cells, n being all rows.
+    The cells of a group are numbered by their own windows and shifted by the
+    rows of the cells before them, so neither a window over rows nor one over
+    cells holds more than about sqrt(n) rows.  Keys must not be null.  ``df``
+    is read several times: pass a written table.
     """
     keys = list(keys)
-    groups = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-              .select(*keys, F.ceil(F.sqrt("_rows")).alias("_cells")))
-    dealt = df.join(groups, keys).withColumn("_cell", F.pmod(F.xxhash64(*ties), F.col("_cells"))).drop("_cells")
+    dealt = df.withColumn("_cell", F.pmod(F.xxhash64(*ties), F.lit(math.isqrt(df.count()) + 1)))
     before = Window.partitionBy(*keys).orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
     cells = (dealt.groupBy(*keys, "_cell").agg(F.count(F.lit(1)).alias("_rows"))
              .select(*keys, "_cell", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before")))
