@@ -27,7 +27,8 @@ from reelrank.llm.common import documents, slices, split_words, spread
 
 WINDOW_WORDS = 13
 GROUP_SUFFIXES = 1_000_000
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
+BATCH_BYTES = 8 << 20
 WORD_CELLS = 4096  # resolution of the word frequencies that choose the prefixes
 NO_ID = np.iinfo(np.int64).max
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -98,7 +99,7 @@ def repeated_windows(docs: DataFrame, blocks: int, width: int = WINDOW_WORDS,
     log_share, least = np.log(share), math.log(group_suffixes / 8 / max(total, 1))
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", BATCH_BYTES):
             part = part.sort_by("id")
             per_text, words = _word_hashes(part["text"].combine_chunks())
             n = len(words) - width + 1
