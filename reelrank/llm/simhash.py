@@ -54,14 +54,16 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
 
 
 def near_links(marks: DataFrame) -> DataFrame:
-    """Links (u, v) that connect all distinct ``mark`` values at most two bits apart.
+    """Links (u, v) that connect all ``mark`` values at most two bits apart.
 
     What arrives at a value is known from the bit that was flipped, so a group
     is kept as one 64-bit mask, which also merges repeats.
     """
     flips = F.explode(F.sequence(F.lit(-1), F.lit(63))).alias("bit")
     flipped = F.when(F.col("bit") >= 0, F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit"))).otherwise(0)
-    sent = marks.select("mark", flips).select(flipped.alias("flip"), F.col("mark").bitwiseXOR(flipped).alias("value"))
+    # A few megabytes of fingerprints unfold 65 times: spread them first.
+    tasks = int(marks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sent = marks.distinct().repartition(tasks, F.hash("mark")).select("mark", flips).select(flipped.alias("flip"), F.col("mark").bitwiseXOR(flipped).alias("value"))
     met = (sent.groupBy("value").agg(F.bit_or("flip").alias("flips"), F.max((F.col("flip") == 0).cast("int")).alias("own"))
            .where(F.bit_count("flips") + F.col("own") > 1))
     bits = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda b: F.expr("flips").bitwiseAND(
@@ -82,7 +84,7 @@ def near_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFram
     """
     marked = materialize(fingerprints(docs, shingle_words))
     firsts = marked.groupBy("mark").agg(F.min("doc_id").alias("first_id"))
-    roots = components(near_links(marked.select("mark").distinct()))
+    roots = components(near_links(marked.select("mark")))
     rooted = (firsts.join(roots.select(F.col("u").alias("mark"), F.col("v").alias("root")), "mark", "left")
               .withColumn("root", F.coalesce("root", "mark")))
     groups = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
