@@ -35,14 +35,18 @@ def choose_shard(key: Column, shards: int, seed: int = SEED) -> Column:
 
 
 def shuffle_to_shards(docs: DataFrame, path: str, shards: int = SHARDS, bucket_bytes: int = BUCKET_BYTES,
-                      seed: int = SEED) -> DataFrame:
+                      seed: int = SEED) -> tuple[DataFrame, DataFrame]:
     """Write ``docs`` to ``shards`` folders of Parquet files under ``path`` in random order.
 
-    Returns the written records: all columns of ``docs``, then ``_shard`` and
-    ``_slot``, the place in the shard (from 0, without gaps).  The shard follows
-    from doc_id alone, so rows that repeat an id share a shard.  A null text has
-    no bytes, and a longer text than a bucket is held whole.  A rerun gives the
-    same order.
+    Returns the written records and their buckets.  Records have all columns of
+    ``docs``, then ``_shard``, ``_bucket`` and ``_at``, the place in the bucket.
+    Buckets have ``_shard``, ``_bucket`` and ``_first``, the place in the shard
+    of their first record; places count from 0 without gaps.  Join the two on
+    the columns that are needed, as the texts are large.
+
+    The shard follows from doc_id alone, so rows that repeat an id share a
+    shard.  A null text has no bytes, and a text longer than a bucket stays
+    whole.  A rerun gives the same order.
     """
     spark = docs.sparkSession
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -66,8 +70,7 @@ def shuffle_to_shards(docs: DataFrame, path: str, shards: int = SHARDS, bucket_b
     before = Window.partitionBy("_shard").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     firsts = (written.groupBy("_shard", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
               .select("_shard", "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_first")))
-    return (written.join(firsts, ["_shard", "_bucket"])
-            .select(*docs.columns, "_shard", (F.col("_first") + F.col("_at")).alias("_slot")))
+    return written, firsts
 
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,8 +81,10 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     path = f"{shared_dir(spark)}/reelrank-results/shards-{uuid.uuid4().hex}"
     text = F.coalesce("text", F.lit(""))
-    return (shuffle_to_shards(documents(spark, data_dir).select("doc_id", "text"), path)
-            .select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
-                    F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("key").alias("law"),
-                    F.col("_shard").alias("shard"), F.col("_slot").alias("slot"),
+    records, buckets = shuffle_to_shards(documents(spark, data_dir).select("doc_id", "text"), path)
+    return (records.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
+                           F.crc32(text.cast("binary")).alias("text_crc32"), "_shard", "_bucket", "_at")
+            .join(buckets, ["_shard", "_bucket"])
+            .select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), F.col("_shard").alias("shard"),
+                    (F.col("_first") + F.col("_at")).alias("slot"),
                     choose_shard(F.col("doc_id"), SHARDS + 1).alias("grown_shard")))
