@@ -10,6 +10,7 @@ the optional third where to write the result (it must not exist yet).
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from reelrank.plans import catalog, crawl, events, models, ranking
@@ -41,6 +42,7 @@ JOBS = {
     "holdout_report": models.holdout_report,
     "learning_curve": models.learning_curve,
     "training_mse": models.training_mse,
+    "load_catalog_file": catalog.load_catalog_file,  # takes the CSV file in place of the folder
     "trending_chart": catalog.trending_chart,
     "extend_catalog": catalog.extend_catalog,
     "write_item_feed": catalog.write_item_feed_job,
@@ -54,6 +56,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?", help="job name")
     parser.add_argument("data_dir", nargs="?", help="folder holding <table>.parquet files")
     parser.add_argument("out", nargs="?", help="where to write the result as Parquet")
+    parser.add_argument("--day", help="UTC day (YYYY-MM-DD) of a day job")
     parser.add_argument("--list", action="store_true", help="list the jobs")
     args = parser.parse_args(argv)
     if args.list or not args.job:
@@ -61,8 +64,10 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in JOBS or not args.data_dir:
         parser.error("give a known job and the folder of input tables")
+    if args.day and "day" not in inspect.signature(JOBS[args.job]).parameters:
+        parser.error(f"{args.job} has no day")
     spark = build_session(app_name=f"reelrank-{args.job}")
-    result = JOBS[args.job](spark, args.data_dir)
+    result = JOBS[args.job](spark, args.data_dir, **({"day": args.day} if args.day else {}))
     if args.out:
         result.write.parquet(args.out)
     else:

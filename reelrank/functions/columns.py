@@ -65,6 +65,33 @@ def plain_decimal(c: str | Column, scale: int = 3) -> Column:
     return F.regexp_replace(trimmed, r"[.]$", ".0")
 
 
+def plain_double(c: str | Column) -> Column:
+    """A floating-point number as exact text without an exponent, whatever its size.
+
+    The shortest digits that read back as the same number, with the decimal
+    point moved to its place: 1e-20 is 0.00000000000000000001.
+    """
+    text = col_of(c).cast("string")
+    sign = F.regexp_extract(text, "^(-?)", 1)
+    digits = F.regexp_replace(F.regexp_replace(text, r"E.*$|[-.]", ""), r"0+$", "")
+    power = F.regexp_extract(text, r"E(-?\d+)$", 1).try_cast("int")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    large = F.concat(F.rpad(digits, F.greatest(power + 1, F.length(digits)), "0").substr(F.lit(1), power + 1), F.lit("."),
+                     F.when(F.length(digits) > power + 1, digits.substr(power + 2, F.length(digits))).otherwise("0"))
+    return F.when(power.isNull(), text).otherwise(F.concat(sign, F.when(power < 0, small).otherwise(large)))
+
+
+def is_json_object(c: str | Column) -> Column:
+    """Whether text is exactly one valid JSON object, with nothing before or after it.
+
+    A parser may stop after the first value, so the text is parsed inside an
+    array and inside an object: both are valid only around a single value.
+    """
+    text = col_of(c)
+    alone = [F.try_parse_json(F.concat(F.lit(a), text, F.lit(b))).isNotNull() for a, b in (("[", "]"), ('{"a":', "}"))]
+    return F.coalesce(alone[0] & alone[1] & text.rlike(r"^\s*\{"), F.lit(False))
+
+
 def day_start(day: Column) -> Column:
     """Epoch seconds of 00:00 UTC on a DATE column."""
     return F.unix_date(day).cast("bigint") * F.lit(SECONDS_PER_DAY)
@@ -72,7 +99,7 @@ def day_start(day: Column) -> Column:
 
 def epoch_day(seconds: str | Column) -> Column:
     """UTC calendar date of epoch seconds; midnight belongs to the day it starts."""
-    return F.date_from_unix_date(F.floor(col_of(seconds) / F.lit(SECONDS_PER_DAY)).cast("int"))
+    return F.date_from_unix_date(F.floor(col_of(seconds) / F.lit(SECONDS_PER_DAY)).try_cast("int"))
 
 
 def day_bounds_literal(day: str) -> tuple[int, int]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelrank.functions.columns import DIGITS_PATTERN, day_bounds_literal, epoch_day
+from reelrank.functions.columns import DIGITS_PATTERN, day_bounds_literal, epoch_day, is_json_object
 
 # The six keys every event message must hold.
 EVENT_KEYS = ("idx_user", "time", "idx_movie", "movie_id", "value", "type_event")
@@ -47,7 +47,7 @@ def parse_events(messages: DataFrame) -> DataFrame:
     produced by a generator, so a later filter on ``ok`` stays above it
     instead of being pushed down and re-parsing the body per condition.
     """
-    keys = F.expr("json_object_keys(value)")
+    keys = F.when(is_json_object("value"), F.expr("json_object_keys(value)"))
     body = F.from_json(F.col("value"), MESSAGE_TEXT_SCHEMA)
     parsed = messages.select("msg_offset", "received", F.col("value").alias("raw"),
                              keys.alias("_keys"), body.alias("_b"))
@@ -55,14 +55,17 @@ def parse_events(messages: DataFrame) -> DataFrame:
     has_all = F.lit(True)
     for k in EVENT_KEYS:
         has_all = has_all & F.array_contains("_keys", k)
-    typed = [F.when(F.col(f"_b.{k}").rlike(DIGITS_PATTERN), F.col(f"_b.{k}").try_cast("bigint")).alias(k)
-             for k in ID_KEYS]
+    # A number may have a sign; text must be digits only.
+    whole = lambda k: (F.col(f"_b.{k}").rlike(DIGITS_PATTERN)
+                       | F.col(f"_b.{k}").rlike(r"^-[0-9]+$") & F.col("raw").rlike(rf'"{k}"\s*:\s*-'))
+    typed = [F.when(whole(k), F.col(f"_b.{k}").try_cast("bigint")).alias(k) for k in ID_KEYS]
     step = parsed.select("msg_offset", "received", "raw", F.col("_keys").isNull().alias("_not_object"),
                          has_all.alias("_has_all"), *typed,
                          F.col("_b.movie_id").alias("movie_id"),
                          F.col("_b.value").try_cast("double").alias("value"),
                          F.col("_b.type_event").alias("type_event"))
-    ids_ok = F.col("idx_user").isNotNull() & F.col("time").isNotNull() & F.col("idx_movie").isNotNull()
+    # A time without a calendar day can't be stored by day.
+    ids_ok = F.col("idx_user").isNotNull() & epoch_day("time").isNotNull() & F.col("idx_movie").isNotNull()
     reason = (F.when(F.col("_not_object"), F.lit("not a JSON object"))
               .when(~F.col("_has_all"), F.lit("missing key"))
               .when(~ids_ok, F.lit("bad id or time")))

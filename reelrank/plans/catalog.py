@@ -9,7 +9,7 @@ from reelrank.operators import catalog as cat
 from reelrank.operators import feed as fd
 from reelrank.plans.common import materialize, outputs, store
 from reelrank.sinks.files import write_item_feed
-from reelrank.sinks.tables import publish_replace, publish_upsert
+from reelrank.sinks.tables import NAMESPACE, publish_append, publish_replace, publish_upsert
 from reelrank.sources import tables as t
 from reelrank.sources.files import read_catalog, read_item_feed
 
@@ -61,15 +61,15 @@ def assign_item_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extend_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Existing catalog plus new feed items; new rows are appended to the movie
-    table, existing rows are never rewritten."""
-    movies, feed = t.movies(spark, data_dir), t.scraped_feed(spark, data_dir)
-    table = outputs(spark, "movie_table")
-    cat.normalize_catalog(movies).write.parquet(table)
-    new_rows = fd.extend_catalog(movies, feed).join(
-        movies.select("idx"), "idx", "left_anti")
-    new_rows.write.mode("append").parquet(table)
-    return spark.read.parquet(table)
+    """Existing catalog plus new feed items.  The new items are appended to the
+    stored movie table; its existing rows and files stay as they are."""
+    movies = t.movies(spark, data_dir)
+    extended = materialize(fd.extend_catalog(movies, t.scraped_feed(spark, data_dir)))
+    if not spark.catalog.tableExists(f"{NAMESPACE}.movie_model"):
+        known = materialize(cat.latest_per_movie_id(cat.normalize_catalog(movies)))
+        publish_upsert(known, "movie_model", ["movie_id"], store(spark))
+    publish_append(extended.join(movies.select("idx"), "idx", "left_anti"), "movie_model", ["movie_id"], store(spark))
+    return extended
 
 
 def trending_chart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.operators import events as ev
-from reelrank.operators.recency import collect_ranked
 from reelrank.plans.common import materialize, outputs, spread, store
 from reelrank.session import ensure_checkpoint_dir
 from reelrank.sinks.files import write_archive_day
@@ -62,16 +61,16 @@ def last_like(spark: SparkSession, data_dir: str, day: str = ev.DEFAULT_LIKE_DAY
 
 def recent_watches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's ten latest watches; upserts one list per user."""
-    ranked = materialize(ev.recent_watches(valid_events(spark, data_dir)))
-    lists = collect_ranked(ranked, "idx_user", "watches", ("rank", "movie_id", "time"))
+    copies = ev.accepted_events(ev.parse_events(spread(t.event_messages(spark, data_dir))))
+    lists = materialize(st.watch_lists(copies))
     publish_upsert(lists, "last_watch", ["idx_user"], store(spark))
-    return ranked
+    return st.recent_watch_rows(lists)
 
 
 def archive_day(spark: SparkSession, data_dir: str, day: str = ev.DEFAULT_ARCHIVE_DAY) -> DataFrame:
-    """One UTC day of events written as a headed CSV folder named by the day."""
+    """One UTC day of events added to the archive of all days; a rerun replaces its day."""
     rows = materialize(ev.archive_rows(valid_events(spark, data_dir), day))
-    write_archive_day(rows, outputs(spark, "event_archive"), day, namespace=_namespace())
+    write_archive_day(rows, store(spark) + "/event_archive", day)
     return rows
 
 

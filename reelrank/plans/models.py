@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelrank.operators import als
 from reelrank.operators import similarity as sim
+from reelrank.operators.events import VALID_EVENTS_SQL, valid_events
 from reelrank.operators.recency import collect_ranked
 from reelrank.plans.common import materialize, outputs, spread, store
 from reelrank.sinks.tables import publish_replace
@@ -50,6 +51,24 @@ def als_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return recs
 
 
+def recommended_user_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users a fit on all ratings gives suggestions: those with a rated item."""
+    return (t.ratings(spark, data_dir).where("rating IS NOT NULL")
+            .agg(F.countDistinct("idx_user").alias("users")))
+
+
+def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rating history together with the live rating events, for the next fit.
+
+    Replaces the published training table, which has the columns of ``ratings``.
+    """
+    columns = ("idx_movie", "idx_user", "rating", "time")
+    live = (valid_events(spread(t.event_messages(spark, data_dir))).where("type_event = 'rating'")
+            .withColumnRenamed("value", "rating"))
+    both = t.ratings(spark, data_dir).select(*columns).unionByName(live.select(*columns)).where("rating IS NOT NULL")
+    return publish_replace(both, "training_history", store(spark))
+
+
 def holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return als.holdout_report(t.ratings(spark, data_dir))
 
@@ -73,3 +92,12 @@ def split_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_subsets(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = als.split_ratings(als.observations(t.ratings(spark, data_dir)))
     return als.training_subsets(labelled.where(F.col("split") == "train").drop("split"))
+
+
+RECOMMENDED_USER_COUNT_SQL = "SELECT COUNT(DISTINCT idx_user) AS users FROM ratings WHERE rating IS NOT NULL"
+
+TRAINING_HISTORY_SQL = f"""
+SELECT idx_movie, idx_user, rating, time FROM ratings WHERE rating IS NOT NULL
+UNION ALL
+SELECT idx_movie, idx_user, value, time FROM ({VALID_EVENTS_SQL}) WHERE type_event = 'rating' AND value IS NOT NULL
+"""

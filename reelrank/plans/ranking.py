@@ -70,7 +70,7 @@ def facet_shares(spark: SparkSession, data_dir: str, facet: str = "genres") -> D
 
 
 def _publish_profile(profile: DataFrame, facet: str) -> None:
-    lists = rec.collect_ranked(profile, "idx_user", "profile", ("rank", "value", "share"))
+    lists = materialize(rec.collect_ranked(profile, "idx_user", "profile", ("rank", "value", "share")))
     publish_upsert(lists, f"{facet}_profile", ["idx_user"], store(profile.sparkSession))
 
 
@@ -109,17 +109,16 @@ def user_facet_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles
 
 
-def _publish_top_items(top: DataFrame, facet_col: str | None = None) -> None:
-    fields = ("rank", "movie_id", "rating", "idx") + ((facet_col,) if facet_col else ())
-    lists = rec.collect_ranked(top, "value", "items", fields)
-    table = "facet_index" if facet_col else "specific_profile"
-    publish_upsert(lists, table, ["value"], store(top.sparkSession))
+def _publish_top_items(top: DataFrame) -> None:
+    """Upsert lists keyed by value into the one table of best items per facet value."""
+    lists = materialize(rec.collect_ranked(top, "value", "items", ("rank", "movie_id", "rating", "idx", "facet")))
+    publish_upsert(lists, "specific_profile", ["value"], store(top.sparkSession))
 
 
 def top_items_by_facet(spark: SparkSession, data_dir: str, facet: str) -> DataFrame:
     """Best-rated items per value of one facet; upserts lists keyed by value."""
     top = materialize(fa.top_items_by_facet(t.movies(spark, data_dir), facet))
-    _publish_top_items(top)
+    _publish_top_items(top.withColumn("facet", F.lit(facet)))
     return top
 
 
@@ -142,7 +141,7 @@ def top_items_by_actor(spark: SparkSession, data_dir: str) -> DataFrame:
 def facet_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """One lookup keyed by facet value; upserts it (keys absent from the run survive)."""
     index = materialize(fa.facet_index(t.movies(spark, data_dir)))
-    _publish_top_items(index, "facet")
+    _publish_top_items(index)
     return index
 
 

@@ -10,19 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelrank.functions.columns import plain_decimal
-
-# Decimals kept when a floating-point column is written as plain text.
-PLAIN_SCALE = 17
+from reelrank.functions.columns import plain_decimal, plain_double
 
 # CSV writer options that keep fields exactly as they are: quotes doubled
 # inside quoted fields, and leading or trailing spaces not trimmed.
 CSV_EXACT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def plain_numbers(df: DataFrame, scale: int = PLAIN_SCALE) -> DataFrame:
+def plain_numbers(df: DataFrame) -> DataFrame:
     """Floating-point columns as plain decimal text (no exponent)."""
-    cols = [plain_decimal(f.name, scale).alias(f.name)
+    cols = [plain_double(f.name).alias(f.name)
             if isinstance(f.dataType, (T.DoubleType, T.FloatType)) else F.col(f.name)
             for f in df.schema.fields]
     return df.select(*cols)

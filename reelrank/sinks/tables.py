@@ -1,11 +1,13 @@
-"""Published tables in the session catalog, backed by immutable snapshots.
-
-A replace writes a complete new snapshot folder and only then points the
-catalog table at it, so readers see the old table or the new one, never an
-empty or partial one.  An upsert keeps the table hash-partitioned on its key
-and rewrites only the buckets the batch touches, switching each bucket's
-location once its new files are complete.  Old snapshot folders are left in
-place for readers still using them; removing them is a retention task.
+"""Published tables: immutable snapshots behind one pointer.
+
+A published name is a view over a version table, and switching the view is the
+only step that readers notice.  They see the old table or the new one, never
+an empty, partial or mixed one, and a run that fails before the switch changes
+nothing.  A replace writes all rows to a new snapshot folder.  A keyed table is
+hash-partitioned on its key: an upsert writes only the buckets that the batch
+touches, an append only the new rows, and the next version refers to the other
+folders where they are.  Old folders stay for readers that still use them;
+removing them is a retention task.
 """
 
 from __future__ import annotations
@@ -13,23 +15,24 @@ from __future__ import annotations
 import math
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 NAMESPACE = "reelrank"
 # Bucket count of a keyed table, chosen when it is created: about this many
-# rows per bucket, within the bounds below.  Stored as a table property.
+# rows per bucket.  Stored as a property of the view.
 ROWS_PER_BUCKET = 200_000
 MIN_BUCKETS = 8
-MAX_BUCKETS = 4096
 BUCKETS_PROPERTY = "reelrank.buckets"
+VERSION_PROPERTY = "reelrank.version"
+# Versions whose catalog entries stay, for readers that started before a switch.
+VERSIONS_KEPT = 20
 
 
-def _snapshot_path(root: str, namespace: str, table: str) -> str:
-    stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    return f"{root.rstrip('/')}/{namespace}.db/{table}/snapshot-{stamp}"
+def _stamp() -> str:
+    return f"{time.time_ns():020d}_{uuid.uuid4().hex[:8]}"
 
 
 def ensure_namespace(spark: SparkSession, root: str, namespace: str = NAMESPACE) -> None:
@@ -37,43 +40,75 @@ def ensure_namespace(spark: SparkSession, root: str, namespace: str = NAMESPACE)
               f"LOCATION '{root.rstrip('/')}/{namespace}.db'")
 
 
-def _shape(schema) -> list[tuple[str, str]]:
-    return [(f.name, f.dataType.simpleString()) for f in schema.fields]
-
-
 def _ddl(schema) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
+def _properties(spark: SparkSession, name: str) -> dict[str, str]:
+    if not spark.catalog.tableExists(name):
+        return {}
+    return {r[0]: r[1] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+
+
+def _switch(spark: SparkSession, namespace: str, table: str, version: str, columns: Sequence[str],
+            buckets: int | None = None) -> DataFrame:
+    """Point the published name at a complete version: the one step readers see."""
+    properties = {VERSION_PROPERTY: version} | ({BUCKETS_PROPERTY: str(buckets)} if buckets else {})
+    listed = ", ".join(f"'{k}' = '{v}'" for k, v in properties.items())
+    spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{table} TBLPROPERTIES ({listed}) AS "
+              f"SELECT {', '.join(f'`{c}`' for c in columns)} FROM {version}")
+    versions = sorted(r.tableName for r in spark.sql(f"SHOW TABLES IN {namespace} LIKE '{table}__v*'").collect())
+    for old in versions[:-VERSIONS_KEPT]:
+        spark.sql(f"DROP TABLE {namespace}.{old}")  # the catalog entry; its files lie outside
+    return spark.table(f"{namespace}.{table}")
+
+
 def publish_replace(df: DataFrame, table: str, root: str,
                     namespace: str = NAMESPACE) -> DataFrame:
     """Replace ``namespace.table`` by ``df`` as one complete snapshot."""
     spark = df.sparkSession
     ensure_namespace(spark, root, namespace)
-    snapshot = _snapshot_path(root, namespace, table)
+    stamp = _stamp()
+    snapshot = f"{root.rstrip('/')}/{namespace}.db/{table}/snapshot-{stamp}"
     df.hint("rebalance").write.mode("errorifexists").parquet(snapshot)
-    name = f"{namespace}.{table}"
-    written = spark.read.parquet(snapshot)
-    if spark.catalog.tableExists(name) and _shape(spark.table(name).schema) == _shape(written.schema):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{snapshot}'")
-        spark.sql(f"REFRESH TABLE {name}")
-    else:
-        if spark.catalog.tableExists(name):
-            spark.sql(f"DROP TABLE {name}")
-        spark.sql(f"CREATE TABLE {name} ({_ddl(written.schema)}) USING parquet LOCATION '{snapshot}'")
-    return spark.table(name)
-
-
-def _by_bucket(df: DataFrame) -> DataFrame:
-    """Group rows by bucket before a partitioned write: few files per bucket,
-    and adaptive execution still splits an oversized bucket over tasks."""
-    return df.hint("rebalance", "bucket")
+    version = f"{namespace}.{table}__v{stamp}"
+    spark.sql(f"CREATE TABLE {version} ({_ddl(df.schema)}) USING parquet LOCATION '{snapshot}'")
+    return _switch(spark, namespace, table, version, df.columns)
 
 
 def key_bucket(keys: Sequence[str], buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
 
 
+def _folders(files: Iterable[str]) -> dict[tuple[int, str], str]:
+    """(bucket, run) and location of every bucket folder among data files."""
+    found = {}
+    for file in files:
+        folder = file.rsplit("/", 1)[0]
+        head, _, bucket = folder.rpartition("/_bucket=")
+        found[int(bucket), head.rsplit("/snapshot-", 1)[1]] = folder
+    return found
+
+
+def _publish_buckets(rows: DataFrame, table: str, root: str, namespace: str, buckets: int,
+                     kept: dict[tuple[int, str], str]) -> DataFrame:
+    """Write ``rows`` (with ``_bucket``) and publish them together with the ``kept`` folders."""
+    spark = rows.sparkSession
+    stamp = _stamp()
+    snapshot = f"{root.rstrip('/')}/{namespace}.db/{table}/snapshot-{stamp}"
+    rows.hint("rebalance", "_bucket").write.mode("errorifexists").partitionBy("_bucket").parquet(snapshot)
+    # With the schema given, a folder without files is an empty table, and a failed listing is an error.
+    folders = kept | _folders(spark.read.schema(rows.schema).parquet(snapshot).inputFiles())
+    columns = [c for c in rows.columns if c != "_bucket"]
+    version = f"{namespace}.{table}__v{stamp}"
+    spark.sql(f"CREATE TABLE {version} ({_ddl(rows.select(*columns).schema)}, _bucket INT, _run STRING) "
+              f"USING parquet PARTITIONED BY (_bucket, _run) LOCATION '{snapshot}'")
+    if folders:
+        parts = " ".join(f"PARTITION (_bucket={b}, _run='{run}') LOCATION '{path}'" for (b, run), path in folders.items())
+        spark.sql(f"ALTER TABLE {version} ADD {parts}")
+    return _switch(spark, namespace, table, version, columns, buckets)
+
+
 def publish_upsert(batch: DataFrame, table: str, keys: Sequence[str], root: str,
                    namespace: str = NAMESPACE, buckets: int | None = None,
                    bucket_by: Sequence[str] | None = None,
@@ -84,74 +119,47 @@ def publish_upsert(batch: DataFrame, table: str, keys: Sequence[str], root: str,
     The table is hash-partitioned on ``bucket_by`` (default: the key), and only
     the buckets present in the batch or the deletes are read and rewritten.
     The bucket count is fixed when the table is created: ``buckets``, or one
-    bucket per ``ROWS_PER_BUCKET`` rows of the first batch.
+    bucket per ``ROWS_PER_BUCKET`` rows of the first batch, which may be empty.
     A key may hold several rows (a list stored long); all of them are replaced.
     Applying the same batch again gives the same table.  The batch is read
     more than once, so pass a materialized (written or checkpointed) frame.
     """
     spark = batch.sparkSession
     ensure_namespace(spark, root, namespace)
-    name = f"{namespace}.{table}"
     by = list(bucket_by or keys)
-    snapshot = _snapshot_path(root, namespace, table)
-    if not spark.catalog.tableExists(name):
-        n = buckets or max(MIN_BUCKETS, min(MAX_BUCKETS, math.ceil(batch.count() / ROWS_PER_BUCKET)))
-        keyed = batch.withColumn("bucket", key_bucket(by, n))
-        _by_bucket(keyed).write.mode("errorifexists").partitionBy("bucket").parquet(snapshot)
-        schema = spark.read.parquet(snapshot).schema
-        spark.sql(f"CREATE TABLE {name} ({_ddl(schema)}) USING parquet "
-                  f"PARTITIONED BY (bucket) LOCATION '{snapshot}' "
-                  f"TBLPROPERTIES ('{BUCKETS_PROPERTY}' = '{n}')")
-        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-        return spark.table(name).drop("bucket")
-    n = int(spark.sql(f"SHOW TBLPROPERTIES {name} ('{BUCKETS_PROPERTY}')").first()[1])
-    keyed = batch.withColumn("bucket", key_bucket(by, n))
-    gone = None
+    known = _properties(spark, f"{namespace}.{table}")
+    if VERSION_PROPERTY not in known:
+        n = buckets or max(MIN_BUCKETS, math.ceil(batch.count() / ROWS_PER_BUCKET))
+        return _publish_buckets(batch.withColumn("_bucket", key_bucket(by, n)), table, root, namespace, n, {})
+    n, stored = int(known[BUCKETS_PROPERTY]), spark.table(known[VERSION_PROPERTY])
+    keyed = batch.withColumn("_bucket", key_bucket(by, n))
+    removed = keyed.select(*keys, "_bucket")
     if deletes is not None:
-        gone = deletes.select(*keys).withColumn("bucket", key_bucket(by, n))
-    # The touched bucket ids are at most ``buckets`` small integers.
-    touched_df = keyed.select("bucket")
-    removed = keyed.select(*keys)
-    if gone is not None:
-        touched_df = touched_df.unionByName(gone.select("bucket"))
-        removed = removed.unionByName(gone.select(*keys))
-    touched = sorted(r[0] for r in touched_df.distinct().collect())
+        removed = removed.unionByName(deletes.select(*keys).withColumn("_bucket", key_bucket(by, n)))
+    # The touched bucket ids are at most ``n`` small integers.
+    touched = {r[0] for r in removed.select("_bucket").distinct().collect()}
     if not touched:
-        return spark.table(name).drop("bucket")
-    stored = spark.table(name).where(F.col("bucket").isin(touched))
-    columns = spark.table(name).columns
-    merged = (stored.join(removed.distinct(), list(keys), "left_anti")
-              .unionByName(keyed).select(*columns))
-    _by_bucket(merged).write.mode("errorifexists").partitionBy("bucket").parquet(snapshot)
-    existing = {int(r[0].split("=")[1]) for r in spark.sql(f"SHOW PARTITIONS {name}").collect()}
-    written = _written_buckets(spark, snapshot)
-    for b in touched:
-        location = f"{snapshot}/bucket={b}"
-        if b not in written:
-            if b in existing:
-                spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION (bucket={b})")
-        elif b in existing:
-            spark.sql(f"ALTER TABLE {name} PARTITION (bucket={b}) SET LOCATION '{location}'")
-        else:
-            spark.sql(f"ALTER TABLE {name} ADD PARTITION (bucket={b}) LOCATION '{location}'")
-    spark.sql(f"REFRESH TABLE {name}")
-    return spark.table(name).drop("bucket")
-
-
-def _written_buckets(spark: SparkSession, snapshot: str) -> set[int]:
-    """Bucket ids that received files in a partitioned snapshot (a listing only)."""
-    try:
-        files = spark.read.parquet(snapshot).inputFiles()
-    except Exception:
-        return set()
-    out = set()
-    for f in files:
-        for part in f.split("/"):
-            if part.startswith("bucket="):
-                out.add(int(part.split("=", 1)[1]))
-    return out
+        return spark.table(f"{namespace}.{table}")
+    merged = (stored.where(F.col("_bucket").isin(sorted(touched))).drop("_run")
+              .join(removed.select(*keys).distinct(), list(keys), "left_anti").unionByName(keyed))
+    kept = {part: path for part, path in _folders(stored.inputFiles()).items() if part[0] not in touched}
+    columns = [c for c in stored.columns if c not in ("_bucket", "_run")]
+    return _publish_buckets(merged.select(*columns, "_bucket"), table, root, namespace, n, kept)
+
+
+def publish_append(rows: DataFrame, table: str, keys: Sequence[str], root: str,
+                   namespace: str = NAMESPACE) -> DataFrame:
+    """Add rows with new keys to a keyed table; stored files stay as they are.
+
+    Rows whose key is already stored are left out, so a rerun adds nothing.
+    """
+    spark = rows.sparkSession
+    known = _properties(spark, f"{namespace}.{table}")
+    n, stored = int(known[BUCKETS_PROPERTY]), spark.table(known[VERSION_PROPERTY])
+    new = rows.join(stored.select(*keys), list(keys), "left_anti").withColumn("_bucket", key_bucket(keys, n))
+    columns = [c for c in stored.columns if c != "_run"]
+    return _publish_buckets(new.select(*columns), table, root, namespace, n, _folders(stored.inputFiles()))
 
 
 def read_published(spark: SparkSession, table: str, namespace: str = NAMESPACE) -> DataFrame:
-    df = spark.table(f"{namespace}.{table}")
-    return df.drop("bucket") if "bucket" in df.columns else df
+    return spark.table(f"{namespace}.{table}")

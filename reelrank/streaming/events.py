@@ -107,6 +107,11 @@ def read_event_store(spark: SparkSession, store: str,
     return df.select(*columns)
 
 
+def read_rejects(spark: SparkSession, rejects: str) -> DataFrame:
+    """The stored rejects, one row per message even where a micro-batch ran twice."""
+    return spark.read.parquet(rejects).drop("epoch").dropDuplicates(["msg_offset"])
+
+
 def compact_event_store(spark: SparkSession, store: str, out: str) -> DataFrame:
     """Fold an append-only store into one row per event, written by day to a new folder.
 
@@ -179,6 +184,14 @@ def stream_last_like(stream: DataFrame, root: str, checkpoint: str, namespace: s
 WATCH_FIELDS = ("rank", "movie_id", "time", "idx_movie", "type_event", "received", "msg_offset")
 
 
+def watch_lists(copies: DataFrame, k: int = RECENT_K) -> DataFrame:
+    """Each user's ``k`` latest watches as one list, with what later copies are compared by."""
+    watched = copies.where(F.col("type_event") == "watched").select(
+        "idx_user", "idx_movie", "movie_id", "time", "type_event", "received", "msg_offset")
+    return rank_recent(latest_copies(watched), k).groupBy("idx_user").agg(
+        F.sort_array(F.collect_list(F.struct(*WATCH_FIELDS))).alias("watches"))
+
+
 def _watch_batch(batch: DataFrame, root: str, namespace: str, table: str, k: int) -> None:
     spark = batch.sparkSession
     new = accepted_events(parse_events(_spread(batch))).where(F.col("type_event") == "watched")
@@ -191,9 +204,7 @@ def _watch_batch(batch: DataFrame, root: str, namespace: str, table: str, k: int
                   .select("idx_user", "w.idx_movie", "w.movie_id", "w.time", "w.type_event",
                           "w.received", "w.msg_offset"))
         new = stored.unionByName(new)
-    top = rank_recent(latest_copies(new), k)
-    lists = top.groupBy("idx_user").agg(
-        F.sort_array(F.collect_list(F.struct(*WATCH_FIELDS))).alias("watches")).checkpoint(eager=True)
+    lists = watch_lists(new, k).checkpoint(eager=True)
     publish_upsert(lists, table, ["idx_user"], root, namespace)
 
 
