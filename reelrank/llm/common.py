@@ -18,7 +18,7 @@ __all__ = ["documents", "materialize", "number_within", "slices", "split_words",
 
 # The white space that separates words: space and the controls 9 to 13.
 SPACE = r"[\x20\x09-\x0D]+"
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
