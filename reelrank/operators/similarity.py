@@ -6,6 +6,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +14,9 @@ from pyspark.sql import types as T
 
 from reelrank.functions.text import DEFAULT_STOP_WORDS, ngrams, tokens
 from reelrank.operators.catalog import item_text
+from reelrank.operators.events import LIKE_VALUE, latest_like
 from reelrank.operators.joins import bounded_broadcast
+from reelrank.plans.common import materialize
 
 SIMILAR_K = 28
 SCORE_DECIMALS = 6
@@ -38,20 +41,29 @@ def item_terms(movies: DataFrame, stop_words: Sequence[str] = DEFAULT_STOP_WORDS
 
 def tfidf_weights(movies: DataFrame, stop_words: Sequence[str] = DEFAULT_STOP_WORDS,
                   max_n: int = 3) -> DataFrame:
-    """(idx, term, weight): tf * (ln((1 + N) / (1 + df)) + 1), unit length per item.
+    """(idx, term, term_id, df, weight): tf * (ln((1 + N) / (1 + df)) + 1), unit length per item.
 
-    N counts every catalog row, items without terms included.  Document
-    frequencies are one row per term and join back broadcast when the
-    vocabulary is within the bound.
+    N counts every catalog row, items without terms included.  The n-grams are
+    computed once, into a written table.  Document frequencies are one row per
+    term, numbered by ``term_id``, and join back broadcast when the vocabulary
+    is within the bound.
     """
     n_items = movies.count()
-    terms = item_terms(movies, stop_words, max_n)
-    df = terms.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    terms = materialize(item_terms(movies, stop_words, max_n))
+    df = materialize(terms.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+                     .withColumn("term_id", F.monotonically_increasing_id()))
     idf = F.log(F.lit(float(1 + n_items)) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)
     raw = terms.join(bounded_broadcast(df), "term").select(
-        "idx", "term", "df", (F.col("n") * idf).alias("raw"))
+        "idx", "term", "term_id", "df", (F.col("n") * idf).alias("raw"))
     norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy("idx")))
-    return raw.select("idx", "term", "df", (F.col("raw") / norm).alias("weight"))
+    return raw.select("idx", "term", "term_id", "df", (F.col("raw") / norm).alias("weight"))
+
+
+def _long(items: pd.DataFrame) -> pd.DataFrame:
+    """Packed items as one row per term: place of the item in its block, term, weight."""
+    return pd.DataFrame({"row": np.repeat(np.arange(len(items)), items["terms"].map(len)),
+                         "term": np.concatenate(items["terms"].to_list()),
+                         "weight": np.concatenate(items["weights"].to_list())})
 
 
 def _block_scorer(k: int | None):
@@ -59,21 +71,20 @@ def _block_scorer(k: int | None):
     optionally cut to each item's top ``k`` (score desc, neighbour asc)."""
 
     def score(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        bi, bj = int(key[0]), int(key[1])
-        left = pdf.loc[pdf["side"] == 0, ["idx", "term", "weight"]]
-        right = pdf.loc[pdf["side"] == 1, ["idx", "term", "weight"]]
-        m = left.merge(right, on="term", suffixes=("", "_o"))
-        m = m[m["idx"] != m["idx_o"]]
-        if m.empty:
+        left, right = (pdf[pdf["side"] == side] for side in (0, 1))
+        if left.empty or right.empty:
             return pd.DataFrame({"idx": [], "other_idx": [], "cosine": []})
-        m = m.assign(p=m["weight"] * m["weight_o"])
-        s = m.groupby(["idx", "idx_o"], sort=False)["p"].sum().reset_index()
-        s.columns = ["idx", "other_idx", "cosine"]
-        if bi != bj:
+        met = _long(left).merge(_long(right), on="term", suffixes=("", "_o"))
+        # One cell per item pair: a block's size bounds the matrix.
+        cells = np.bincount(met["row"] * len(right) + met["row_o"], met["weight"] * met["weight_o"],
+                            len(left) * len(right)).round(SCORE_DECIMALS)
+        at = np.flatnonzero(cells)
+        s = pd.DataFrame({"idx": left["idx"].to_numpy()[at // len(right)],
+                          "other_idx": right["idx"].to_numpy()[at % len(right)], "cosine": cells[at]})
+        s = s[s["idx"] != s["other_idx"]]
+        if key[0] != key[1]:
             s = pd.concat([s, s.rename(columns={"idx": "other_idx", "other_idx": "idx"})],
                           ignore_index=True)
-        s["cosine"] = s["cosine"].round(SCORE_DECIMALS)
-        s = s[s["cosine"] > 0]
         if k is not None:
             s = (s.sort_values(["idx", "cosine", "other_idx"], ascending=[True, False, True])
                  .groupby("idx", sort=False).head(k))
@@ -87,21 +98,23 @@ def blocked_cosine(weights: DataFrame, k: int | None = None,
     """Cosine of item pairs that share a term, computed block pair by block pair.
 
     Items are hashed into B blocks (B grows with the item count so a block
-    stays near ``block_items``); each row is copied to the block pairs
-    (i <= j) it takes part in, and one pandas task scores each block pair.
-    With ``k`` only each item's local top-k leaves a task, so no stage ever
-    holds every pair; the final top-k over the union of local top-k lists is
-    exact.  Terms of a single item cannot add to any score and are dropped.
+    stays near ``block_items``).  Each item travels as one row with all its
+    terms, once to every block pair (i <= j) it takes part in, and one pandas
+    task scores each block pair.  With ``k`` only each item's local top-k
+    leaves a task, so no stage ever holds every pair; the final top-k over the
+    union of local top-k lists is exact.  Terms of a single item cannot add to
+    any score and are dropped.
     """
-    shared = weights.where(F.col("df") > 1).select("idx", "term", "weight")
-    n_items = shared.select("idx").distinct().count()
-    blocks = max(1, math.ceil(n_items / block_items))
-    b = F.pmod(F.xxhash64("idx"), F.lit(blocks)).cast("int")
-    with_b = shared.withColumn("b", b)
+    packed = materialize(weights.where(F.col("df") > 1).groupBy("idx")
+                         .agg(F.collect_list(F.struct("term_id", "weight")).alias("t"))
+                         .select("idx", F.col("t.term_id").alias("terms"), F.col("t.weight").alias("weights")))
+    blocks = max(1, math.ceil(packed.count() / block_items))
+    with_b = packed.withColumn("b", F.pmod(F.xxhash64("idx"), F.lit(blocks)).cast("int"))
+    item = ("idx", "terms", "weights")
     left = with_b.select(F.col("b").alias("bi"), F.explode(F.sequence(F.col("b"), F.lit(blocks - 1))).alias("bj"),
-                         F.lit(0).alias("side"), "idx", "term", "weight")
+                         F.lit(0).alias("side"), *item)
     right = with_b.select(F.explode(F.sequence(F.lit(0), F.col("b"))).alias("bi"), F.col("b").alias("bj"),
-                          F.lit(1).alias("side"), "idx", "term", "weight")
+                          F.lit(1).alias("side"), *item)
     pairs = left.unionByName(right).groupBy("bi", "bj").applyInPandas(_block_scorer(k), PAIR_SCHEMA)
     if k is None:
         return pairs
@@ -121,6 +134,18 @@ def similar_items(movies: DataFrame, k: int = SIMILAR_K,
         "idx", F.col("other_idx").alias("neighbour_idx"), F.col("cosine").alias("score"), "rank")
 
 
+def because_you_liked(ratings: DataFrame, similar: DataFrame) -> DataFrame:
+    """For each user, the items most similar to the one they last gave five stars.
+
+    ``similar`` holds each catalog item's top list.  A user whose last liked
+    item has none (it left the catalog, or shares no term) gets no rows.
+    """
+    likes = latest_like(ratings.where(F.col("rating") == LIKE_VALUE))
+    return (likes.select("idx_user", F.col("idx_movie").alias("liked_idx_movie"))
+            .join(bounded_broadcast(similar.withColumnRenamed("idx", "liked_idx_movie")), "liked_idx_movie")
+            .select("idx_user", "liked_idx_movie", F.col("neighbour_idx").alias("idx_movie"), "score", "rank"))
+
+
 # ---------------------------------------------------------------------------
 # DuckDB references.
 
@@ -157,3 +182,16 @@ SELECT idx, other_idx AS neighbour_idx, cosine AS score,
        CAST(row_number() OVER (PARTITION BY idx ORDER BY cosine DESC, other_idx) AS INTEGER) AS rank
 FROM ({COSINE_PAIRS_SQL}) QUALIFY rank <= 28
 """
+
+BECAUSE_YOU_LIKED_SQL = f"""
+WITH l AS (SELECT idx_user, idx_movie FROM ratings WHERE rating = 5
+           QUALIFY row_number() OVER (PARTITION BY idx_user ORDER BY time DESC, idx_movie DESC) = 1)
+SELECT idx_user, l.idx_movie AS liked_idx_movie, neighbour_idx AS idx_movie, score, rank
+FROM l JOIN ({SIMILAR_ITEMS_SQL}) s ON s.idx = l.idx_movie
+"""
+
+SIMILAR_ITEMS_BY_MOVIE_ID_SQL = f"""
+WITH ids AS (SELECT movie_id, max(idx) AS idx FROM movies GROUP BY movie_id)
+SELECT ids.movie_id, n.movie_id AS neighbour_id, score, rank
+FROM ({SIMILAR_ITEMS_SQL}) s JOIN ids USING (idx) JOIN movies n ON n.idx = s.neighbour_idx
+"""

@@ -10,7 +10,7 @@ from reelrank.operators import similarity as sim
 from reelrank.operators.events import VALID_EVENTS_SQL, valid_events
 from reelrank.operators.recency import collect_ranked
 from reelrank.plans.common import materialize, outputs, spread, store
-from reelrank.sinks.tables import publish_replace
+from reelrank.sinks.tables import publish_replace, read_published
 from reelrank.sources import tables as t
 
 
@@ -19,7 +19,7 @@ def item_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sim.tfidf_weights(spread(t.movies(spark, data_dir))).drop("df")
+    return sim.tfidf_weights(spread(t.movies(spark, data_dir))).select("idx", "term", "weight")
 
 
 def cosine_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,17 +28,34 @@ def cosine_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-28 similar items; replaces the similarity table with one list per
-    item of (neighbour movie_id, score) in rank order."""
+    movie_id of (neighbour movie_id, score) in rank order.  A repeated movie_id
+    publishes the list of its greatest idx."""
     movies = t.movies(spark, data_dir)
     top = materialize(sim.similar_items(spread(movies)))
     ids = movies.select(F.col("idx").alias("neighbour_idx"), F.col("movie_id").alias("neighbour_id"))
-    named = top.join(ids, "neighbour_idx", "left").join(
-        movies.select("idx", "movie_id"), "idx", "left")
+    latest = movies.groupBy("movie_id").agg(F.max("idx").alias("idx"))
+    named = top.join(ids, "neighbour_idx").join(latest, "idx")
     publish_replace(collect_ranked(named, "movie_id", "neighbours", ("rank", "neighbour_id", "score")),
                     "similar_items", store(spark))
     return top
 
 
+def similar_items_by_movie_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the published similarity lists and read them back as rows."""
+    similar_items(spark, data_dir)
+    return (read_published(spark, "similar_items").select("movie_id", F.explode("neighbours").alias("n"))
+            .select("movie_id", "n.neighbour_id", "n.score", "n.rank"))
+
+
+def because_you_liked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggestions from each user's last five-star rating; replaces the table of that name."""
+    similar = materialize(sim.similar_items(spread(t.movies(spark, data_dir))))
+    rows = materialize(sim.because_you_liked(t.ratings(spark, data_dir), similar))
+    publish_replace(collect_ranked(rows, "idx_user", "items", ("rank", "idx_movie", "score")),
+                    "because_you_liked", store(spark))
+    return rows
+
+
 def als_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-30 ALS items per user; replaces the recommendations table with one
     list per user and records how many users were recommended."""

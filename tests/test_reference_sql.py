@@ -74,6 +74,8 @@ CASES = [
     (models.tfidf_weights, sim_ops.TFIDF_WEIGHTS_SQL),
     (models.cosine_pairs, sim_ops.COSINE_PAIRS_SQL),
     (models.similar_items, sim_ops.SIMILAR_ITEMS_SQL),
+    (models.similar_items_by_movie_id, sim_ops.SIMILAR_ITEMS_BY_MOVIE_ID_SQL),
+    (models.because_you_liked, sim_ops.BECAUSE_YOU_LIKED_SQL),
     (crawl.extract_index_links, crawl_ops.EXTRACT_INDEX_LINKS_SQL),
     (crawl.extract_listing, crawl_ops.EXTRACT_LISTING_SQL),
     (crawl.distinct_items, crawl_ops.DISTINCT_ITEMS_SQL),
