@@ -162,6 +162,17 @@ def archive_rows(events: DataFrame, day: str = DEFAULT_ARCHIVE_DAY) -> DataFrame
         "idx_user", "idx_movie", F.col("value").alias("rating"), "time", "type_event")
 
 
+def day_report(events: DataFrame, value: float = LIKE_VALUE) -> DataFrame:
+    """Per day: events of any type, users with one, and users with a five-star rating.
+
+    Events are first counted per user, so a busy day is not one task's work.
+    """
+    like = ((F.col("type_event") == "rating") & (F.col("value") == value)).cast("int")
+    users = events.groupBy("day", "idx_user").agg(F.count(F.lit(1)).alias("events"), F.max(like).alias("likes"))
+    return users.groupBy("day").agg(F.sum("events").alias("events"), F.count(F.lit(1)).alias("users"),
+                                    F.coalesce(F.sum("likes"), F.lit(0)).alias("likes"))
+
+
 # ---------------------------------------------------------------------------
 # DuckDB references.
 
@@ -252,3 +263,16 @@ SELECT msg_offset, raw AS value,
 FROM (SELECT t.*, p.keys, p.raw FROM ({_TYPED}) t JOIN ({_PARSED}) p USING (msg_offset))
 WHERE NOT {_OK}
 """
+
+DAY_REPORT_SQL = f"""
+SELECT day, COUNT(*) AS events, COUNT(DISTINCT idx_user) AS users,
+  COUNT(DISTINCT CASE WHEN type_event = 'rating' AND value = 5 THEN idx_user END) AS likes
+FROM ({INGEST_EVENTS_SQL}) GROUP BY day
+"""
+
+USER_STATE_SQL = f"""
+WITH w AS (SELECT idx_user, list({{'movie_id': movie_id, 'time': time}} ORDER BY time DESC, movie_id NULLS LAST) AS watches
+           FROM ({RECENT_WATCHES_SQL}) GROUP BY idx_user)
+SELECT idx_user, l.idx_movie AS liked_idx_movie, l.time AS liked_time, COALESCE(watches, []) AS watches
+FROM ({STREAM_LAST_LIKE_SQL}) l FULL JOIN w USING (idx_user)
+"""

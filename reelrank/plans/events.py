@@ -3,15 +3,14 @@ daily archive and the streaming jobs."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelrank.operators import events as ev
 from reelrank.plans.common import materialize, outputs, spread, store
 from reelrank.session import ensure_checkpoint_dir
-from reelrank.sinks.files import write_archive_day
-from reelrank.sinks.tables import publish_upsert, read_published
+from reelrank.sinks.files import write_archive
+from reelrank.sinks.tables import NAMESPACE, publish_upsert, read_published
 from reelrank.sources import tables as t
 from reelrank.streaming import events as st
 
@@ -53,9 +52,9 @@ def watched_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def last_like(spark: SparkSession, data_dir: str, day: str = ev.DEFAULT_LIKE_DAY) -> DataFrame:
-    """Each user's latest like of the day; upserted keyed by idx_user."""
+    """Each user's latest like of the day; upserted keyed by idx_user, later likes winning."""
     likes = materialize(ev.last_like(valid_events(spark, data_dir), day))
-    publish_upsert(likes, "last_like", ["idx_user"], store(spark))
+    st.upsert_likes(likes, store(spark))
     return likes
 
 
@@ -70,12 +69,24 @@ def recent_watches(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_day(spark: SparkSession, data_dir: str, day: str = ev.DEFAULT_ARCHIVE_DAY) -> DataFrame:
     """One UTC day of events added to the archive of all days; a rerun replaces its day."""
     rows = materialize(ev.archive_rows(valid_events(spark, data_dir), day))
-    write_archive_day(rows, store(spark) + "/event_archive", day)
+    write_archive(rows.withColumn("day", F.lit(day)), store(spark) + "/event_archive")
     return rows
 
 
-def _namespace() -> str:
-    return "run_" + uuid.uuid4().hex[:10]
+def backfill_event_days(spark: SparkSession, data_dir: str, first: str = "0001-01-01",
+                        last: str = "9999-12-31") -> DataFrame:
+    """The daily jobs for all days from ``first`` to ``last`` that have events.
+
+    Archives each day, brings the last likes up to date and logs one row per
+    day.  Running a day again replaces its archive and its log row.
+    """
+    events = materialize(ev.with_day(valid_events(spark, data_dir)).where(F.col("day").between(first, last)))
+    write_archive(events.select("idx_user", "idx_movie", F.col("value").alias("rating"), "time", "type_event",
+                                F.col("day").cast("string").alias("day")), store(spark) + "/event_archive")
+    st.upsert_likes(materialize(ev.latest_like(ev.liked_events(events))), store(spark))
+    report = materialize(ev.day_report(events))
+    publish_upsert(report, "event_day_log", ["day"], store(spark))
+    return report
 
 
 def topic_path(data_dir: str) -> str:
@@ -88,38 +99,49 @@ def topic_path(data_dir: str) -> str:
     return path[:-1] + "[" + path[-1] + "]"
 
 
-def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str, str]:
+def _topic_job(spark: SparkSession, data_dir: str, name: str, namespace: str) -> tuple[DataFrame, str, str]:
+    """The topic as a stream, and the job's lasting folder and checkpoint.
+
+    A job with the same name and namespace resumes where the last run stopped.
+    """
     ensure_checkpoint_dir(spark)
-    base = outputs(spark, name)
-    return base, base + "/_checkpoint", _namespace()
+    base = f"{store(spark)}/streams/{namespace}/{name}"
+    return st.read_event_stream(spark, topic_path(data_dir)), base, base + "/_checkpoint"
 
 
-def ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the ingest stream over the topic until it is drained, then read the store."""
-    base, checkpoint, _ = _stream_folders(spark, "ingest_events")
-    q = st.ingest_events(st.read_event_stream(spark, topic_path(data_dir)), base + "/events",
-                         base + "/rejects", checkpoint)
-    q.awaitTermination()
+def ingest_events(spark: SparkSession, data_dir: str, namespace: str = NAMESPACE) -> DataFrame:
+    """Take in the topic's new messages, then read the event store."""
+    stream, base, checkpoint = _topic_job(spark, data_dir, "ingest_events", namespace)
+    st.ingest_events(stream, base + "/events", base + "/rejects", checkpoint).awaitTermination()
     return st.read_event_store(spark, base + "/events", ev.EVENT_COLUMNS + ("day",))
 
 
-def stream_last_like(spark: SparkSession, data_dir: str) -> DataFrame:
-    base, checkpoint, ns = _stream_folders(spark, "stream_last_like")
-    q = st.stream_last_like(st.read_event_stream(spark, topic_path(data_dir)), base, checkpoint, ns)
-    q.awaitTermination()
-    return read_published(spark, "last_like", ns).select("idx_user", "idx_movie", "time")
+def stream_last_like(spark: SparkSession, data_dir: str, namespace: str = NAMESPACE) -> DataFrame:
+    """Bring the last-like table up to date with the topic's new messages."""
+    stream, _, checkpoint = _topic_job(spark, data_dir, "stream_last_like", namespace)
+    st.stream_last_like(stream, store(spark), checkpoint, namespace).awaitTermination()
+    return read_published(spark, "last_like", namespace).select("idx_user", "idx_movie", "time")
+
 
+def stream_recent_watches(spark: SparkSession, data_dir: str, namespace: str = NAMESPACE) -> DataFrame:
+    """Bring the watch lists up to date with the topic's new messages."""
+    stream, _, checkpoint = _topic_job(spark, data_dir, "stream_recent_watches", namespace)
+    st.stream_recent_watches(stream, store(spark), checkpoint, namespace).awaitTermination()
+    return st.recent_watch_rows(read_published(spark, "last_watch", namespace))
 
-def stream_recent_watches(spark: SparkSession, data_dir: str) -> DataFrame:
-    base, checkpoint, ns = _stream_folders(spark, "stream_recent_watches")
-    q = st.stream_recent_watches(st.read_event_stream(spark, topic_path(data_dir)), base, checkpoint, ns)
-    q.awaitTermination()
-    return st.recent_watch_rows(read_published(spark, "last_watch", ns))
+
+def live_user_state(spark: SparkSession, data_dir: str, namespace: str = NAMESPACE) -> DataFrame:
+    """Take in the topic's new messages, then show each user's last like and recent watches."""
+    stream, base, checkpoint = _topic_job(spark, data_dir, "live_user_state", namespace)
+    st.maintain_user_state(stream, base + "/events", base + "/rejects", store(spark), checkpoint,
+                           namespace).awaitTermination()
+    return st.user_state(read_published(spark, "last_like", namespace), read_published(spark, "last_watch", namespace))
 
 
 def preview_events(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    base, checkpoint, _ = _stream_folders(spark, "preview_events")
-    q = st.preview_events(st.read_event_stream(spark, topic_path(data_dir)), base + "/preview",
-                          checkpoint, n)
-    q.awaitTermination()
+    """The first ``n`` events of each micro-batch, read from the topic's start on every run."""
+    ensure_checkpoint_dir(spark)
+    base = outputs(spark, "preview_events")
+    st.preview_events(st.read_event_stream(spark, topic_path(data_dir)), base + "/preview",
+                      base + "/_checkpoint", n).awaitTermination()
     return spark.read.parquet(base + "/preview")

@@ -75,30 +75,33 @@ def write_item_feed(feed: DataFrame, path: str, columns: Sequence[str],
      .option("encoding", "UTF-8").csv(path))
 
 
-def write_archive_day(rows: DataFrame, root: str, day: str, namespace: str = "reelrank",
-                      table: str = "event_archive") -> bool:
-    """Archive one day of events as headed CSV in a folder under ``root/day=<day>/``.
+def write_archive(rows: DataFrame, root: str, namespace: str = "reelrank", table: str = "event_archive") -> list[str]:
+    """Archive events as headed CSV by their ``day`` (YYYY-MM-DD), in a new folder under ``root``.
 
-    The archive is a catalog table partitioned by day; the day's partition is
+    The archive is a catalog table partitioned by day.  The partitions are
     pointed at the new folder once it is complete, so a rerun replaces only
-    that day and nothing is deleted.  An empty day writes nothing.
-    Returns whether anything was written.
+    its days and nothing is deleted.  A day without rows writes nothing.
+    Returns the days written.  ``rows`` is read twice: pass a written table.
     """
-    if rows.isEmpty():
-        return False
+    days = sorted(r[0] for r in rows.select("day").distinct().collect())
+    if not days:
+        return days
     spark = rows.sparkSession
-    folder = f"{root.rstrip('/')}/day={day}/run-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    rows.write.mode("errorifexists").option("header", "true").options(**CSV_EXACT).csv(folder)
+    folder = f"{root.rstrip('/')}/run-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    (rows.hint("rebalance", "day").write.mode("errorifexists").partitionBy("day")
+     .option("header", "true").options(**CSV_EXACT).csv(folder))
     name = f"{namespace}.{table}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
     if not spark.catalog.tableExists(name):
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields)
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.drop("day").schema.fields)
         spark.sql(f"CREATE TABLE {name} ({cols}, day STRING) USING csv "
                   f"OPTIONS (header 'true', escape '\"') PARTITIONED BY (day) LOCATION '{root}'")
-    days = {r[0] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()}
-    if f"day={day}" in days:
-        spark.sql(f"ALTER TABLE {name} PARTITION (day='{day}') SET LOCATION '{folder}'")
-    else:
-        spark.sql(f"ALTER TABLE {name} ADD PARTITION (day='{day}') LOCATION '{folder}'")
+    stored = {r[0] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    new = [day for day in days if f"day={day}" not in stored]
+    if new:
+        spark.sql(f"ALTER TABLE {name} ADD " + " ".join(
+            f"PARTITION (day='{day}') LOCATION '{folder}/day={day}'" for day in new))
+    for day in sorted(set(days) - set(new)):
+        spark.sql(f"ALTER TABLE {name} PARTITION (day='{day}') SET LOCATION '{folder}/day={day}'")
     spark.sql(f"REFRESH TABLE {name}")
-    return True
+    return days

@@ -3,13 +3,16 @@
 Every job reads the topic with an explicit message schema, validates messages
 with the batch parser and writes through ``foreachBatch`` with a checkpoint,
 so a restart resumes from the last committed offsets.  Writes are idempotent:
-a micro-batch that runs again after a failure rewrites the same files or
-merges to the same table.  No watermark is set: late events are kept and
+a micro-batch that runs again after a failure adds only what is not stored yet
+and merges to the same table.  No watermark is set: late events are kept and
 counted by their own time.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +21,7 @@ from reelrank.operators.events import (EVENT_COLUMNS, EVENT_IDENTITY, RECENT_K,
                                        latest_copies, latest_like, liked_events, parse_events,
                                        rank_recent, rejected_messages, with_day)
 from reelrank.functions.columns import day_bounds_literal
+from reelrank.plans.common import materialize
 from reelrank.sinks.tables import NAMESPACE, publish_upsert, read_published
 
 # The topic's message layout: offset, broker receipt time, JSON body.
@@ -62,19 +66,43 @@ def _spread(batch: DataFrame) -> DataFrame:
     return batch
 
 
-def store_batch(batch: DataFrame, epoch_id: int, store: str, rejects: str) -> None:
-    """Append one micro-batch: accepted copies by event day, rejects as they are.
+def _append(rows: DataFrame, path: str, epoch_id: int, again: bool, by: tuple[str, ...] = ()) -> None:
+    """Append a micro-batch's rows to ``path``; with ``again``, only those that it lacks."""
+    rows = rows.withColumn("epoch", F.lit(epoch_id).cast("long"))
+    if again:
+        try:
+            stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+            rows = rows.exceptAll(stored.where(F.col("epoch") == epoch_id).select(*rows.columns))
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+    (rows.hint("rebalance", *by) if by else rows).write.mode("append").partitionBy(*by).parquet(path)
+
 
-    Nothing is overwritten.  If a micro-batch runs again after a failure its
-    copies are appended twice, which readers fold away (copies of an event
-    collapse to the latest; rejects are keyed by msg_offset).
+def event_writer(store: str, rejects: str | None = None,
+                 then: Callable[[DataFrame], None] | None = None, kind: str | None = None):
+    """A micro-batch function: store accepted copies by event day and rejects as they are.
+
+    Only the first micro-batch after a start can have run before, so only that
+    one is compared with what is stored.  ``kind`` keeps one event type.
+    ``then`` receives the accepted copies once they are stored.
     """
-    parsed = parse_events(_spread(batch)).persist()
-    (rejected_messages(parsed).withColumn("epoch", F.lit(epoch_id))
-     .write.mode("append").parquet(rejects))
-    (with_day(accepted_events(parsed)).withColumn("epoch", F.lit(epoch_id)).hint("rebalance", "day")
-     .write.mode("append").partitionBy("day").parquet(store))
-    parsed.unpersist()
+    done: list[int] = []
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        parsed = parse_events(_spread(batch)).persist()
+        copies = accepted_events(parsed)
+        if kind:
+            copies = copies.where(F.col("type_event") == kind)
+        if rejects:
+            _append(rejected_messages(parsed), rejects, epoch_id, not done)
+        _append(with_day(copies), store, epoch_id, not done, ("day",))
+        if then:
+            then(copies)
+        parsed.unpersist()
+        done[:] = [epoch_id]
+
+    return write
 
 
 def ingest_events(stream: DataFrame, store: str, rejects: str, checkpoint: str,
@@ -82,11 +110,9 @@ def ingest_events(stream: DataFrame, store: str, rejects: str, checkpoint: str,
     """Validate every message and keep the event store and the reject table.
 
     The store holds accepted copies partitioned by event day;
-    ``read_event_store`` folds copies to one row per event, so a replayed
-    micro-batch changes nothing a reader sees.
+    ``read_event_store`` folds copies to one row per event.
     """
-    return _run(stream, lambda df, eid: store_batch(df, eid, store, rejects), checkpoint, trigger,
-                "ingest_events")
+    return _run(stream, event_writer(store, rejects), checkpoint, trigger, "ingest_events")
 
 
 def read_event_store(spark: SparkSession, store: str,
@@ -108,8 +134,8 @@ def read_event_store(spark: SparkSession, store: str,
 
 
 def read_rejects(spark: SparkSession, rejects: str) -> DataFrame:
-    """The stored rejects, one row per message even where a micro-batch ran twice."""
-    return spark.read.parquet(rejects).drop("epoch").dropDuplicates(["msg_offset"])
+    """The stored rejects, one row per message even if the topic was read again from its start."""
+    return spark.read.parquet(rejects).drop("epoch").distinct()
 
 
 def compact_event_store(spark: SparkSession, store: str, out: str) -> DataFrame:
@@ -140,44 +166,55 @@ def read_store_day(spark: SparkSession, store: str, day: str,
     return df.select(*columns)
 
 
-def _rating_state_batch(batch: DataFrame, root: str, namespace: str, state: str, table: str,
-                        buckets: int) -> None:
-    spark = batch.sparkSession
-    copies = accepted_events(parse_events(_spread(batch))).where(F.col("type_event") == "rating")
-    copies = latest_copies(copies).persist()
-    name = f"{namespace}.{state}"
-    if spark.catalog.tableExists(name):
-        stored = read_published(spark, state, namespace).join(
-            copies.select(*EVENT_IDENTITY), list(EVENT_IDENTITY), "left_semi")
-        merged = latest_copies(stored.unionByName(copies))
-    else:
-        merged = copies
-    merged = merged.checkpoint(eager=True)
-    publish_upsert(merged, state, list(EVENT_IDENTITY), root, namespace, buckets=buckets,
-                   bucket_by=["idx_user"])
-    users = copies.select("idx_user").distinct()
-    history = read_published(spark, state, namespace).join(users, "idx_user", "left_semi")
-    best = latest_like(liked_events(history)).checkpoint(eager=True)
-    lost = users.join(best, "idx_user", "left_anti")
+def upsert_likes(likes: DataFrame, root: str, namespace: str = NAMESPACE, table: str = "last_like") -> None:
+    """Merge (idx_user, idx_movie, time) into the last-like table; a later stored like stays."""
+    spark = likes.sparkSession
+    if spark.catalog.tableExists(f"{namespace}.{table}"):
+        stored = read_published(spark, table, namespace)
+        known = stored.join(likes.select("idx_user"), "idx_user", "left_semi").select(*likes.columns)
+        likes = materialize(latest_like(likes.unionByName(known)).join(stored, likes.columns, "left_anti"))
+    publish_upsert(likes, table, ["idx_user"], root, namespace)
+
+
+def _update_likes(copies: DataFrame, store: str, root: str, namespace: str, table: str) -> None:
+    """Bring the last-like table up to date with copies that ``store`` already holds.
+
+    Only events in ``copies`` can have changed, and all copies of an event lie
+    on its day, so the days touched are read.  A user's whole history is read
+    only when a later copy withdraws the stored like.
+    """
+    spark = copies.sparkSession
+    rated = with_day(copies.where(F.col("type_event") == "rating")).select(*EVENT_IDENTITY, "day").distinct()
+    days = [r[0] for r in rated.select("day").distinct().collect()]
+    if not days:
+        return
+    kept = spark.read.parquet(store).where(F.col("type_event") == "rating").select(
+        *EVENT_COLUMNS, "received", "msg_offset", "day")
+    now = materialize(latest_copies(kept.where(F.col("day").isin(days)).join(
+        rated.drop("day"), list(EVENT_IDENTITY), "left_semi")))
+    likes = latest_like(liked_events(now))
     if spark.catalog.tableExists(f"{namespace}.{table}"):
-        publish_upsert(best, table, ["idx_user"], root, namespace, deletes=lost)
-    else:
-        publish_upsert(best, table, ["idx_user"], root, namespace)
-    copies.unpersist()
+        no_like = now.join(liked_events(now), ["idx_user", "idx_movie", "time"], "left_anti")
+        lost = materialize(read_published(spark, table, namespace).join(
+            no_like, ["idx_user", "idx_movie", "time"], "left_semi").select("idx_user"))
+        if not lost.isEmpty():
+            history = latest_copies(kept.join(lost, "idx_user", "left_semi"))
+            back = materialize(latest_like(liked_events(history)))
+            publish_upsert(back, table, ["idx_user"], root, namespace, deletes=lost)
+    upsert_likes(materialize(likes), root, namespace, table)
 
 
 def stream_last_like(stream: DataFrame, root: str, checkpoint: str, namespace: str = NAMESPACE,
-                     table: str = "last_like", trigger: dict | None = None, state_buckets: int = 64):
+                     table: str = "last_like", trigger: dict | None = None):
     """Keep each user's latest five-star rating current across all days.
 
-    A later copy of an event can change its value, so the job keeps the latest
-    copy of every rating event (bucketed by user) and recomputes only the
-    users a micro-batch touches; a user whose likes were all withdrawn loses
-    the row.  The copy state grows with the rating history, so its bucket
-    count (``state_buckets``) is set up front rather than from the first batch.
+    A later copy of an event can change its value, so the job keeps its own
+    store of rating copies, to which each micro-batch only appends.  A user
+    whose likes were all withdrawn loses the row.
     """
-    return _run(stream, lambda df, eid: _rating_state_batch(df, root, namespace, "rating_copies", table,
-                                                            state_buckets),
+    store = f"{root.rstrip('/')}/{namespace}.db/{table}_copies"
+    return _run(stream, event_writer(store, kind="rating",
+                                     then=lambda copies: _update_likes(copies, store, root, namespace, table)),
                 checkpoint, trigger, "stream_last_like")
 
 
@@ -192,9 +229,9 @@ def watch_lists(copies: DataFrame, k: int = RECENT_K) -> DataFrame:
         F.sort_array(F.collect_list(F.struct(*WATCH_FIELDS))).alias("watches"))
 
 
-def _watch_batch(batch: DataFrame, root: str, namespace: str, table: str, k: int) -> None:
-    spark = batch.sparkSession
-    new = accepted_events(parse_events(_spread(batch))).where(F.col("type_event") == "watched")
+def _update_watches(copies: DataFrame, root: str, namespace: str, table: str, k: int) -> None:
+    spark = copies.sparkSession
+    new = copies.where(F.col("type_event") == "watched")
     new = new.select("idx_user", "idx_movie", "movie_id", "time", "type_event", "received", "msg_offset")
     name = f"{namespace}.{table}"
     if spark.catalog.tableExists(name):
@@ -204,7 +241,7 @@ def _watch_batch(batch: DataFrame, root: str, namespace: str, table: str, k: int
                   .select("idx_user", "w.idx_movie", "w.movie_id", "w.time", "w.type_event",
                           "w.received", "w.msg_offset"))
         new = stored.unionByName(new)
-    lists = watch_lists(new, k).checkpoint(eager=True)
+    lists = materialize(watch_lists(new, k))
     publish_upsert(lists, table, ["idx_user"], root, namespace)
 
 
@@ -216,8 +253,34 @@ def stream_recent_watches(stream: DataFrame, root: str, checkpoint: str, namespa
     push old ones down, and copies fold to one event, so a replayed batch
     changes nothing.
     """
-    return _run(stream, lambda df, eid: _watch_batch(df, root, namespace, table, k),
-                checkpoint, trigger, "stream_recent_watches")
+    def update(batch: DataFrame, epoch_id: int) -> None:
+        _update_watches(accepted_events(parse_events(_spread(batch))), root, namespace, table, k)
+
+    return _run(stream, update, checkpoint, trigger, "stream_recent_watches")
+
+
+def maintain_user_state(stream: DataFrame, store: str, rejects: str, root: str, checkpoint: str,
+                        namespace: str = NAMESPACE, k: int = RECENT_K, trigger: dict | None = None):
+    """One lasting job for the event store, the rejects, and each user's last like and watches.
+
+    Every message is parsed once.  The tables are those of the batch jobs.
+    """
+    def update(copies: DataFrame) -> None:
+        _update_likes(copies, store, root, namespace, "last_like")
+        _update_watches(copies, root, namespace, "last_watch", k)
+
+    return _run(stream, event_writer(store, rejects, update), checkpoint, trigger, "maintain_user_state")
+
+
+def user_state(likes: DataFrame, watches: DataFrame) -> DataFrame:
+    """One row per user with a last like or watches: the like, and the watches latest first."""
+    # Times fall; ids rise, null last.
+    order = F.transform("watches", lambda w: F.struct(
+        (-w["time"]).alias("t"), w["movie_id"].isNull().alias("none"), w["movie_id"].alias("movie_id")))
+    listed = F.transform(F.array_sort(order), lambda w: F.struct(w["movie_id"].alias("movie_id"), (-w["t"]).alias("time")))
+    return (likes.select("idx_user", F.col("idx_movie").alias("liked_idx_movie"), F.col("time").alias("liked_time"))
+            .join(watches.select("idx_user", listed.alias("watches")), "idx_user", "full")
+            .withColumn("watches", F.coalesce("watches", F.array().cast("array<struct<movie_id:string,time:bigint>>"))))
 
 
 def recent_watch_rows(lists: DataFrame) -> DataFrame:

@@ -104,10 +104,14 @@ def test_batch_and_stream_share_the_watch_table(spark, sf_dir):
 
 
 def test_archive_keeps_one_table(spark, sf_dir):
+    days = {r["day"].isoformat(): r["events"] for r in events.backfill_event_days(spark, sf_dir).collect()}
+    archived = lambda: {r[0]: r[1] for r in spark.table("reelrank.event_archive").groupBy("day").count().collect()}
     for day in ("2017-12-10", "2017-12-11", "2017-12-10"):
-        wanted = events.archive_day(spark, sf_dir, day).count()
-        assert spark.table("reelrank.event_archive").where(F.col("day") == day).count() == wanted
-    assert spark.table("reelrank.event_archive").select("day").distinct().count() == 2
+        assert events.archive_day(spark, sf_dir, day).count() == days[day]
+        assert days.items() <= archived().items()
+    one = events.backfill_event_days(spark, sf_dir, "2017-12-12", "2017-12-12").collect()
+    assert [(r["day"].isoformat(), r["events"]) for r in one] == [("2017-12-12", days["2017-12-12"])]
+    assert days.items() <= archived().items()
 
 
 def test_new_items_reach_the_movie_table(spark, sf_dir):

@@ -4,6 +4,7 @@ query states, on the sf0.01 tables and on the copy with odd rows."""
 from __future__ import annotations
 
 import os
+import uuid
 
 import pytest
 
@@ -52,9 +53,7 @@ CASES = [
     (events.last_like, event_ops.LAST_LIKE_SQL),
     (events.recent_watches, event_ops.RECENT_WATCHES_SQL),
     (events.archive_day, event_ops.ARCHIVE_DAY_SQL),
-    (events.ingest_events, event_ops.INGEST_EVENTS_SQL),
-    (events.stream_last_like, event_ops.STREAM_LAST_LIKE_SQL),
-    (events.stream_recent_watches, event_ops.RECENT_WATCHES_SQL),
+    (events.backfill_event_days, event_ops.DAY_REPORT_SQL),
     (catalog.normalize_catalog, cat_ops.NORMALIZE_CATALOG_SQL),
     (catalog.fill_defaults, cat_ops.FILL_DEFAULTS_SQL),
     (catalog.list_columns, cat_ops.LIST_COLUMNS_SQL),
@@ -86,6 +85,15 @@ CASES = [
 ]
 
 
+# Jobs that keep their progress; each data folder gets a namespace of its own.
+LASTING = [
+    (events.ingest_events, event_ops.INGEST_EVENTS_SQL),
+    (events.stream_last_like, event_ops.STREAM_LAST_LIKE_SQL),
+    (events.stream_recent_watches, event_ops.RECENT_WATCHES_SQL),
+    (events.live_user_state, event_ops.USER_STATE_SQL),
+]
+
+
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def folder(request, data_root):
     path = os.path.join(data_root, request.param)
@@ -104,6 +112,14 @@ def test_job_matches_reference(spark, folder, con, job, sql):
     assert_same_rows(job(spark, folder), con, sql)
 
 
+@pytest.mark.parametrize("job,sql", LASTING, ids=[job.__name__ for job, _ in LASTING])
+def test_lasting_job_matches_reference(spark, folder, con, job, sql):
+    namespace = "lasting_" + uuid.uuid4().hex[:8]
+    for _ in range(2):  # the second run finds nothing new
+        result = job(spark, folder, namespace)
+    assert_same_rows(result, con, sql)
+
+
 def test_item_feed_round_trip(spark, folder, con):
     """The exported feed reads back unchanged (nulls as empty text)."""
     sql = ("SELECT * REPLACE (" + ", ".join(f"COALESCE({c}, '') AS {c}" for c in feed_ops.FEED_COLUMNS)

@@ -73,14 +73,14 @@ def test_store_day_prunes_and_matches(spark, sf_dir, landing):
 def test_stream_last_like_restart_and_replay(spark, sf_dir, landing):
     base = run_dir(spark, "likes_replay")
     q = st.stream_last_like(stream(spark, landing), base, base + "/ck", namespace="likes_r",
-                            trigger={"processingTime": "0 seconds"}, state_buckets=8)
+                            trigger={"processingTime": "0 seconds"})
     q.processAllAvailable()
     q.stop()
-    q = st.stream_last_like(stream(spark, landing), base, base + "/ck", namespace="likes_r", state_buckets=8)
+    q = st.stream_last_like(stream(spark, landing), base, base + "/ck", namespace="likes_r")
     q.awaitTermination()
     first = read_published(spark, "last_like", "likes_r").select("idx_user", "idx_movie", "time").collect()
     # Every micro-batch again, from a new checkpoint, into the same tables.
-    q = st.stream_last_like(stream(spark, landing), base, base + "/ck2", namespace="likes_r", state_buckets=8)
+    q = st.stream_last_like(stream(spark, landing), base, base + "/ck2", namespace="likes_r")
     q.awaitTermination()
     again = read_published(spark, "last_like", "likes_r").select("idx_user", "idx_movie", "time").collect()
     want = ev.latest_like(ev.liked_events(ev.valid_events(t.event_messages(spark, sf_dir)))).collect()
@@ -113,8 +113,33 @@ def test_stream_rejects_equal_batch_rejects(spark, sf_dir, landing):
     q = st.ingest_events(stream(spark, landing), base + "/events", base + "/rejects", base + "/ck")
     q.awaitTermination()
     stored = spark.read.parquet(base + "/rejects").select("msg_offset", "value", "reason").collect()
-    # A replayed micro-batch may store a reject twice; readers key rejects by msg_offset.
-    got = sorted({tuple(r) for r in stored})
+    got = sorted(tuple(r) for r in stored)
     want = sorted(tuple(r) for r in ev.rejected_messages(ev.parse_events(t.event_messages(spark, sf_dir)))
                   .select("msg_offset", "value", "reason").collect())
     assert got == want
+
+
+def test_repeated_batch_stores_nothing_twice(spark, sf_dir):
+    base = run_dir(spark, "repeat")
+    batch = t.event_messages(spark, sf_dir)
+    counts = []
+    for _ in range(2):  # a new writer each time, as after a restart
+        st.event_writer(base + "/events", base + "/rejects")(batch, 0)
+        counts.append([spark.read.parquet(f"{base}/{part}").count() for part in ("events", "rejects")])
+    assert counts[0] == counts[1] and sum(counts[0]) == batch.count()
+
+
+def test_withdrawn_like_falls_back(spark):
+    """Made-up events: a later copy changes a five-star rating to two stars."""
+    root, ns = run_dir(spark, "withdrawn"), "withdrawn_t"
+    body = '{"idx_user":%d,"time":%d,"idx_movie":%d,"movie_id":null,"value":%d,"type_event":"rating"}'
+    deliveries = [[(1, 86400, 7, 5), (1, 200000, 8, 5), (2, 300000, 9, 5)], [(1, 200000, 8, 2), (2, 300000, 9, 2)]]
+    offset = 0
+    for delivery in deliveries:
+        rows = [(offset + i, body % r) for i, r in enumerate(delivery)]
+        offset += len(rows)
+        (spark.createDataFrame(rows, "msg_offset long, value string")
+         .selectExpr("msg_offset", "timestamp_seconds(msg_offset) AS received", "value")
+         .write.mode("append").parquet(root + "/topic"))
+        st.stream_last_like(st.read_event_stream(spark, root + "/topic"), root, root + "/ck", ns).awaitTermination()
+    assert [tuple(r) for r in read_published(spark, "last_like", ns).collect()] == [(1, 7, 86400)]
