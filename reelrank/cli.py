@@ -37,15 +37,21 @@ JOBS = {
     "ingest_events": events.ingest_events,
     "stream_last_like": events.stream_last_like,
     "stream_recent_watches": events.stream_recent_watches,
+    "live_user_state": events.live_user_state,
+    "backfill_event_days": events.backfill_event_days,
     "similar_items": models.similar_items,
+    "because_you_liked": models.because_you_liked,
+    "training_history": models.training_history,
     "als_recommendations": models.als_recommendations,
     "holdout_report": models.holdout_report,
     "learning_curve": models.learning_curve,
     "training_mse": models.training_mse,
     "load_catalog_file": catalog.load_catalog_file,  # takes the CSV file in place of the folder
     "trending_chart": catalog.trending_chart,
+    "trending_refresh": catalog.trending_refresh,
     "extend_catalog": catalog.extend_catalog,
     "write_item_feed": catalog.write_item_feed_job,
+    "crawl_frontier": crawl.crawl_frontier,
     "crawl_catalog_items": crawl.crawl_catalog_items,
     "crawl_trending_items": crawl.crawl_trending_items,
 }

@@ -76,11 +76,15 @@ def assign_item_index(feed: DataFrame, movies: DataFrame) -> DataFrame:
     return number_in_order(new_ids, ["movie_id"], start=top, name="idx").select("movie_id", "idx")
 
 
+def new_items(feed: DataFrame, movies: DataFrame) -> DataFrame:
+    """Feed items that the catalog lacks, as catalog rows with new indexes."""
+    return (unseen_items(feed, movies).join(assign_item_index(feed, movies), "movie_id")
+            .select(*CATALOG_COLUMNS))
+
+
 def extend_catalog(movies: DataFrame, feed: DataFrame) -> DataFrame:
     """Existing catalog rows unchanged plus unseen feed items with new indexes."""
-    new_rows = unseen_items(feed, movies)
-    numbered = new_rows.join(assign_item_index(feed, movies), "movie_id")
-    return normalize_catalog(movies).unionByName(numbered.select(*CATALOG_COLUMNS))
+    return normalize_catalog(movies).unionByName(new_items(feed, movies))
 
 
 def trending_chart(feed: DataFrame, bucket: int = 0) -> DataFrame:
@@ -93,6 +97,13 @@ def trending_chart(feed: DataFrame, bucket: int = 0) -> DataFrame:
             .distinct())
 
 
+def charted_items(feed: DataFrame, movies: DataFrame, added: DataFrame) -> DataFrame:
+    """(rank, movie_id, idx, added) of the chart; ``added`` holds the items new to the catalog."""
+    known = movies.groupBy("movie_id").agg(F.max("idx").alias("idx")).withColumn("added", F.lit(False))
+    index = known.unionByName(added.select("movie_id", "idx", F.lit(True).alias("added")))
+    return trending_chart(feed).join(index, "movie_id").select("rank", "movie_id", "idx", "added")
+
+
 def has_poster() -> F.Column:
     return F.exists(F.split(F.col("image_urls"), ","), lambda u: u.rlike(r"\S"))
 
@@ -205,6 +216,12 @@ SELECT DISTINCT CAST(0 AS INTEGER) AS bucket, CAST({_RANK} AS INTEGER) AS rank,
 FROM scraped_feed WHERE NOT {_BLANK.format(c='id')} AND {_RANK} > 0 AND {_RANK} <= 2147483647
 """
 
+CHARTED_ITEMS_SQL = f"""
+SELECT rank, movie_id, COALESCE(m.idx, a.idx) AS idx, m.idx IS NULL AS added
+FROM ({TRENDING_CHART_SQL}) LEFT JOIN (SELECT movie_id, max(idx) AS idx FROM movies GROUP BY movie_id) m USING (movie_id)
+LEFT JOIN ({ASSIGN_ITEM_INDEX_SQL}) a USING (movie_id)
+"""
+
 REQUIRE_POSTER_SQL = """
 SELECT * FROM scraped_feed
 WHERE len(list_filter(string_split(image_urls, ','), lambda u: regexp_matches(u, '\\S'))) > 0

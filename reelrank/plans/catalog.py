@@ -9,7 +9,7 @@ from reelrank.operators import catalog as cat
 from reelrank.operators import feed as fd
 from reelrank.plans.common import materialize, outputs, store
 from reelrank.sinks.files import write_item_feed
-from reelrank.sinks.tables import NAMESPACE, publish_append, publish_replace, publish_upsert
+from reelrank.sinks.tables import NAMESPACE, publish_append, publish_replace, publish_upsert, read_published
 from reelrank.sources import tables as t
 from reelrank.sources.files import read_catalog, read_item_feed
 
@@ -79,6 +79,25 @@ def trending_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     return chart
 
 
+def trending_refresh(spark: SparkSession, data_dir: str, catalog_csv: str | None = None,
+                     namespace: str = NAMESPACE) -> DataFrame:
+    """Publish a new trending crawl so that every charted item has a catalog index.
+
+    Items of the feed that the stored movie table lacks are appended to it with
+    indexes after its largest; stored rows stay.  ``catalog_csv`` is a catalog
+    export to load into the table first.
+    """
+    feed = t.scraped_feed(spark, data_dir)
+    if catalog_csv:
+        load_catalog_file(spark, catalog_csv, namespace)
+    stored = read_published(spark, "movie_model", namespace)
+    added = materialize(fd.new_items(feed, stored))
+    chart = materialize(fd.charted_items(feed, stored, added))
+    publish_append(added, "movie_model", ["movie_id"], store(spark), namespace)
+    publish_replace(fd.trending_chart(feed), "trend_model", store(spark), namespace)
+    return chart
+
+
 def require_poster(spark: SparkSession, data_dir: str) -> DataFrame:
     return fd.require_poster(t.scraped_feed(spark, data_dir))
 

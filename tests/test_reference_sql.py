@@ -17,6 +17,10 @@ from reelrank.operators import popularity as pop_ops
 from reelrank.operators import recency as recency_ops
 from reelrank.operators import similarity as sim_ops
 from reelrank.plans import catalog, crawl, events, models, ranking
+from reelrank.session import run_dir
+from reelrank.sinks.files import CSV_EXACT
+from reelrank.sinks.tables import read_published
+from reelrank.sources.tables import CATALOG_COLUMNS
 from tests.conftest import assert_same_rows, duck_views
 
 CASES = [
@@ -79,6 +83,7 @@ CASES = [
     (crawl.extract_listing, crawl_ops.EXTRACT_LISTING_SQL),
     (crawl.distinct_items, crawl_ops.DISTINCT_ITEMS_SQL),
     (crawl.next_pages, crawl_ops.NEXT_PAGES_SQL),
+    (crawl.crawl_frontier, crawl_ops.CRAWL_FRONTIER_SQL),
     (crawl.extract_chart, crawl_ops.EXTRACT_CHART_SQL),
     (crawl.extract_suggestions, crawl_ops.EXTRACT_SUGGESTIONS_SQL),
     (crawl.resolve_titles, crawl_ops.RESOLVE_TITLES_SQL),
@@ -120,6 +125,19 @@ def test_lasting_job_matches_reference(spark, folder, con, job, sql):
     assert_same_rows(result, con, sql)
 
 
+def test_trending_refresh(spark, folder, con):
+    """A rerun keeps every index and adds nothing."""
+    namespace, export = "trend_" + uuid.uuid4().hex[:8], run_dir(spark, "catalog")
+    (spark.read.parquet(f"{folder}/movies.parquet").select(*CATALOG_COLUMNS)
+     .write.option("header", "true").options(**CSV_EXACT).csv(export))
+    first = catalog.trending_refresh(spark, folder, export, namespace)
+    assert_same_rows(first, con, feed_ops.CHARTED_ITEMS_SQL)
+    size = read_published(spark, "movie_model", namespace).count()
+    again = catalog.trending_refresh(spark, folder, namespace=namespace)
+    assert again.where("added").isEmpty() and read_published(spark, "movie_model", namespace).count() == size
+    assert sorted(first.drop("added").collect()) == sorted(again.drop("added").collect())
+
+
 def test_item_feed_round_trip(spark, folder, con):
     """The exported feed reads back unchanged (nulls as empty text)."""
     sql = ("SELECT * REPLACE (" + ", ".join(f"COALESCE({c}, '') AS {c}" for c in feed_ops.FEED_COLUMNS)
