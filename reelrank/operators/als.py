@@ -6,9 +6,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelrank.plans.common import materialize
 from reelrank.session import ensure_checkpoint_dir
 
 DEFAULT_SEED = 42
@@ -60,19 +61,20 @@ def observations(ratings: DataFrame) -> DataFrame:
     return ratings.where(F.col("rating").isNotNull())
 
 
-def training_subsets(train: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Subsets 1-8 of the training rows: 1-3 disjoint eighths (1/8, 2/8, 3/8),
-    4-7 independent samples of k/8, and 8 the whole set.
-
-    One pass: each row carries the list of subsets it belongs to.
-    """
+def subset_ids(seed: int = DEFAULT_SEED) -> Column:
+    """The subsets 1-8 that a training row belongs to: 1-3 are disjoint (1/8, 2/8,
+    3/8), 4-7 independent samples of k/8, and 8 is the whole set."""
     u = uniform(seed + 1)
     member = [u < 1 / 8, (u >= 1 / 8) & (u < 3 / 8), (u >= 3 / 8) & (u < 6 / 8)]
     member += [uniform(seed + k) < k / 8 for k in range(4, 8)]
     member += [F.lit(True)]
     ids = F.array(*[F.when(m, F.lit(i + 1)) for i, m in enumerate(member)])
-    return (train.select(F.explode(F.filter(ids, lambda x: x.isNotNull())).alias("subset"),
-                         *RATING_COLUMNS))
+    return F.filter(ids, lambda x: x.isNotNull())
+
+
+def training_subsets(train: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """One row per training row and subset that it belongs to."""
+    return train.select(F.explode(subset_ids(seed)).alias("subset"), *RATING_COLUMNS)
 
 
 # Spark's default block count, kept as the floor.
@@ -168,7 +170,7 @@ def predict_ratings(ratings: DataFrame, cutoff: int = CUTOFF_2017,
 def holdout_report(ratings: DataFrame, weights: Sequence[float] = HOLDOUT_WEIGHTS,
                    seed: int = DEFAULT_SEED) -> DataFrame:
     """Fit on the first split; RMSE on all three, scored in one pass."""
-    labelled = split_ratings(observations(ratings), weights, seed).persist()
+    labelled = materialize(split_ratings(observations(ratings), weights, seed))
     model = fit_als(labelled.where(F.col("split") == SPLIT_NAMES[0]), seed=seed)
     scored = predict(model, labelled)
     return grouped_errors(scored, ["split"]).select("split", "n", "rmse")
@@ -177,13 +179,14 @@ def holdout_report(ratings: DataFrame, weights: Sequence[float] = HOLDOUT_WEIGHT
 def learning_curve(ratings: DataFrame, seed: int = DEFAULT_SEED,
                    fractions: Sequence[int] = tuple(range(2, 9))) -> DataFrame:
     """RMSE and MAE on train, validation and test as training grows in eighths."""
-    labelled = split_ratings(observations(ratings), CURVE_WEIGHTS, seed).persist()
+    # One written copy of the rows; each names the subsets it is in.
+    labelled = materialize(split_ratings(observations(ratings), CURVE_WEIGHTS, seed)
+                           .withColumn("subsets", subset_ids(seed)))
     train = labelled.where(F.col("split") == "train").drop("split")
-    held = labelled.where(F.col("split") != "train")
-    subsets = training_subsets(train, seed).persist()
+    held = labelled.where(F.col("split") != "train").drop("subsets")
     parts = []
     for f in fractions:
-        subset = subsets.where(F.col("subset") == f).drop("subset")
+        subset = train.where(F.array_contains("subsets", f)).drop("subsets")
         model = fit_als(subset, seed=seed)
         rows = subset.withColumn("split", F.lit("train")).unionByName(held)
         parts.append(grouped_errors(predict(model, rows), ["split"])
