@@ -41,16 +41,18 @@ def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS, seed: int = HASH_SE
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id and the 64-bit fingerprint (as a signed long) of every row."""
+    """doc_id, ``text_hash`` and the 64-bit fingerprint ``mark`` (as a signed long) of every row."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             marks = [simhash(t.as_buffer().to_pybytes() if t.is_valid else b"", shingle_words)
                      for t in part["text"].combine_chunks().cast(pa.binary())]
             yield pa.RecordBatch.from_arrays(
-                [part["doc_id"].combine_chunks(), pa.array(np.array(marks, np.uint64).view(np.int64))],
-                names=["doc_id", "mark"])
+                [part["doc_id"].combine_chunks(), part["text_hash"].combine_chunks(),
+                 pa.array(np.array(marks, np.uint64).view(np.int64))],
+                names=["doc_id", "text_hash", "mark"])
 
-    return spread(docs.select("doc_id", "text")).mapInArrow(run, "doc_id long, mark long")
+    return (spread(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text"))
+            .mapInArrow(run, "doc_id long, text_hash long, mark long"))
 
 
 def near_links(marks: DataFrame) -> DataFrame:
@@ -63,7 +65,8 @@ def near_links(marks: DataFrame) -> DataFrame:
     flipped = F.when(F.col("bit") >= 0, F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit"))).otherwise(0)
     # A few megabytes of fingerprints unfold 65 times: spread them first.
     tasks = int(marks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sent = marks.distinct().repartition(tasks, F.hash("mark")).select("mark", flips).select(flipped.alias("flip"), F.col("mark").bitwiseXOR(flipped).alias("value"))
+    sent = (marks.distinct().repartition(tasks, F.hash("mark")).select("mark", flips)
+            .select(flipped.alias("flip"), F.col("mark").bitwiseXOR(flipped).alias("value")))
     met = (sent.groupBy("value").agg(F.bit_or("flip").alias("flips"), F.max((F.col("flip") == 0).cast("int")).alias("own"))
            .where(F.bit_count("flips") + F.col("own") > 1))
     bits = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda b: F.expr("flips").bitwiseAND(
@@ -77,27 +80,34 @@ def near_links(marks: DataFrame) -> DataFrame:
 def near_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Group documents whose fingerprints are linked at two or fewer differing bits.
 
-    Returns one row per input row: doc_id, ``fingerprint`` (16 hex digits) and
-    ``component_id``, the smallest doc_id reachable over links.  Texts without
-    words (null ones too) share fingerprint zero and are linked like others.
-    Other columns of ``docs`` are ignored.
+    Returns one row per input row: doc_id, ``fingerprint`` (16 hex digits),
+    ``component_id``, the smallest doc_id reachable over links, ``kept``, true
+    for the one document that stands for its group, and ``text_hash``, which
+    tells apart rows that repeat an id.  Texts without words (null ones too)
+    share fingerprint zero and are linked like others.  Other columns of
+    ``docs`` are ignored.
     """
     marked = materialize(fingerprints(docs, shingle_words))
-    firsts = marked.groupBy("mark").agg(F.min("doc_id").alias("first_id"))
+    row = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "text_hash")
+    firsts = marked.groupBy("mark").agg(F.min(row).alias("candidate"))
     roots = components(near_links(marked.select("mark")))
     rooted = (firsts.join(roots.select(F.col("u").alias("mark"), F.col("v").alias("root")), "mark", "left")
               .withColumn("root", F.coalesce("root", "mark")))
-    groups = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = rooted.join(groups, "root").select("mark", "component_id")
+    groups = rooted.groupBy("root").agg(F.min("candidate").alias("first"))
+    named = rooted.join(groups, "root").select("mark", "first")
     return (marked.join(named, "mark")
-            .select("doc_id", F.lower(F.lpad(F.hex("mark"), 16, "0")).alias("fingerprint"), "component_id"))
+            .select("doc_id", F.lower(F.lpad(F.hex("mark"), 16, "0")).alias("fingerprint"),
+                    F.col("first.doc_id").alias("component_id"), row.eqNullSafe(F.col("first")).alias("kept"), "text_hash"))
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``docs`` with only the smallest doc_id of each near-duplicate group, all columns as they were."""
-    kept = near_groups(docs, shingle_words).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    return docs.join(kept.select(F.col("doc_id").alias("_kept")).distinct(),
-                     docs["doc_id"].eqNullSafe(F.col("_kept")), "left_semi")
+    """``docs`` with one document of each near-duplicate group, all columns as they were.
+
+    The smallest doc_id stays.  A row stored twice, text included, stays twice.
+    """
+    kept = near_groups(docs, shingle_words).where("kept").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
+    return docs.join(kept.distinct(), docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash")),
+                     "left_semi")
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

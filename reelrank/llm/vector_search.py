@@ -62,11 +62,11 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = TOP, scale: int =
     floor(scale * x).  Returns query_id, rank (from 1), vec_id and score, fewer
     than ``k`` rows where there are fewer vectors.  Vectors that are null or
     hold null or non-finite components take no part, nor do those whose scores
-    could leave the exact range of a double (components around 10^5 and more).
+    could exceed 64 bits (components beyond 10^5, the more the fewer there are).
     Vectors of unequal length are never compared.  Of rows that repeat an id,
     the smallest vector counts.
     """
-    limit = F.sqrt(F.lit(2.0 ** 52) / F.greatest(F.size("embedding"), F.lit(1))) / scale
+    limit = F.sqrt(F.lit(2.0 ** 62) / F.greatest(F.size("embedding"), F.lit(1))) / scale
     fit = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < limit))
     usable = (vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & fit & (F.size("embedding") > 0))
               .groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
@@ -101,6 +101,9 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = TOP, scale: int =
             for row in batch.to_pylist():
                 ids, terms = _unpack(row)
                 query_ids, queries_ = _unpack({"ids": row["query_ids"], "terms": row["query_terms"], "width": row["width"]})
+                if np.abs(terms).max() * np.abs(queries_).max() * row["width"] >= 2 ** 52:
+                    # Beyond the exact range of doubles: slower whole numbers.
+                    terms, queries_ = terms.astype(np.int64), queries_.astype(np.int64)
                 highs, lows = terms.max(0), terms.min(0)
                 found = [(q, *max_score(v, q, ids, terms, highs, lows, k)) for q, v in zip(query_ids, queries_)]
                 yield pa.RecordBatch.from_arrays(

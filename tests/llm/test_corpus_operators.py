@@ -151,6 +151,15 @@ def test_near_groups_match_brute_force(docs):
     assert {r.doc_id: r.component_id for r in rows} == root
 
 
+def test_one_document_of_each_group_stays(spark):
+    text = "one two three four five six"
+    rows = [(4, text), (4, text.upper()), (4, "quite another text about other things"), (9, text + " "), (None, text.title()),
+            (None, "a text without any id at all")]
+    kept = simhash.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text.lower() for r in kept) == sorted([text, rows[2][1], rows[5][1]])
+    assert [r.doc_id for r in kept if r.text.lower() == text] == [4]
+
+
 def test_near_links_join_chains(spark):
     chain = [0, 3, 15, 63, 1 << 63 | 63]  # neighbours differ in two bits or one
     marks = spark.createDataFrame([(m - (1 << 64) if m >> 63 else m,) for m in [*chain, 1 << 40 | 1023]], "mark long")
@@ -234,6 +243,15 @@ def test_top_matches_are_exact(spark):
     assert sorted(map(tuple, got)) == want
 
 
+def test_large_components_score_exactly(spark):
+    rng = np.random.default_rng(4)
+    whole = rng.integers(-4 * 10 ** 8, 4 * 10 ** 8, size=(60, 3))
+    rows = [(i, (v / 256).tolist()) for i, v in enumerate(whole)]
+    got = vector_search.top_matches(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0, k=3)
+    scores = sorted(((-sum(int(a) * int(b) for a, b in zip(whole[0], v)), i) for i, v in enumerate(whole) if i))[:3]
+    assert [(r.vec_id, -r.score) for r in got.orderBy("rank").collect()] == [(i, s) for s, i in scores]
+
+
 def test_pipeline_stages_keep_columns(spark, docs, empty):
     for frame in (docs, empty):
         kept = frame
