@@ -63,6 +63,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data_dir", nargs="?", help="folder holding <table>.parquet files")
     parser.add_argument("out", nargs="?", help="where to write the result as Parquet")
     parser.add_argument("--day", help="UTC day (YYYY-MM-DD) of a day job")
+    parser.add_argument("--event-store", help="ingested events; a day job then reads only its day's files")
     parser.add_argument("--list", action="store_true", help="list the jobs")
     args = parser.parse_args(argv)
     if args.list or not args.job:
@@ -70,10 +71,11 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in JOBS or not args.data_dir:
         parser.error("give a known job and the folder of input tables")
-    if args.day and "day" not in inspect.signature(JOBS[args.job]).parameters:
-        parser.error(f"{args.job} has no day")
+    options = {name: value for name in ("day", "event_store") if (value := getattr(args, name))}
+    for name in options.keys() - inspect.signature(JOBS[args.job]).parameters.keys():
+        parser.error(f"{args.job} takes no {name}")
     spark = build_session(app_name=f"reelrank-{args.job}")
-    result = JOBS[args.job](spark, args.data_dir, **({"day": args.day} if args.day else {}))
+    result = JOBS[args.job](spark, args.data_dir, **options)
     if args.out:
         result.write.parquet(args.out)
     else:

@@ -39,7 +39,15 @@ def event_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.rejected_messages(ev.parse_events(messages(spark, data_dir))).select("msg_offset", "value", "reason")
 
 
-def events_on_day(spark: SparkSession, data_dir: str, day: str = ev.DEFAULT_LIKE_DAY) -> DataFrame:
+def events_on_day(spark: SparkSession, data_dir: str, day: str = ev.DEFAULT_LIKE_DAY,
+                  event_store: str | None = None) -> DataFrame:
+    """The valid events of one UTC day.
+
+    With ``event_store``, a folder that ``ingest_events`` maintains, only that
+    day's files are read.  Without it, every message of the topic is parsed.
+    """
+    if event_store:
+        return st.read_store_day(spark, event_store, day)
     return ev.events_on_day(valid_events(spark, data_dir), day)
 
 
@@ -51,9 +59,10 @@ def watched_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.watched_events(valid_events(spark, data_dir))
 
 
-def last_like(spark: SparkSession, data_dir: str, day: str = ev.DEFAULT_LIKE_DAY) -> DataFrame:
+def last_like(spark: SparkSession, data_dir: str, day: str = ev.DEFAULT_LIKE_DAY,
+              event_store: str | None = None) -> DataFrame:
     """Each user's latest like of the day; upserted keyed by idx_user, later likes winning."""
-    likes = materialize(ev.last_like(valid_events(spark, data_dir), day))
+    likes = materialize(ev.last_like(events_on_day(spark, data_dir, day, event_store), day))
     st.upsert_likes(likes, store(spark))
     return likes
 
@@ -66,9 +75,10 @@ def recent_watches(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.recent_watch_rows(lists)
 
 
-def archive_day(spark: SparkSession, data_dir: str, day: str = ev.DEFAULT_ARCHIVE_DAY) -> DataFrame:
+def archive_day(spark: SparkSession, data_dir: str, day: str = ev.DEFAULT_ARCHIVE_DAY,
+                event_store: str | None = None) -> DataFrame:
     """One UTC day of events added to the archive of all days; a rerun replaces its day."""
-    rows = materialize(ev.archive_rows(valid_events(spark, data_dir), day))
+    rows = materialize(ev.archive_rows(events_on_day(spark, data_dir, day, event_store), day))
     write_archive(rows.withColumn("day", F.lit(day)), store(spark) + "/event_archive")
     return rows
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from reelrank.operators import events as ev, facets as fa, popularity as pop, recency as rec
+from reelrank.operators.joins import bounded_broadcast
 from reelrank.sources import tables as t
 
 
@@ -38,3 +39,11 @@ def test_rating_filters_reach_the_scan(spark, sf_dir):
 def test_event_parsing_has_no_python(spark, sf_dir):
     p = plan(ev.valid_events(t.event_messages(spark, sf_dir)))
     assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p
+
+
+def test_broadcasts_are_bounded_by_rows_and_bytes(spark):
+    side = spark.range(100).select("id", F.repeat(F.lit("x"), 1000).alias("text"), F.array("id").alias("some ids"))
+    hinted = lambda df: "ResolvedHint" in df._jdf.queryExecution().analyzed().toString()
+    assert hinted(bounded_broadcast(side))
+    assert not hinted(bounded_broadcast(side, max_bytes=100_000)) and not hinted(bounded_broadcast(side, max_rows=99))
+    assert hinted(bounded_broadcast(side.where("id < 0"), max_rows=0))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelrank.operators import events as ev
+from reelrank.plans import events as plans
 from reelrank.session import ensure_checkpoint_dir, run_dir
 from reelrank.sinks.tables import read_published
 from reelrank.sources import tables as t
@@ -97,6 +98,14 @@ def test_stream_recent_watches_replay_changes_nothing(spark, sf_dir, landing):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_day_jobs_read_the_event_store(spark, sf_dir, landing):
+    store = run_dir(spark, "day_jobs") + "/events"
+    st.ingest_events(stream(spark, landing), store, store + "-rejects", store + "-ck").awaitTermination()
+    for job in (plans.last_like, plans.archive_day):
+        got, want = job(spark, sf_dir, "2017-12-14", store), job(spark, sf_dir, "2017-12-14")
+        assert want.count() and got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
 def test_compaction_keeps_the_events(spark, landing):
     base = run_dir(spark, "compact")
     q = st.ingest_events(stream(spark, landing), base + "/events", base + "/rejects", base + "/ck")
