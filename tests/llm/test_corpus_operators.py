@@ -228,6 +228,19 @@ def test_main_text():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<p> </p>") == ""
 
 
+def test_marks_on_page_wrappers():
+    body = "<h1>Title</h1><p>" + "long text " * 30 + "</p><p>Short.</p><p>" + "more text " * 20 + "</p>"
+    want = "\n".join(["Title", ("long text " * 30).strip(), "Short.", ("more text " * 20).strip()])
+    rest = "<div class='ad'>Buy this</div><div class='comments'>" + "<p>" + "I think so too " * 60 + "</p></div>"
+    for inner in (body, f"<article>{body}</article>", f"<main>{body}</main>"):
+        for start, end in (("<form id=aspnetForm>", "</form>"), ("<div class='content with-sidebar'>", "</div>"),
+                           ("<form><div class='post has-comments'><div id=no-banner>", "</div></div></form>")):
+            for page in (f"{start}<nav>Menu</nav>{inner}{rest}{end}<footer>F</footer>", f"{start}{inner}{end}{rest}"):
+                assert html_text.main_text(f"<html><body>{page}</body></html>") == want
+    nested = "<div class=ad>" * 50_000 + body
+    assert html_text.main_text(nested) == want
+
+
 def test_top_matches_are_exact(spark):
     rng = np.random.default_rng(2)
     x = rng.normal(size=(400, 12)).astype(np.float32)
