@@ -8,7 +8,8 @@ open with, and adjoining nodes make up a maximal repeat.  A node is identified
 by the fingerprint of its path, so a suffix costs a few bytes, not its words.
 
 Each batch of documents first merges its own repeats.  A passage that stands
-in every document therefore reaches its group once per batch.
+in every document therefore reaches its group once per batch; its other copies
+are decided already and go past the groups.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from hashlib import sha256
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,6 +88,47 @@ def _prefix_groups(words: np.ndarray, n: int, log_share: np.ndarray, least: floa
     return (_mix(prefix) % np.uint64(groups)).astype(np.int32)
 
 
+def batch_suffixes(part: pa.Table, decided: int, groups: int, log_share: np.ndarray, least: float,
+                   width: int) -> Iterator[pa.RecordBatch]:
+    """Packed suffixes of one batch of documents: those that have to ask, by prefix group, and the rest.
+
+    The rest repeat a document with a smaller id in the batch itself.  They need
+    no lookup and form a group of their own, ``decided``, without paths.
+    """
+    part = part.sort_by("id")
+    per_text, words = _word_hashes(part["text"].combine_chunks())
+    n = len(words) - width + 1
+    if n < 1:
+        return
+    path = np.zeros(n, np.uint64)
+    for j in range(width):
+        path = path * FACTOR + words[j:j + n]
+    path = _mix(path) << np.uint64(8)  # seven bytes; the group adds to them
+    group = _prefix_groups(words, n, log_share, least, groups, width).astype(np.int64)
+    ends = np.cumsum(per_text)
+    doc = np.repeat(np.arange(len(per_text)), per_text)[:n]
+    start = np.arange(n) - (ends - per_text)[doc]
+    whole = np.arange(n) + width <= ends[doc]
+    path, group, doc, start = path[whole], group[whole], doc[whole], start[whole]
+    if not len(path):
+        return
+    ids, tags = part["id"].to_numpy()[doc], part["tag"].to_numpy()[doc]
+    # Within the batch, only the smallest id of a path has to ask its group.
+    order = np.argsort(path, kind="stable")
+    fresh = np.diff(path[order], prepend=~path[order[:1]]) != 0
+    first_id = ids[order][np.maximum.accumulate(np.where(fresh, np.arange(len(order)), 0))]
+    known = np.zeros(len(path), bool)
+    known[order] = ids[order] > first_id
+    group[known] = decided
+    order = np.argsort(group, kind="stable")
+    for rows in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
+        asks = group[rows[0]] != decided
+        yield pa.RecordBatch.from_pydict({
+            "grp": pa.array(group[rows[:1]]),
+            "paths": [path[rows].view(np.uint8).reshape(-1, 8)[:, 1:].tobytes() if asks else b""],
+            **{name: [_squeeze(values[rows])] for name, values in (("ids", ids), ("tags", tags), ("starts", start))}})
+
+
 def repeated_windows(docs: DataFrame, blocks: int, width: int = WINDOW_WORDS,
                      group_suffixes: int = GROUP_SUFFIXES) -> DataFrame:
     """Windows of ``width`` words that also start in a document with a smaller id.
@@ -99,64 +142,31 @@ def repeated_windows(docs: DataFrame, blocks: int, width: int = WINDOW_WORDS,
     log_share, least = np.log(share), math.log(group_suffixes / 8 / max(total, 1))
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text", BATCH_BYTES):
-            part = part.sort_by("id")
-            per_text, words = _word_hashes(part["text"].combine_chunks())
-            n = len(words) - width + 1
-            if n < 1:
-                continue
-            path = np.zeros(n, np.uint64)
-            for j in range(width):
-                path = path * FACTOR + words[j:j + n]
-            path = _mix(path) << np.uint64(8)  # seven bytes; the group adds to them
-            group = _prefix_groups(words, n, log_share, least, groups, width)
-            ends = np.cumsum(per_text)
-            doc = np.repeat(np.arange(len(per_text)), per_text)[:n]
-            start = np.arange(n) - (ends - per_text)[doc]
-            whole = np.arange(n) + width <= ends[doc]
-            path, group, doc, start = path[whole], group[whole], doc[whole], start[whole]
-            if not len(path):
-                continue
-            ids, tags = part["id"].to_numpy()[doc], part["tag"].to_numpy()[doc]
-            # Within the batch, only the smallest id of a path has to ask its group.
-            order = np.argsort(path, kind="stable")
-            fresh = np.diff(path[order], prepend=~path[order[:1]]) != 0
-            first_id = ids[order][np.maximum.accumulate(np.where(fresh, np.arange(len(order)), 0))]
-            known = np.zeros(len(path), bool)
-            known[order] = ids[order] > first_id
-            order = np.argsort(group, kind="stable")
-            for rows in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
-                ask, done = rows[~known[rows]], rows[known[rows]]
-                yield pa.RecordBatch.from_pydict({
-                    "grp": pa.array(group[rows[:1]]),
-                    "paths": [path[ask].view(np.uint8).reshape(-1, 8)[:, 1:].tobytes()],
-                    **{f"{name}{k}": [_squeeze(values[part_rows])]
-                       for k, part_rows in enumerate((ask, done))
-                       for name, values in (("ids", ids), ("tags", tags), ("starts", start))}})
+        first = TaskContext.get().partitionId() << 32
+        for k, part in enumerate(slices(batches, "text", BATCH_BYTES), 1):
+            yield from batch_suffixes(part, -(first + k), groups, log_share, least, width)
 
     def subtree(rows: pa.Table) -> pa.Table:
         """Nodes of one group at window depth, and the suffixes below them that are not in the smallest document."""
-        get = lambda name, k: np.concatenate([_expand(x.as_py(), np.int64) for x in rows[f"{name}{k}"]])
-        raw = np.frombuffer(b"".join(x.as_py() for x in rows["paths"]), np.uint8).reshape(-1, 7)
-        path = np.zeros((len(raw), 8), np.uint8)
-        path[:, 1:] = raw
-        path = path.reshape(-1).view(np.uint64)
-        ids = get("ids", 0)
-        order = np.argsort(path, kind="stable")
-        opens = np.flatnonzero(np.diff(path[order], prepend=~path[order[:1]]))
-        later = np.zeros(len(path), bool)
-        if len(path):
-            smallest = np.minimum.reduceat(ids[order], opens)
-            later[order] = ids[order] > np.repeat(smallest, np.diff(np.append(opens, len(order))))
-        found = {name: np.concatenate([get(name, 0)[later], get(name, 1)]) for name in ("ids", "tags", "starts")}
+        found = {name: np.concatenate([_expand(x.as_py(), np.int64) for x in rows[name]]) for name in ("ids", "tags", "starts")}
+        if rows["grp"][0].as_py() >= 0:
+            raw = np.frombuffer(b"".join(x.as_py() for x in rows["paths"]), np.uint8).reshape(-1, 7)
+            path = np.zeros((len(raw), 8), np.uint8)
+            path[:, 1:] = raw
+            path = path.reshape(-1).view(np.uint64)
+            order = np.argsort(path, kind="stable")
+            opens = np.flatnonzero(np.diff(path[order], prepend=~path[order[:1]]))
+            smallest = np.minimum.reduceat(found["ids"][order], opens)
+            later = np.zeros(len(path), bool)
+            later[order] = found["ids"][order] > np.repeat(smallest, np.diff(np.append(opens, len(order))))
+            found = {name: values[later] for name, values in found.items()}
         block = (_mix(found["ids"].astype(np.uint64)) % np.uint64(blocks)).astype(np.int64)
         order = np.lexsort((found["starts"], found["ids"], block))
         parts = [p for p in np.split(order, np.flatnonzero(np.diff(block[order])) + 1) if len(p)]
         return pa.table({"block": pa.array([block[p[0]] for p in parts], pa.int32()),
                          **{name: pa.array([_squeeze(v[p]) for p in parts], pa.binary()) for name, v in found.items()}})
 
-    arrays = ", ".join(f"{name}{k} binary" for k in (0, 1) for name in ("ids", "tags", "starts"))
-    return (docs.mapInArrow(suffixes, f"grp int, paths binary, {arrays}").groupBy("grp")
+    return (docs.mapInArrow(suffixes, "grp long, paths binary, ids binary, tags binary, starts binary").groupBy("grp")
             .applyInArrow(subtree, "block int, ids binary, tags binary, starts binary"))
 
 

@@ -192,6 +192,15 @@ def test_repeats_match_brute_force(docs):
     assert sorted(map(tuple, substring_dedup.remove_repeats(docs, block_bytes=3000).collect())) == sorted(want)
 
 
+def test_copies_ask_their_group_once_per_batch():
+    text = " ".join(f"w{k}" for k in range(40))
+    part = pa.table({"id": range(500), "tag": [0] * 500, "text": [text] * 500})
+    rare = np.full(substring_dedup.WORD_CELLS, -20.0)
+    rows = [r for b in substring_dedup.batch_suffixes(part, -1, 3, rare, -5.0, 13) for r in b.to_pylist()]
+    sizes = {r["grp"]: len(substring_dedup._expand(r["ids"], np.int64)) for r in rows}
+    assert sum(n for group, n in sizes.items() if group >= 0) == 28 and sizes[-1] == 499 * 28
+
+
 def test_held_out_languages(spark, data_root):
     got = language.document_languages(spark, f"{data_root}/sf0.1").where("held_out")
     truth = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet").select("doc_id", "lang")
