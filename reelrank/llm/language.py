@@ -57,15 +57,18 @@ def _ngrams(words: pa.Array) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
 
 
 def train(labelled: DataFrame, max_docs: int = TRAINING_DOCS, max_words: int = WORDS_PER_LANGUAGE) -> LanguageModel:
-    """Fit a model on (text, lang) rows; rows with a null in either teach nothing.
+    """Fit a model on rows with text and lang; rows with a null in either teach nothing.
 
-    At most about ``max_docs`` texts, chosen by hash, are counted, and the
+    About ``max_docs`` documents are counted, or all if there are fewer, and the
     ``max_words`` most frequent words of each language are kept.  Both bounds
     hold whatever the size of the table, so the model stays a few megabytes.
+    The documents are chosen by the hash of ``doc_id``, so copies of a text are
+    drawn one by one; without that column, by the hash of the text.
     """
     labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL")
     total = labelled.count()
-    share = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(min(1.0, max_docs / max(total, 1)) * (1 << 30))
+    key = F.xxhash64("doc_id" if "doc_id" in labelled.columns else "text")
+    share = F.pmod(key, F.lit(1 << 30)) < int(min(1.0, max_docs / max(total, 1)) * (1 << 30))
     words = spread(labelled.where(share)).select("lang", F.explode(F.split(F.lower("text"), SPACE)).alias("word"))
     counts = (words.withColumn("word", F.regexp_replace("word", r"^\P{L}+|\P{L}+$", "")).where("word != ''")
               .groupBy("lang", "word").count())
@@ -145,16 +148,21 @@ def held_out(doc_id: Column) -> Column:
 
 
 def keep_known_languages(docs: DataFrame) -> DataFrame:
-    """``docs`` without rows whose text has no recognisable language, all columns as they were."""
-    model = train(docs.where(~held_out(F.col("doc_id"))).select("text", "lang"))
+    """``docs`` without rows whose text has no recognisable language, all columns as they were.
+
+    If no row teaches a language, every text with a letter stays.
+    """
+    lettered = docs.where(F.col("text").rlike(r"\p{L}"))
+    model = train(docs.where(~held_out(F.col("doc_id"))).select("doc_id", "text", "lang"))
+    if not model.languages:
+        return lettered
     known = predict(docs, model).where(F.col("lang_pred") != UNKNOWN).select(F.col("doc_id").alias("_known")).distinct()
     # The text test tells apart rows that repeat an id.
-    return (docs.where(F.col("text").rlike(r"\p{L}"))
-            .join(known, docs["doc_id"].eqNullSafe(F.col("_known")), "left_semi"))
+    return lettered.join(known, lettered["doc_id"].eqNullSafe(F.col("_known")), "left_semi")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of each document, by a model that never saw the held-out third."""
     docs = documents(spark, data_dir)
-    model = train(docs.where(~held_out(F.col("doc_id"))).select("text", "lang"))
+    model = train(docs.where(~held_out(F.col("doc_id"))).select("doc_id", "text", "lang"))
     return predict(docs, model).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")

@@ -215,6 +215,12 @@ def test_language_of_odd_texts(docs):
     assert {r.lang_pred for r in language.predict(docs.where("text IS NULL OR text = '12 !!'"), model).collect()} == {"und"}
 
 
+def test_unlabelled_documents_stay(spark):
+    rows = [(1, "some words", None), (2, "12 !!", None), (3, None, None), (None, "more words", None), (5, "", None)]
+    kept = language.keep_known_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert sorted(r.text for r in kept.collect()) == ["more words", "some words"]
+
+
 def test_secrets(spark):
     key = "q7Zp0XvR3kLm9TtYw2Bn"  # made up
     texts = [f'é token = "{key}" end', "api_key=short", "AKIA" + "X9" * 8, "x " + "0123456789abcdef" + " z", f"see {key}Hd8 now",
