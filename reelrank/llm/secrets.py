@@ -1,8 +1,9 @@
 """Secret scan: known credential forms, and random strings by token efficiency.
 
 A vocabulary trained on text encodes words in few tokens and random characters
-in many.  A long run with few characters per token is therefore suspect,
-unless it is a digest or an identifier.
+in many.  A run with few characters per token is therefore suspect, unless it
+is a digest or an identifier.  Readable text joined to a random string would
+hide it, so the parts between separators are tested as well.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import os
 import re
 from collections.abc import Iterator
 from hashlib import sha256
+from itertools import groupby
 
 import pyarrow as pa
 import tiktoken
@@ -32,11 +34,19 @@ FORMS = {
 # The same matches as the "hex" form, found faster.
 LONG_HEX = re.compile(r"[0-9a-f]{16,}")
 RANDOM = "random"
-RUN = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
+# From twelve characters on, the ratio tells random strings from readable ones; words, numbers and words with a
+# number, alone or joined, can be as hard to encode and are told apart only from twenty on.
+LEAST_RUN = 12
+LEAST_NAME = 20
+NAME = r"(?:[0-9]*(?:[A-Z]?[a-z]+|[A-Z]+)[0-9]*|[0-9]+)"
+NAMES = re.compile(rf"[-_/+]*{NAME}(?:[-_/+]+{NAME})*[-_/+]*=*")
+RUN = re.compile(r"[A-Za-z0-9+/_-]{%d,}={0,2}" % LEAST_RUN)
 CHARS_PER_TOKEN = 2.0
+UUID = r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
+PART = re.compile(rf"{UUID}(?![A-Za-z0-9])|[A-Za-z0-9]+=*")
 # Digests (32 to 128 hex digits), UUIDs, and words or numbers joined by - _ / or +.
 HARMLESS = re.compile(r"[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
-                      r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
+                      rf"|{UUID}"
                       r"|[0-9]+|[-_/+]*(?:(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)[-_/+]+)+(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)?")
 
 Span = tuple[int, int, str]
@@ -59,13 +69,28 @@ def known_spans(text: str) -> list[Span]:
 
 
 def random_spans(text: str, encoding: tiktoken.Encoding, chars_per_token: float = CHARS_PER_TOKEN) -> list[Span]:
-    """Runs of 20 characters or more that the vocabulary encodes badly, digests and identifiers apart.
+    """Runs of twelve characters or more that the vocabulary encodes badly, digests and identifiers apart.
 
-    A run can also be a known form, which is then listed under both kinds.
+    Where a run as a whole is readable, its badly encoded parts are listed,
+    neighbours as one.  A run can also be a known form, which is then listed
+    under both kinds.
     """
-    return [(m.start(), m.end(), RANDOM) for m in RUN.finditer(text)
-            if not HARMLESS.fullmatch(m.group())
-            and len(m.group()) < chars_per_token * len(encoding.encode_ordinary(m.group()))]
+    def unreadable(run: str) -> bool:
+        return (not (len(run) < LEAST_NAME and NAMES.fullmatch(run)) and not HARMLESS.fullmatch(run)
+                and len(run) < chars_per_token * len(encoding.encode_ordinary(run)))
+
+    found = []
+    for m in RUN.finditer(text):
+        run, at = m.group(), m.start()
+        if unreadable(run):
+            found.append((at, m.end(), RANDOM))
+        elif not run.isalnum():
+            for bad, parts in groupby(PART.finditer(run), lambda p: unreadable(p.group())):
+                first, *rest = parts
+                end = (rest or [first])[-1].end()
+                if bad and end - first.start() >= LEAST_RUN:
+                    found.append((at + first.start(), at + end, RANDOM))
+    return found
 
 
 def _listed(spans: list[Span]) -> str:

@@ -232,6 +232,17 @@ def test_secrets(spark):
     assert rows[4].spans == "random:4:27" and [r.spans for r in rows[5:]] == [""] * 4
 
 
+def test_random_strings_beside_readable_text():
+    encoding = secrets.load_encoding(os.path.join(os.environ["TOKENIZER_DIR"], secrets.VOCABULARY))
+    found = lambda text: [text[a:b] for a, b, _ in secrets.random_spans(text, encoding)]
+    path, rng = "platform/infrastructure/environments/production/credentials/", random.Random(3)
+    for n in (12, 16, 19, 24, 40):  # made-up keys
+        key = "x7Q" + "".join(rng.choices("abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789", k=n - 3))
+        assert found(f"see {key} now") == found(f"in {path}{key}") == found(f"{key}/{path}") == [key]
+    assert found(path + "x7Qz9Lw/K7vR2pN+b4TzQ8m") == ["x7Qz9Lw/K7vR2pN+b4TzQ8m"]
+    assert found(f"{path}123e4567-e89b-12d3-a456-4266a4b7c0d1 2024-01-15T10 take_2d_int16 getElementById Donaudampfschiff") == []
+
+
 def test_main_text():
     page = """<html><head><title>T</title><body class="has-sidebar"><header><h2>Site</h2></header><nav><a href=x>Menu</a></nav>
     <div class="cookie-notice">We use cookies</div><article><header><h1>Head &amp; shoulders</h1></header><p>First   line<br>goes on.
