@@ -1,11 +1,10 @@
-"""Removal of passages that repeat across documents, by prefix-partitioned suffix trees.
+"""Removal of passages that repeat across documents, by fingerprints of fixed word windows.
 
 Every word starts a suffix.  Suffixes are split into memory-sized groups by
 their first words: a rare word is prefix enough, frequent ones are extended by
-the words that follow.  Each group is one subtree, kept down to the window
-length: an internal node there is a word sequence that several suffixes
-open with, and adjoining nodes make up a maximal repeat.  A node is identified
-by the fingerprint of its path, so a suffix costs a few bytes, not its words.
+the words that follow.  Only the first words of a suffix, one window, are
+compared, by their fingerprint: a suffix then costs a few bytes, not its words.
+Adjoining windows that repeat make up the whole repeated passage.
 
 Each batch of documents first merges its own repeats.  A passage that stands
 in every document therefore reaches its group once per batch; its other copies
@@ -147,7 +146,7 @@ def repeated_windows(docs: DataFrame, blocks: int, width: int = WINDOW_WORDS,
             yield from batch_suffixes(part, -(first + k), groups, log_share, least, width)
 
     def subtree(rows: pa.Table) -> pa.Table:
-        """Nodes of one group at window depth, and the suffixes below them that are not in the smallest document."""
+        """The suffixes of one group whose window also opens one in a document with a smaller id, by block."""
         found = {name: np.concatenate([_expand(x.as_py(), np.int64) for x in rows[name]]) for name in ("ids", "tags", "starts")}
         if rows["grp"][0].as_py() >= 0:
             raw = np.frombuffer(b"".join(x.as_py() for x in rows["paths"]), np.uint8).reshape(-1, 7)
