@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from reelrank.llm.common import SPACE, documents, slices, split_words, spread
 
-TRAINING_DOCS = 20_000
+DOCS_PER_LANGUAGE = 5_000
 WORDS_PER_LANGUAGE = 20_000
 LONGEST_NGRAM = 4
 UNKNOWN = "und"
@@ -56,20 +56,19 @@ def _ngrams(words: pa.Array) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     return owner, ends, out
 
 
-def train(labelled: DataFrame, max_docs: int = TRAINING_DOCS, max_words: int = WORDS_PER_LANGUAGE) -> LanguageModel:
+def train(labelled: DataFrame, max_docs: int = DOCS_PER_LANGUAGE, max_words: int = WORDS_PER_LANGUAGE) -> LanguageModel:
     """Fit a model on rows with text and lang; rows with a null in either teach nothing.
 
-    About ``max_docs`` documents are counted, or all if there are fewer, and the
-    ``max_words`` most frequent words of each language are kept.  Both bounds
+    Of each language, about ``max_docs`` documents are counted, or all if there
+    are fewer, and the ``max_words`` most frequent words are kept.  Both bounds
     hold whatever the size of the table, so the model stays a few megabytes.
     The documents are chosen by the hash of ``doc_id``, so copies of a text are
     drawn one by one; without that column, by the hash of the text.
     """
     labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL")
-    total = labelled.count()
-    key = F.xxhash64("doc_id" if "doc_id" in labelled.columns else "text")
-    share = F.pmod(key, F.lit(1 << 30)) < int(min(1.0, max_docs / max(total, 1)) * (1 << 30))
-    words = spread(labelled.where(share)).select("lang", F.explode(F.split(F.lower("text"), SPACE)).alias("word"))
+    shares = labelled.groupBy("lang").agg((F.lit(max_docs) / F.count(F.lit(1)) * (1 << 30)).alias("_share"))
+    drawn = F.pmod(F.xxhash64("doc_id" if "doc_id" in labelled.columns else "text"), F.lit(1 << 30)) < F.col("_share")
+    words = spread(labelled.join(F.broadcast(shares), "lang").where(drawn).select("lang", "text")).select("lang", F.explode(F.split(F.lower("text"), SPACE)).alias("word"))
     counts = (words.withColumn("word", F.regexp_replace("word", r"^\P{L}+|\P{L}+$", "")).where("word != ''")
               .groupBy("lang", "word").count())
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))

@@ -215,6 +215,15 @@ def test_language_of_odd_texts(docs):
     assert {r.lang_pred for r in language.predict(docs.where("text IS NULL OR text = '12 !!'"), model).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned(spark):
+    texts = ["the house and the tree"] * 3000 + ["la maison et le jardin"] * 2
+    rows = [(i, t, "fr" if t.startswith("la") else "en") for i, t in enumerate(texts)]
+    model = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"), max_docs=100)
+    assert model.languages == ["en", "fr"]
+    drawn = np.exp(model.word_scores[model.words.index("house").as_py()][0])
+    assert 0.15 < drawn < 0.25  # one of five words, from some of the copies
+
+
 def test_unlabelled_documents_stay(spark):
     rows = [(1, "some words", None), (2, "12 !!", None), (3, None, None), (None, "more words", None), (5, "", None)]
     kept = language.keep_known_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
