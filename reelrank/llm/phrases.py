@@ -1,13 +1,14 @@
 """Phrases whose words occur together far more often than by chance.
 
 Phrases are counted in a burst trie over word ids: a few levels of trie nodes
-with hash containers below.  A task that holds too many phrases writes whole
-subtrees out as sorted runs, and Spark merges the runs by ranges of phrase
-prefixes.  A phrase can only be frequent if each pair of neighbouring words in
-it is, and a pair only if both of its words are.  Two passes over the texts
-therefore mark frequent words and pairs in bitmaps of a fixed size, and the
-trie takes in nothing else.  A bitmap has no false negatives, so it saves work
-and never changes a count.
+with hash containers below.  Each word enters it once, with the words that
+follow; every beginning of that sequence is a phrase.  A task that holds too
+many sequences writes whole subtrees out as sorted runs, and Spark merges the
+runs by ranges of prefixes, where a phrase's count is a sum over neighbouring
+rows.  A phrase can only be frequent if all words, pairs and triples in it are.
+Two passes over the texts therefore mark frequent words, then pairs and triples
+of such words, in bitmaps of a fixed size, and the trie takes in nothing else.
+A bitmap has no false negatives, so it saves work and never changes a count.
 """
 
 from __future__ import annotations
@@ -100,13 +101,9 @@ class PhraseTrie:
             return len(below)
         return sum(1 if isinstance(child, int) else self.size(child) for child in below.values())
 
-    def take(self, head: bytes) -> dict[bytes, int]:
-        """Remove the subtree under a first id; its phrases of two ids or more with their counts."""
-        found: Counter = Counter()
-        for sequence, n in self._walk(self.root.pop(head), head):
-            for end in range(8, len(sequence) + 1, 4):
-                found[sequence[:end]] += n
-        return found
+    def take(self, head: bytes) -> list[tuple[bytes, int]]:
+        """Remove the subtree under a first id; its sequences with their counts."""
+        return list(self._walk(self.root.pop(head), head))
 
 
 def _coded(part: pa.Table) -> tuple[pa.Array, pa.Array, np.ndarray, np.ndarray]:
@@ -133,10 +130,18 @@ def _marks(languages: pa.Array, words: pa.Array, codes: np.ndarray) -> np.ndarra
     return table[codes]
 
 
-def _pairs(marks: np.ndarray, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each word but the last: the hash of it and the next, and whether both stand in one piece."""
-    mixed = marks[:-1] * np.uint64(0x9E3779B97F4A7C15) + marks[1:] * np.uint64(0xC2B2AE3D27D4EB4F)
-    return mixed ^ (mixed >> np.uint64(32)), pieces[:-1] == pieces[1:]
+def _mix(head: np.ndarray, following: np.ndarray) -> np.ndarray:
+    """One hash for a word or pair and the word after it."""
+    mixed = head * np.uint64(0x9E3779B97F4A7C15) + following * np.uint64(0xC2B2AE3D27D4EB4F)
+    return mixed ^ (mixed >> np.uint64(32))
+
+
+def _short(marks: np.ndarray, pieces: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The words at which a pair, then a triple, begins within one piece, and its hash."""
+    pair = np.flatnonzero(pieces[:-1] == pieces[1:])
+    triple = np.flatnonzero(pieces[:-2] == pieces[2:])
+    return [(pair, _mix(marks[pair], marks[pair + 1])),
+            (triple, _mix(_mix(marks[triple], marks[triple + 1]), marks[triple + 2]))]
 
 
 def _has(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -171,31 +176,31 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
 
 
-def count_pairs(docs: DataFrame, frequent_words: np.ndarray) -> DataFrame:
-    """(pair, n): occurrences of every pair of neighbouring words that are both marked, by the pair's hash."""
+def count_short(docs: DataFrame, frequent_words: np.ndarray) -> DataFrame:
+    """(hash, n): occurrences of every pair and triple of marked words."""
     shared = docs.sparkSession.sparkContext.broadcast(frequent_words)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             languages, words, codes, pieces = _coded(part)
-            if len(codes) < 2:
-                continue
             marks = _marks(languages, words, codes)
-            known = _has(shared.value, marks)
-            pairs, near = _pairs(marks, pieces)
-            found, n = np.unique(pairs[near & known[:-1] & known[1:]], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["pair", "n"])
+            known = np.append(_has(shared.value, marks), [False, False])
+            for size, (at, hashes) in enumerate(_short(marks, pieces), 2):
+                able = np.all([known[at + i] for i in range(size)], axis=0)
+                found, n = np.unique(hashes[able], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["hash", "n"])
 
-    return docs.mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    return docs.mapInArrow(run, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
 
 
-def count_phrases(docs: DataFrame, frequent_pairs: np.ndarray, longest: int = LONGEST,
-                  task_keys: int = TASK_KEYS) -> DataFrame:
-    """(lang, phrase, n): sorted runs of the phrases of two to ``longest`` words made of marked pairs.
+def count_sequences(docs: DataFrame, frequent_short: np.ndarray, longest: int = LONGEST,
+                    task_keys: int = TASK_KEYS) -> DataFrame:
+    """(lang, words, n): sorted runs of the longest sequence from each word on.
 
-    A phrase has a row for every run that it occurs in.
+    A sequence is a marked pair, or up to ``longest`` words in which all triples
+    are marked.  It has a row for every run that it occurs in.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(frequent_pairs)
+    shared = docs.sparkSession.sparkContext.broadcast(frequent_short)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tries: dict[str, PhraseTrie] = {}
@@ -211,22 +216,22 @@ def count_phrases(docs: DataFrame, frequent_pairs: np.ndarray, longest: int = LO
                 if held <= least:
                     break
                 held -= size
-                rows = sorted((" ".join(names[i] for i in memoryview(s).cast("I")), n)
-                              for s, n in tries[lang].take(head).items())
-                phrases, counts = zip(*rows)
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(rows)), pa.array(phrases), pa.array(counts)],
-                                                 names=["lang", "phrase", "n"])
+                rows = sorted(([names[i] for i in memoryview(s).cast("I")], n) for s, n in tries[lang].take(head))
+                words, counts = zip(*rows)
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(rows)), pa.array(words), pa.array(counts)],
+                                                 names=["lang", "words", "n"])
 
         for part in slices(batches, "text"):
             languages, words, codes, pieces = _coded(part)
-            if len(codes) < 2:
-                continue
-            pairs, near = _pairs(_marks(languages, words, codes), pieces)
-            joined = near & _has(shared.value, pairs)
-            # How many marked pairs follow one another from each word on.
-            last = np.where(joined, len(joined), np.arange(len(joined)))
-            ahead = np.minimum(np.minimum.accumulate(last[::-1])[::-1] - np.arange(len(joined)), longest - 1)
-            at = np.flatnonzero(joined)
+            pairs, triples = (at[_has(shared.value, hashes)] for at, hashes in _short(_marks(languages, words, codes), pieces))
+            joined = np.zeros(len(codes), bool)
+            joined[pairs] = True
+            triples = triples[joined[triples] & joined[triples + 1]]
+            # How many marked triples follow one another from each word on.
+            last = np.arange(len(codes) + 1)
+            last[triples] = len(codes)
+            ahead = np.minimum.accumulate(last[::-1])[::-1] - np.arange(len(last))
+            at, ahead = pairs, np.minimum(ahead + 1, longest - 1)
             used = np.unique(np.concatenate([codes[at], codes[at + 1]]) % len(words))
             local = np.zeros(len(words), np.uint32)
             local[used] = [ids.setdefault(w, len(ids)) for w in words.take(pa.array(used)).to_pylist()]
@@ -240,7 +245,41 @@ def count_phrases(docs: DataFrame, frequent_pairs: np.ndarray, longest: int = LO
                 yield from spill(task_keys // 2)
         yield from spill(0)
 
-    return docs.mapInArrow(run, "lang string, phrase string, n long")
+    return docs.mapInArrow(run, "lang string, words array<string>, n long")
+
+
+def merge_runs(sequences: DataFrame, least: int, longest: int = LONGEST) -> DataFrame:
+    """(lang, phrase, a): the phrases of two words or more that occur ``least`` times.
+
+    In sorted rows, those that begin with a phrase are neighbours.  A phrase at
+    either end of a batch may go on in the next one, so it always passes on to
+    the last sum.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists, n = batch.column("words"), batch.column("n").to_numpy()
+            if not len(n):
+                continue
+            sizes = pc.list_value_length(lists).to_numpy()
+            table = np.full((len(n), longest), -1)
+            table[np.arange(longest) < sizes[:, None]] = lists.flatten().dictionary_encode().indices.to_numpy()
+            language = batch.column("lang").dictionary_encode().indices.to_numpy()
+            changes = np.append(True, language[1:] != language[:-1]) | np.append(True, table[1:, 0] != table[:-1, 0])
+            for size in range(2, longest + 1):
+                changes = changes | np.append(True, table[1:, size - 1] != table[:-1, size - 1])
+                starts = np.flatnonzero(changes)
+                total = np.add.reduceat(n, starts)
+                kept = total >= least
+                kept[[0, -1]] = True
+                kept &= sizes[starts] >= size
+                rows = pa.array(starts[kept])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("lang").take(rows), pa.array([" ".join(w[:size]) for w in lists.take(rows).to_pylist()], pa.string()),
+                     pa.array(total[kept])], names=["lang", "phrase", "a"])
+
+    ordered = sequences.repartitionByRange("lang", "words").sortWithinPartitions("lang", "words")
+    return (ordered.mapInArrow(run, "lang string, phrase string, a long")
+            .groupBy("lang", "phrase").agg(F.sum("a").alias("a")).where(F.col("a") >= least))
 
 
 def collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAST_COUNT, top: int = TOP,
@@ -262,11 +301,9 @@ def collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAST_COU
     words = materialize(count_words(texts))
     totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
     common = words.where(F.col("n") >= least)
-    pairs = count_pairs(texts, bitmap_of(common, F.xxhash64(F.concat("lang", F.lit(" "), "word")), bitmap_bits))
-    counted = materialize(count_phrases(texts, bitmap_of(pairs.where(F.col("n") >= least), F.col("pair"), bitmap_bits), longest))
-    phrases = materialize(counted.repartitionByRange("lang", "phrase").groupBy("lang", "phrase")
-                          .agg(F.sum("n").alias("a")).where(F.col("a") >= least)
-                          .withColumn("words", F.split("phrase", " ")))
+    short = count_short(texts, bitmap_of(common, F.xxhash64(F.concat("lang", F.lit(" "), "word")), bitmap_bits))
+    sequences = materialize(count_sequences(texts, bitmap_of(short.where(F.col("n") >= least), F.col("hash"), bitmap_bits), longest))
+    phrases = materialize(merge_runs(sequences, least, longest).withColumn("words", F.split("phrase", " ")))
 
     known = common.select("lang", F.col("word").alias("part"), F.col("n").alias("times")).unionByName(
         phrases.select("lang", F.col("phrase").alias("part"), F.col("a").alias("times")))

@@ -164,5 +164,4 @@ def test_trie_bursts_and_keeps_its_counts():
     for i in range(0, 3000, 500):
         trie.add(sequences[i:i + 500])
     assert trie.size() == len(set(sequences)) and any(type(below) is dict for below in trie.root.values())
-    want = Counter(s[:end] for s in sequences for end in range(8, len(s) + 1, 4))
-    assert sum((trie.take(head) for head in list(trie.root)), Counter()) == want and not trie.root
+    assert dict(pair for head in list(trie.root) for pair in trie.take(head)) == Counter(sequences) and not trie.root
