@@ -38,7 +38,9 @@ BITMAP_BITS = 1 << 26
 GROUP_BITS = 32768
 # Sequences in a hash container before it bursts, and in a task before it writes subtrees out.
 CONTAINER_KEYS = 4096
-TASK_KEYS = 1_000_000
+TASK_KEYS = 300_000
+# Text that a task works on at once; its arrays take about thirty times as much.
+SLICE_BYTES = 4 << 20
 
 _BREAK = np.isin(np.arange(256), list(b".,;:!?\n\v\f\r"))
 _WORD = ~_BREAK & ~np.isin(np.arange(256), list(b" \t"))
@@ -164,7 +166,7 @@ def bitmap_of(rows: DataFrame, hashed: Column, bits: int = BITMAP_BITS) -> np.nd
 def count_words(docs: DataFrame) -> DataFrame:
     """(lang, word, n): occurrences of every word in each language."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", SLICE_BYTES):
             languages, words, codes, _ = _coded(part)
             n = np.bincount(codes, minlength=1)
             used = np.flatnonzero(n)
@@ -181,7 +183,7 @@ def count_short(docs: DataFrame, frequent_words: np.ndarray) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(frequent_words)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", SLICE_BYTES):
             languages, words, codes, pieces = _coded(part)
             marks = _marks(languages, words, codes)
             known = np.append(_has(shared.value, marks), [False, False])
@@ -221,7 +223,7 @@ def count_sequences(docs: DataFrame, frequent_short: np.ndarray, longest: int =
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(rows)), pa.array(words), pa.array(counts)],
                                                  names=["lang", "words", "n"])
 
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", SLICE_BYTES):
             languages, words, codes, pieces = _coded(part)
             pairs, triples = (at[_has(shared.value, hashes)] for at, hashes in _short(_marks(languages, words, codes), pieces))
             joined = np.zeros(len(codes), bool)
