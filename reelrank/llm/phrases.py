@@ -192,7 +192,8 @@ def count_short(docs: DataFrame, frequent_words: np.ndarray) -> DataFrame:
                 found, n = np.unique(hashes[able], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["hash", "n"])
 
-    return docs.mapInArrow(run, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+    # Hardly a hash repeats within a task, so the rows are shuffled before they are summed.
+    return docs.mapInArrow(run, "hash long, n long").repartition("hash").groupBy("hash").agg(F.sum("n").alias("n"))
 
 
 def count_sequences(docs: DataFrame, frequent_short: np.ndarray, longest: int = LONGEST,
