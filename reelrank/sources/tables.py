@@ -72,3 +72,15 @@ def media_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scraped_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "scraped_feed")
+
+
+def panel_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_table(spark, data_dir, "panel_ratings")
+
+
+def site_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_table(spark, data_dir, "site_pages")
+
+
+def site_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_table(spark, data_dir, "site_rules")
