@@ -9,7 +9,7 @@ from reelrank.operators import catalog as cat
 from reelrank.operators import feed as fd
 from reelrank.plans.common import materialize, outputs, store
 from reelrank.sinks.files import write_item_feed
-from reelrank.sinks.tables import NAMESPACE, publish_append, publish_replace, publish_upsert, read_published
+from reelrank.sinks.tables import NAMESPACE, publish_append, publish_replace, publish_upsert
 from reelrank.sources import tables as t
 from reelrank.sources.files import read_catalog, read_item_feed
 
@@ -61,14 +61,17 @@ def assign_item_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extend_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Existing catalog plus new feed items.  The new items are appended to the
-    stored movie table; its existing rows and files stay as they are."""
-    movies = t.movies(spark, data_dir)
-    extended = materialize(fd.extend_catalog(movies, t.scraped_feed(spark, data_dir)))
+    """Existing catalog plus new feed items.
+
+    The items that the stored movie table lacks are appended to it, numbered
+    after its own largest index; its existing rows and files stay as they are.
+    """
+    movies, feed = t.movies(spark, data_dir), t.scraped_feed(spark, data_dir)
+    extended = materialize(fd.extend_catalog(movies, feed))
     if not spark.catalog.tableExists(f"{NAMESPACE}.movie_model"):
         known = materialize(cat.latest_per_movie_id(cat.normalize_catalog(movies)))
         publish_upsert(known, "movie_model", ["movie_id"], store(spark))
-    publish_append(extended.join(movies.select("idx"), "idx", "left_anti"), "movie_model", ["movie_id"], store(spark))
+    publish_append(lambda stored: materialize(fd.new_items(feed, stored)), "movie_model", ["movie_id"], store(spark))
     return extended
 
 
@@ -90,10 +93,15 @@ def trending_refresh(spark: SparkSession, data_dir: str, catalog_csv: str | None
     feed = t.scraped_feed(spark, data_dir)
     if catalog_csv:
         load_catalog_file(spark, catalog_csv, namespace)
-    stored = read_published(spark, "movie_model", namespace)
-    added = materialize(fd.new_items(feed, stored))
-    chart = materialize(fd.charted_items(feed, stored, added))
-    publish_append(added, "movie_model", ["movie_id"], store(spark), namespace)
+    charts = []
+
+    def add(stored: DataFrame) -> DataFrame:
+        added = materialize(fd.new_items(feed, stored))
+        charts.append(materialize(fd.charted_items(feed, stored, added)))
+        return added
+
+    publish_append(add, "movie_model", ["movie_id"], store(spark), namespace)
+    chart = charts[-1]
     publish_replace(fd.trending_chart(feed), "trend_model", store(spark), namespace)
     return chart
 

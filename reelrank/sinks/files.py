@@ -95,7 +95,7 @@ def write_archive(rows: DataFrame, root: str, namespace: str = "reelrank", table
     if not spark.catalog.tableExists(name):
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.drop("day").schema.fields)
         spark.sql(f"CREATE TABLE {name} ({cols}, day STRING) USING csv "
-                  f"OPTIONS (header 'true', escape '\"') PARTITIONED BY (day) LOCATION '{root}'")
+                  f"OPTIONS (header 'true', escape '\"', multiLine 'true') PARTITIONED BY (day) LOCATION '{root}'")
     stored = {r[0] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()}
     new = [day for day in days if f"day={day}" not in stored]
     if new:

@@ -16,6 +16,7 @@ from reelrank.operators.events import parse_events
 from reelrank.plans import catalog, crawl, events, models
 from reelrank.session import run_dir, store_dir
 from reelrank.sinks import tables
+from reelrank.sinks.files import write_archive
 from reelrank.sources.files import read_ratings_text
 from tests.conftest import assert_same_rows, duck_views
 
@@ -60,13 +61,56 @@ def test_empty_first_batch_and_append(spark, ns):
     assert files <= set(spark.table(f"{ns}.kv").inputFiles())
 
 
+def test_two_writers_keep_each_others_rows(spark, ns, monkeypatch):
+    root = run_dir(spark, "writers")
+    frame = lambda *keys, v: spark.createDataFrame([(k, v) for k in keys], "k long, v string")
+    tables.publish_upsert(frame(*range(6), v="old"), "kv", ["k"], root, ns, buckets=2)
+    reader = tables.read_published(spark, "kv", ns)
+    switch, others = tables._switch, [frame(1, 2, v="second"), frame(8, v="third")]
+
+    def slow(*args):
+        if others:  # another writer finishes just before this one
+            tables.publish_upsert(others.pop(), "kv", ["k"], root, ns)
+        return switch(*args)
+
+    monkeypatch.setattr(tables, "_switch", slow)
+    tables.publish_upsert(frame(0, 7, v="first"), "kv", ["k"], root, ns)
+    want = {**dict.fromkeys(range(6), "old"), 0: "first", 7: "first", 1: "second", 2: "second", 8: "third"}
+    assert dict(rows(spark, "kv", ns)) == want and len(rows(spark, "kv", ns)) == len(want)
+    for i in range(9):
+        tables.publish_upsert(frame(i, v="late"), "kv", ["k"], root, ns)
+    assert reader.count() == 6
+    tables.drop_versions(spark, "kv", 3, ns)
+    assert len(tables._versions(spark, ns, "kv")) == 3 and len(rows(spark, "kv", ns)) == 9
+
+
+def test_indexes_stay_unique_over_several_feeds(spark, sf_dir, ns, monkeypatch):
+    monkeypatch.setattr(catalog, "NAMESPACE", ns)
+    for name in ("publish_append", "publish_upsert"):
+        monkeypatch.setattr(catalog, name, lambda *a, f=getattr(tables, name): f(*a, namespace=ns))
+    feed = spark.read.parquet(f"{sf_dir}/scraped_feed.parquet")
+    for part in (0, 1):
+        monkeypatch.setattr(catalog.t, "scraped_feed", lambda *_, p=part: feed.where(F.pmod(F.xxhash64("id"), F.lit(2)) == p))
+        catalog.extend_catalog(spark, sf_dir)
+    stored = tables.read_published(spark, "movie_model", ns)
+    new = stored.join(spark.read.parquet(f"{sf_dir}/movies.parquet").select("movie_id"), "movie_id", "left_anti")
+    assert stored.count() == stored.select("idx").distinct().count() and new.count() > 1
+
+
+def test_archive_keeps_line_breaks(spark, ns):
+    """A made-up event whose type holds a line break reads back as one row."""
+    frame = spark.createDataFrame([(1, "a\n\"b\",c", "2020-01-01")], "idx_user long, type_event string, day string")
+    write_archive(frame, run_dir(spark, "archive"), ns)
+    assert [tuple(r) for r in spark.table(f"{ns}.event_archive").collect()] == [(1, 'a\n"b",c', "2020-01-01")]
+
+
 def test_event_bodies_are_checked_strictly(spark):
     good = '{"idx_user":%s,"time":%s,"idx_movie":3,"movie_id":null,"value":5,"type_event":"rating"}'
     bodies = [good % (1, 2), good % (-5, 2), good % ('"7"', 2), good % ('"-7"', 2), good % (1, 2) + " x", (good % (1, 2)) * 2,
               (good % (1, 2)).replace('"', "'"), good % (1, 9 * 10 ** 18), "[" + good % (1, 2) + "]", "", None,
-              good % (1, 2) + "," + good % (1, 2), "  " + good % (1, 2) + "\n"]
+              good % (1, 2) + "," + good % (1, 2), "  " + good % (1, 2) + "\n", '{"x":1,"x":2,' + (good % (1, 2))[1:]]
     frame = spark.createDataFrame([(i, None, b) for i, b in enumerate(bodies)], "msg_offset long, received timestamp, value string")
-    assert [r.msg_offset for r in parse_events(frame).where("ok").orderBy("msg_offset").collect()] == [0, 1, 2, 12]
+    assert [r.msg_offset for r in parse_events(frame).where("ok").orderBy("msg_offset").collect()] == [0, 1, 2, 12, 13]
 
 
 def test_suggestions_need_valid_json(spark):
