@@ -143,8 +143,8 @@ def stream_recent_watches(spark: SparkSession, data_dir: str, namespace: str = N
 def live_user_state(spark: SparkSession, data_dir: str, namespace: str = NAMESPACE) -> DataFrame:
     """Take in the topic's new messages, then show each user's last like and recent watches."""
     stream, base, checkpoint = _topic_job(spark, data_dir, "live_user_state", namespace)
-    st.maintain_user_state(stream, base + "/events", base + "/rejects", store(spark), checkpoint,
-                           namespace).awaitTermination()
+    st.ingest_events(stream, base + "/events", base + "/rejects", checkpoint).awaitTermination()
+    st.maintain_user_state(stream, store(spark), checkpoint + "_state", namespace).awaitTermination()
     return st.user_state(read_published(spark, "last_like", namespace), read_published(spark, "last_watch", namespace))
 
 

@@ -10,19 +10,17 @@ counted by their own time.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelrank.operators.events import (EVENT_COLUMNS, EVENT_IDENTITY, RECENT_K, accepted_events,
-                                       latest_copies, latest_like, liked_events, parse_events,
-                                       rank_recent, rejected_messages, with_day)
+from reelrank.operators.events import (EVENT_COLUMNS, RECENT_K, accepted_events, latest_copies, latest_like,
+                                       parse_events, rank_recent, rejected_messages, with_day)
 from reelrank.functions.columns import day_bounds_literal
 from reelrank.plans.common import materialize
 from reelrank.sinks.tables import NAMESPACE, publish_upsert, read_published
+from reelrank.streaming.state import changed_likes, changed_watches, user_changes
 
 # The topic's message layout: offset, broker receipt time, JSON body.
 MESSAGE_SCHEMA = T.StructType([
@@ -51,8 +49,8 @@ def read_event_stream(spark: SparkSession, path: str | None = None,
     return reader.parquet(path)
 
 
-def _run(stream: DataFrame, fn, checkpoint: str, trigger: dict | None, name: str):
-    writer = stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint).queryName(name)
+def _run(stream: DataFrame, fn, checkpoint: str, trigger: dict | None, name: str, mode: str = "append"):
+    writer = stream.writeStream.foreachBatch(fn).outputMode(mode).option("checkpointLocation", checkpoint).queryName(name)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.start()
 
@@ -79,26 +77,18 @@ def _append(rows: DataFrame, path: str, epoch_id: int, again: bool, by: tuple[st
     (rows.hint("rebalance", *by) if by else rows).write.mode("append").partitionBy(*by).parquet(path)
 
 
-def event_writer(store: str, rejects: str | None = None,
-                 then: Callable[[DataFrame], None] | None = None, kind: str | None = None):
+def event_writer(store: str, rejects: str):
     """A micro-batch function: store accepted copies by event day and rejects as they are.
 
     Only the first micro-batch after a start can have run before, so only that
-    one is compared with what is stored.  ``kind`` keeps one event type.
-    ``then`` receives the accepted copies once they are stored.
+    one is compared with what is stored.
     """
     done: list[int] = []
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         parsed = parse_events(_spread(batch)).persist()
-        copies = accepted_events(parsed)
-        if kind:
-            copies = copies.where(F.col("type_event") == kind)
-        if rejects:
-            _append(rejected_messages(parsed), rejects, epoch_id, not done)
-        _append(with_day(copies), store, epoch_id, not done, ("day",))
-        if then:
-            then(copies)
+        _append(rejected_messages(parsed), rejects, epoch_id, not done)
+        _append(with_day(accepted_events(parsed)), store, epoch_id, not done, ("day",))
         parsed.unpersist()
         done[:] = [epoch_id]
 
@@ -176,46 +166,33 @@ def upsert_likes(likes: DataFrame, root: str, namespace: str = NAMESPACE, table:
     publish_upsert(likes, table, ["idx_user"], root, namespace)
 
 
-def _update_likes(copies: DataFrame, store: str, root: str, namespace: str, table: str) -> None:
-    """Bring the last-like table up to date with copies that ``store`` already holds.
+def _publish_changes(root: str, namespace: str, likes: str | None, watches: str | None):
+    """A micro-batch function: bring the users' rows in the published tables up to date."""
+    def publish(changes: DataFrame, epoch_id: int) -> None:
+        changes = materialize(changes)
+        if likes:
+            publish_upsert(changed_likes(changes), likes, ["idx_user"], root, namespace,
+                           deletes=changes.where("time IS NULL").select("idx_user"))
+        if watches:
+            publish_upsert(changed_watches(changes), watches, ["idx_user"], root, namespace)
 
-    Only events in ``copies`` can have changed, and all copies of an event lie
-    on its day, so the days touched are read.  A user's whole history is read
-    only when a later copy withdraws the stored like.
-    """
-    spark = copies.sparkSession
-    rated = with_day(copies.where(F.col("type_event") == "rating")).select(*EVENT_IDENTITY, "day").distinct()
-    days = [r[0] for r in rated.select("day").distinct().collect()]
-    if not days:
-        return
-    kept = spark.read.parquet(store).where(F.col("type_event") == "rating").select(
-        *EVENT_COLUMNS, "received", "msg_offset", "day")
-    now = materialize(latest_copies(kept.where(F.col("day").isin(days)).join(
-        rated.drop("day"), list(EVENT_IDENTITY), "left_semi")))
-    likes = latest_like(liked_events(now))
-    if spark.catalog.tableExists(f"{namespace}.{table}"):
-        no_like = now.join(liked_events(now), ["idx_user", "idx_movie", "time"], "left_anti")
-        lost = materialize(read_published(spark, table, namespace).join(
-            no_like, ["idx_user", "idx_movie", "time"], "left_semi").select("idx_user"))
-        if not lost.isEmpty():
-            history = latest_copies(kept.join(lost, "idx_user", "left_semi"))
-            back = materialize(latest_like(liked_events(history)))
-            publish_upsert(back, table, ["idx_user"], root, namespace, deletes=lost)
-    upsert_likes(materialize(likes), root, namespace, table)
+    return publish
+
+
+def _changes(stream: DataFrame, k: int, kind: str | None = None) -> DataFrame:
+    copies = accepted_events(parse_events(stream))
+    return user_changes(copies.where(F.col("type_event") == kind) if kind else copies, k)
 
 
 def stream_last_like(stream: DataFrame, root: str, checkpoint: str, namespace: str = NAMESPACE,
                      table: str = "last_like", trigger: dict | None = None):
     """Keep each user's latest five-star rating current across all days.
 
-    A later copy of an event can change its value, so the job keeps its own
-    store of rating copies, to which each micro-batch only appends.  A user
-    whose likes were all withdrawn loses the row.
+    A later copy of an event can withdraw a like; the one before it then
+    counts again.  A user whose likes were all withdrawn loses the row.
     """
-    store = f"{root.rstrip('/')}/{namespace}.db/{table}_copies"
-    return _run(stream, event_writer(store, kind="rating",
-                                     then=lambda copies: _update_likes(copies, store, root, namespace, table)),
-                checkpoint, trigger, "stream_last_like")
+    return _run(_changes(stream, RECENT_K, "rating"), _publish_changes(root, namespace, table, None), checkpoint, trigger,
+                "stream_last_like", "update")
 
 
 WATCH_FIELDS = ("rank", "movie_id", "time", "idx_movie", "type_event", "received", "msg_offset")
@@ -229,47 +206,22 @@ def watch_lists(copies: DataFrame, k: int = RECENT_K) -> DataFrame:
         F.sort_array(F.collect_list(F.struct(*WATCH_FIELDS))).alias("watches"))
 
 
-def _update_watches(copies: DataFrame, root: str, namespace: str, table: str, k: int) -> None:
-    spark = copies.sparkSession
-    new = copies.where(F.col("type_event") == "watched")
-    new = new.select("idx_user", "idx_movie", "movie_id", "time", "type_event", "received", "msg_offset")
-    name = f"{namespace}.{table}"
-    if spark.catalog.tableExists(name):
-        stored = (read_published(spark, table, namespace)
-                  .join(new.select("idx_user").distinct(), "idx_user", "left_semi")
-                  .select("idx_user", F.explode("watches").alias("w"))
-                  .select("idx_user", "w.idx_movie", "w.movie_id", "w.time", "w.type_event",
-                          "w.received", "w.msg_offset"))
-        new = stored.unionByName(new)
-    lists = materialize(watch_lists(new, k))
-    publish_upsert(lists, table, ["idx_user"], root, namespace)
-
-
 def stream_recent_watches(stream: DataFrame, root: str, checkpoint: str, namespace: str = NAMESPACE,
                           table: str = "last_watch", k: int = RECENT_K, trigger: dict | None = None):
     """Keep each user's ``k`` most recent watches current.
 
-    Merging the stored top-k with a micro-batch is exact: new events can only
-    push old ones down, and copies fold to one event, so a replayed batch
-    changes nothing.
+    New events can only push old ones down, and copies fold to one event, so a
+    replayed batch changes nothing.
     """
-    def update(batch: DataFrame, epoch_id: int) -> None:
-        _update_watches(accepted_events(parse_events(_spread(batch))), root, namespace, table, k)
-
-    return _run(stream, update, checkpoint, trigger, "stream_recent_watches")
-
+    return _run(_changes(stream, k, "watched"), _publish_changes(root, namespace, None, table), checkpoint, trigger,
+                "stream_recent_watches", "update")
 
-def maintain_user_state(stream: DataFrame, store: str, rejects: str, root: str, checkpoint: str,
-                        namespace: str = NAMESPACE, k: int = RECENT_K, trigger: dict | None = None):
-    """One lasting job for the event store, the rejects, and each user's last like and watches.
-
-    Every message is parsed once.  The tables are those of the batch jobs.
-    """
-    def update(copies: DataFrame) -> None:
-        _update_likes(copies, store, root, namespace, "last_like")
-        _update_watches(copies, root, namespace, "last_watch", k)
 
-    return _run(stream, event_writer(store, rejects, update), checkpoint, trigger, "maintain_user_state")
+def maintain_user_state(stream: DataFrame, root: str, checkpoint: str, namespace: str = NAMESPACE, k: int = RECENT_K,
+                        trigger: dict | None = None):
+    """Keep both tables of the batch jobs, last likes and recent watches, in one stream."""
+    return _run(_changes(stream, k), _publish_changes(root, namespace, "last_like", "last_watch"), checkpoint, trigger,
+                "maintain_user_state", "update")
 
 
 def user_state(likes: DataFrame, watches: DataFrame) -> DataFrame:
