@@ -6,9 +6,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.operators.factors import recommend
 from reelrank.plans.common import materialize
 from reelrank.session import ensure_checkpoint_dir
 
@@ -115,18 +116,20 @@ def predict(model: ALSModel, pairs: DataFrame) -> DataFrame:
             .withColumn("idx_movie", F.col("idx_movie").cast("bigint")))
 
 
+def item_vectors(model: ALSModel) -> DataFrame:
+    return model.itemFactors.select(F.col("id").cast("bigint").alias("idx_movie"), F.col("features").alias("vector"))
+
+
+def user_vectors(model: ALSModel) -> DataFrame:
+    return model.userFactors.select(F.col("id").cast("bigint").alias("idx_user"), F.col("features").alias("vector"))
+
+
 def recommend_for_users(model: ALSModel, k: int = RECOMMEND_K) -> DataFrame:
     """Each user's ``k`` highest-scoring items (ties by idx_movie), with rank.
 
     Already-rated items are not excluded and scores are not clipped.
     """
-    recs = model.recommendForAllUsers(k).select(
-        F.col("idx_user").cast("bigint").alias("idx_user"),
-        F.explode("recommendations").alias("r"))
-    flat = recs.select("idx_user", F.col("r.idx_movie").cast("bigint").alias("idx_movie"),
-                       F.col("r.rating").cast("float").alias("score"))
-    order = Window.partitionBy("idx_user").orderBy(F.desc("score"), F.asc("idx_movie"))
-    return flat.withColumn("rank", F.row_number().over(order).cast("int"))
+    return recommend(user_vectors(model), item_vectors(model), k)
 
 
 def error_metrics(scored: DataFrame, label: str = "rating",
@@ -151,13 +154,6 @@ def join_predictions(actual: DataFrame, predicted: DataFrame) -> DataFrame:
         "idx_user", "idx_movie", "rating", "time", "prediction")
 
 
-def als_recommendations(ratings: DataFrame, k: int = RECOMMEND_K,
-                        seed: int = DEFAULT_SEED) -> DataFrame:
-    """Fit on every observation and return each user's top ``k`` items."""
-    model = fit_als(observations(ratings), seed=seed)
-    return recommend_for_users(model, k)
-
-
 def predict_ratings(ratings: DataFrame, cutoff: int = CUTOFF_2017,
                     seed: int = DEFAULT_SEED) -> DataFrame:
     """Fit on ratings before ``cutoff``; score the distinct later pairs."""
@@ -197,6 +193,30 @@ def learning_curve(ratings: DataFrame, seed: int = DEFAULT_SEED,
     return out.select("fraction", "split", "n", "rmse", "mae")
 
 
+# Settings that are compared: iterations and regularisation.
+TUNED = tuple((iterations, reg) for iterations in (5, 10) for reg in (0.01, 0.1))
+
+
+def compare_settings(ratings: DataFrame, settings: Sequence[tuple[int, float]] = TUNED,
+                     weights: Sequence[float] = HOLDOUT_WEIGHTS, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Held-out errors of each setting: iterations, regularisation, validation_rmse, test_rmse, chosen.
+
+    All settings are fitted on the same part.  The lowest validation error is
+    chosen, then fewer iterations, then more regularisation.
+    """
+    labelled = materialize(split_ratings(observations(ratings), weights, seed))
+    train, held = (labelled.where(F.col("split") == "train"), labelled.where(F.col("split") != "train"))
+    rows = []
+    for iterations, reg in settings:
+        model = fit_als(train, max_iter=iterations, reg=reg, seed=seed)
+        errors = {r["split"]: r["rmse"] for r in grouped_errors(predict(model, held), ["split"]).collect()}
+        rows.append((iterations, reg, errors.get("validation"), errors.get("test")))
+    best = min(rows, key=lambda r: (r[2] is None, r[2], r[0], -r[1]))
+    return ratings.sparkSession.createDataFrame(
+        [(*row, row is best) for row in rows],
+        "iterations int, regularisation double, validation_rmse double, test_rmse double, chosen boolean")
+
+
 def training_mse(ratings: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """In-sample mean squared error of a lightly regularised fit."""
     obs = observations(ratings)

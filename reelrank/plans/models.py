@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from reelrank.operators import als
 from reelrank.operators import similarity as sim
 from reelrank.operators.events import VALID_EVENTS_SQL, valid_events
+from reelrank.operators.factors import fold_in, recommend
 from reelrank.operators.recency import collect_ranked
-from reelrank.plans.common import materialize, outputs, spread, store
-from reelrank.sinks.tables import publish_replace, read_published
+from reelrank.plans.common import materialize, spread, store
+from reelrank.sinks.tables import publish_replace, publish_upsert, read_published
 from reelrank.sources import tables as t
 
 
@@ -35,7 +36,9 @@ def similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
     ids = movies.select(F.col("idx").alias("neighbour_idx"), F.col("movie_id").alias("neighbour_id"))
     latest = movies.groupBy("movie_id").agg(F.max("idx").alias("idx"))
     named = top.join(ids, "neighbour_idx").join(latest, "idx")
-    publish_replace(collect_ranked(named, "movie_id", "neighbours", ("rank", "neighbour_id", "score")),
+    lists = collect_ranked(named, "movie_id", "neighbours", ("rank", "neighbour_id", "score"))
+    every = latest.select("movie_id").join(lists, "movie_id", "left")  # an empty list where nothing is similar
+    publish_replace(every.withColumn("neighbours", F.coalesce("neighbours", F.array().cast(lists.schema["neighbours"].dataType))),
                     "similar_items", store(spark))
     return top
 
@@ -56,22 +59,79 @@ def because_you_liked(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows
 
 
-def als_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top-30 ALS items per user; replaces the recommendations table with one
-    list per user and records how many users were recommended."""
-    recs = materialize(als.als_recommendations(t.ratings(spark, data_dir)))
-    lists = collect_ranked(recs, "idx_user", "items", ("rank", "idx_movie", "score"))
-    published = publish_replace(lists, "recommendations", store(spark))
-    users = published.count()
-    spark.createDataFrame([(users,)], "users BIGINT").write.parquet(
-        outputs(spark, "recommended_users"))
+def _lists(recs: DataFrame) -> DataFrame:
+    return collect_ranked(recs, "idx_user", "items", ("rank", "idx_movie", "score"))
+
+
+def _publish_recommendations(spark: SparkSession, ratings: DataFrame, settings: dict | None = None) -> DataFrame:
+    """Fit on all ratings and replace the published suggestions, item vectors and user count."""
+    model = als.fit_als(als.observations(ratings), **(settings or {}))
+    recs = materialize(als.recommend_for_users(model))
+    publish_replace(als.item_vectors(model), "item_vectors", store(spark))
+    published = publish_replace(_lists(recs), "recommendations", store(spark))
+    publish_replace(published.agg(F.count(F.lit(1)).alias("users")), "recommended_users", store(spark))
     return recs
 
 
+def als_recommendations(spark: SparkSession, data_dir: str, tuned: bool = False) -> DataFrame:
+    """Top-30 ALS items per user; replaces the recommendations table with one
+    list per user and records how many users were recommended.
+
+    With ``tuned``, the settings that ``tune_recommendations`` chose are used.
+    """
+    settings = None
+    if tuned:
+        chosen = read_published(spark, "recommendation_settings").first()
+        settings = {"max_iter": chosen["iterations"], "reg": chosen["regularisation"]}
+    return _publish_recommendations(spark, t.ratings(spark, data_dir), settings)
+
+
+def refit_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggestions fitted on the published training history: old ratings and live ones."""
+    return _publish_recommendations(spark, training_history(spark, data_dir))
+
+
+def tune_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare settings on held-out panel ratings; the chosen ones are stored for the recommendation job."""
+    compared = materialize(als.compare_settings(t.panel_ratings(spark, data_dir)))
+    publish_replace(compared.where("chosen").select("iterations", "regularisation"), "recommendation_settings", store(spark))
+    return compared
+
+
+def live_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rating events of the topic, in the columns of ``ratings``."""
+    return (valid_events(spread(t.event_messages(spark, data_dir))).where("type_event = 'rating' AND value IS NOT NULL")
+            .select("idx_movie", "idx_user", F.col("value").alias("rating"), "time"))
+
+
+def fold_in_live_users(spark: SparkSession, data_dir: str, refit: bool = True) -> DataFrame:
+    """New suggestions for users with live ratings, while all item vectors stay as fitted.
+
+    Returns the vectors of all items and of those users (kind, id, vector).  The
+    users' lists are replaced in the recommendations table; other lists stay.
+    Without ``refit``, the item vectors of the last published fit are used.
+    """
+    history = als.observations(t.ratings(spark, data_dir)).select("idx_movie", "idx_user", "rating", "time")
+    if refit:
+        _publish_recommendations(spark, history)
+    items = read_published(spark, "item_vectors")
+    live = materialize(live_ratings(spark, data_dir))
+    changed = live.join(items.select("idx_movie"), "idx_movie", "left_semi").select("idx_user").distinct()
+    mine = history.join(changed, "idx_user", "left_semi").unionByName(live.join(changed, "idx_user", "left_semi"))
+    users = materialize(fold_in(mine, items, als.ALS_RANK, als.ALS_REG))
+    publish_upsert(materialize(_lists(recommend(users, items, als.RECOMMEND_K))), "recommendations", ["idx_user"], store(spark))
+    return (items.select(F.lit("item").alias("kind"), F.col("idx_movie").alias("id"), "vector")
+            .unionByName(users.select(F.lit("user").alias("kind"), F.col("idx_user").alias("id"), "vector")))
+
+
 def recommended_user_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many users a fit on all ratings gives suggestions: those with a rated item."""
-    return (t.ratings(spark, data_dir).where("rating IS NOT NULL")
-            .agg(F.countDistinct("idx_user").alias("users")))
+    """How many users a fit on all ratings gives suggestions: those with a rated item.
+
+    Replaces the count that stands beside the recommendations table.
+    """
+    users = (t.ratings(spark, data_dir).where("rating IS NOT NULL")
+             .agg(F.countDistinct("idx_user").alias("users")))
+    return publish_replace(users, "recommended_users", store(spark))
 
 
 def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,10 +139,8 @@ def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Replaces the published training table, which has the columns of ``ratings``.
     """
-    columns = ("idx_movie", "idx_user", "rating", "time")
-    live = (valid_events(spread(t.event_messages(spark, data_dir))).where("type_event = 'rating'")
-            .withColumnRenamed("value", "rating"))
-    both = t.ratings(spark, data_dir).select(*columns).unionByName(live.select(*columns)).where("rating IS NOT NULL")
+    history = als.observations(t.ratings(spark, data_dir)).select("idx_movie", "idx_user", "rating", "time")
+    both = history.unionByName(live_ratings(spark, data_dir))
     return publish_replace(both, "training_history", store(spark))
 
 

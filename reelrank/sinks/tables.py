@@ -177,6 +177,10 @@ def _merge(batch: DataFrame, table: str, keys: Sequence[str], by: list[str], roo
     spark = batch.sparkSession
     base, known = _latest(spark, namespace, table)
     if BUCKETS_PROPERTY not in known:
+        if known:  # a snapshot: its other rows are dealt into buckets too
+            gone = batch.select(*keys) if deletes is None else batch.select(*keys).unionByName(deletes.select(*keys))
+            stored = spark.table(known[VERSION_PROPERTY])
+            batch = stored.join(gone.distinct(), list(keys), "left_anti").unionByName(batch)
         n = buckets or max(MIN_BUCKETS, math.ceil(batch.count() / ROWS_PER_BUCKET))
         return _publish_buckets(batch.withColumn("_bucket", key_bucket(by, n)), table, root, namespace, base, n, {})
     n, stored = int(known[BUCKETS_PROPERTY]), spark.table(known[VERSION_PROPERTY])

@@ -9,6 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelrank.operators import als
+from reelrank.operators.factors import fold_in, recommend
+from reelrank.plans import models
+from reelrank.sinks.tables import read_published
+from reelrank.sources.tables import panel_ratings
 
 
 @pytest.fixture(scope="module")
@@ -60,3 +64,50 @@ def test_holdout_report_shape(planted):
     rows = {r.split: r for r in als.holdout_report(planted).collect()}
     assert set(rows) == {"train", "validation", "test"}
     assert rows["train"].rmse < planted.agg(F.stddev_pop("rating")).first()[0]
+
+
+def test_early_stopping_equals_scoring_everything(spark):
+    """Made-up vectors with repeats, so that scores tie, in one part and in several."""
+    rng = np.random.default_rng(5)
+    users = rng.normal(size=(30, 4)).astype(np.float32)
+    items = (rng.normal(size=(900, 4)) * rng.exponential(size=(900, 1))).astype(np.float32)
+    items[1::7] = items[0]
+    frame = lambda m, name: spark.createDataFrame([(i * 3, v.tolist()) for i, v in enumerate(m)], f"{name} long, vector array<float>")
+    want = {}
+    for u, vector in enumerate(users):
+        scores = (items.astype(float) @ vector.astype(float)).astype(np.float32)
+        want[u * 3] = [(3 * int(i), r) for r, i in enumerate(np.lexsort((np.arange(900), -scores))[:30], 1)]
+    for at_once in (500, 10_000):
+        got = {}
+        for r in recommend(frame(users, "idx_user"), frame(items, "idx_movie"), 30, at_once).orderBy("idx_user", "rank").collect():
+            got.setdefault(r["idx_user"], []).append((r["idx_movie"], r["rank"]))
+        assert got == want
+
+
+def test_folded_in_users_match_a_direct_solve(spark, planted, model):
+    items = als.item_vectors(model)
+    vectors = {r["idx_movie"]: np.array(r["vector"], float) for r in items.collect()}
+    new = spark.createDataFrame([(900, i, float(i % 5)) for i in (1, 2, 2, 7, 999)] + [(901, 999, 3.0)],
+                                "idx_user long, idx_movie long, rating double")
+    got = {r["idx_user"]: r["vector"] for r in fold_in(planted.drop("time").unionByName(new), items, 3, 0.1).collect()}
+    v, r = np.array([vectors[i] for i in (1, 2, 2, 7)]), np.array([1.0, 2.0, 2.0, 2.0])
+    assert got[900] == pytest.approx(np.linalg.solve(v.T @ v + 0.4 * np.eye(3), v.T @ r), rel=1e-4)
+    assert len(got) == 51 and 901 not in got
+
+
+def test_settings_are_compared_on_held_out_ratings(spark, sf_dir):
+    rows = models.tune_recommendations(spark, sf_dir).collect()
+    spread = panel_ratings(spark, sf_dir).agg({"rating": "stddev_pop"}).first()[0]
+    best = min(rows, key=lambda r: (r["validation_rmse"], r["iterations"], -r["regularisation"]))
+    assert len(rows) == 4 and [r for r in rows if r["chosen"]] == [best] and best["test_rmse"] < 0.75 * spread
+
+
+def test_live_ratings_change_only_their_users_lists(spark, sf_dir):
+    vectors = models.fold_in_live_users(spark, sf_dir)
+    after = {r[0]: r[1] for r in read_published(spark, "recommendations").select("idx_user", "items").collect()}
+    users = {r["id"] for r in vectors.where("kind = 'user'").collect()}
+    # Lists of other users are those of a plain fit.
+    plain = {r["idx_user"]: r["idx_movie"] for r in models.als_recommendations(spark, sf_dir).where("rank = 1").collect()}
+    rest = set(plain) - users
+    assert users and users <= set(after) and len(after) == len(set(plain) | users) and all(len(v) == 30 for v in after.values())
+    assert sum(after[u][0]["idx_movie"] == plain[u] for u in rest) >= 0.9 * len(rest)
