@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelrank.operators.events import VALID_EVENTS_SQL
+
 POPULAR_K = 25
 
 
@@ -26,13 +28,13 @@ def attach_item_ids(counts: DataFrame, movies: DataFrame) -> DataFrame:
     return counts.join(catalog, "idx_movie", "inner").select("idx_movie", "movie_id", "views")
 
 
-def popular_items(ratings: DataFrame, movies: DataFrame, k: int = POPULAR_K) -> DataFrame:
-    """The ``k`` most-rated catalog items: rank, movie_id, idx, views.
+def most_viewed(counts: DataFrame, movies: DataFrame, k: int = POPULAR_K) -> DataFrame:
+    """The ``k`` catalog items with the largest counts: rank, movie_id, idx, views.
 
     Ties go to the smaller movie_id, then the smaller idx.  ``orderBy().limit()``
     plans as a distributed top-k (TakeOrderedAndProject), never a full sort.
     """
-    top = (attach_item_ids(item_counts(ratings), movies)
+    top = (attach_item_ids(counts, movies)
            .withColumnRenamed("idx_movie", "idx")
            .orderBy(F.desc("views"), "movie_id", "idx")
            .limit(k))
@@ -41,6 +43,11 @@ def popular_items(ratings: DataFrame, movies: DataFrame, k: int = POPULAR_K) ->
                       "movie_id", "idx", "views")
 
 
+def popular_items(ratings: DataFrame, movies: DataFrame, k: int = POPULAR_K) -> DataFrame:
+    """The ``k`` most-rated catalog items over the whole history."""
+    return most_viewed(item_counts(ratings), movies, k)
+
+
 # DuckDB reference for item_counts over the raw tables.
 ITEM_COUNTS_SQL = """
 SELECT idx_movie, count(*) AS views FROM ratings GROUP BY idx_movie
@@ -61,3 +68,14 @@ FROM (SELECT idx_movie, count(*) AS views FROM ratings GROUP BY idx_movie) c
 JOIN movies m ON m.idx = c.idx_movie
 QUALIFY rank <= 25
 """
+
+# DuckDB reference for the popularity kept current from the topic.
+LIVE_POPULAR_ITEMS_SQL = f"""
+WITH c AS (SELECT idx_movie, count(*) AS views FROM (
+    SELECT idx_movie FROM ratings
+    UNION ALL SELECT idx_movie FROM ({VALID_EVENTS_SQL}) WHERE type_event = 'rating' AND value IS NOT NULL) GROUP BY idx_movie)
+SELECT CAST(row_number() OVER (ORDER BY c.views DESC, m.movie_id, m.idx) AS INTEGER) AS rank,
+       m.movie_id, m.idx, c.views
+FROM c JOIN movies m ON m.idx = c.idx_movie
+QUALIFY rank <= 25
+"""

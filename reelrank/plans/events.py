@@ -148,6 +148,14 @@ def live_user_state(spark: SparkSession, data_dir: str, namespace: str = NAMESPA
     return st.user_state(read_published(spark, "last_like", namespace), read_published(spark, "last_watch", namespace))
 
 
+def live_popular_items(spark: SparkSession, data_dir: str, namespace: str = NAMESPACE) -> DataFrame:
+    """Take in the topic's new messages, then show the 25 most-rated items of history and topic."""
+    stream, base, checkpoint = _topic_job(spark, data_dir, "live_popular_items", namespace)
+    st.keep_popular_items(stream, t.ratings(spark, data_dir), t.movies(spark, data_dir), base + "/changes", store(spark), checkpoint,
+                          namespace).awaitTermination()
+    return read_published(spark, "popular_items", namespace).select("rank", "movie_id", "idx", "views")
+
+
 def preview_events(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The first ``n`` events of each micro-batch, read from the topic's start on every run."""
     ensure_checkpoint_dir(spark)

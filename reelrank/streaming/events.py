@@ -18,9 +18,10 @@ from pyspark.sql import types as T
 from reelrank.operators.events import (EVENT_COLUMNS, RECENT_K, accepted_events, latest_copies, latest_like,
                                        parse_events, rank_recent, rejected_messages, with_day)
 from reelrank.functions.columns import day_bounds_literal
+from reelrank.operators.popularity import item_counts, most_viewed
 from reelrank.plans.common import materialize
-from reelrank.sinks.tables import NAMESPACE, publish_upsert, read_published
-from reelrank.streaming.state import changed_likes, changed_watches, user_changes
+from reelrank.sinks.tables import NAMESPACE, publish_replace, publish_upsert, read_published
+from reelrank.streaming.state import changed_likes, changed_watches, rating_changes, user_changes
 
 # The topic's message layout: offset, broker receipt time, JSON body.
 MESSAGE_SCHEMA = T.StructType([
@@ -224,6 +225,27 @@ def maintain_user_state(stream: DataFrame, root: str, checkpoint: str, namespace
                 "maintain_user_state", "update")
 
 
+def keep_popular_items(stream: DataFrame, ratings: DataFrame, movies: DataFrame, changes: str, root: str, checkpoint: str,
+                       namespace: str = NAMESPACE, trigger: dict | None = None):
+    """Keep the most-rated items current: the counts of the rating history plus those of the topic.
+
+    Each micro-batch stores the changes that it makes under ``changes`` and
+    replaces the published table.  A repeated micro-batch stores nothing twice.
+    """
+    history = materialize(item_counts(ratings))
+    done: list[int] = []
+
+    def publish(batch: DataFrame, epoch_id: int) -> None:
+        _append(materialize(batch.groupBy("idx_movie").agg(F.sum("change").alias("change"))), changes, epoch_id, not done)
+        live = batch.sparkSession.read.schema("idx_movie long, change long, epoch long").parquet(changes)
+        counts = (history.unionByName(live.select("idx_movie", F.col("change").alias("views")))
+                  .groupBy("idx_movie").agg(F.sum("views").alias("views")).where("views > 0"))
+        publish_replace(most_viewed(counts, movies).withColumn("bucket", F.lit(0)), "popular_items", root, namespace)
+        done[:] = [epoch_id]
+
+    return _run(rating_changes(accepted_events(parse_events(stream))), publish, checkpoint, trigger, "keep_popular_items", "update")
+
+
 def user_state(likes: DataFrame, watches: DataFrame) -> DataFrame:
     """One row per user with a last like or watches: the like, and the watches latest first."""
     # Times fall; ids rise, null last.

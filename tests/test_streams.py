@@ -7,11 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelrank.operators import events as ev
+from reelrank.operators.popularity import LIVE_POPULAR_ITEMS_SQL
 from reelrank.plans import events as plans
 from reelrank.session import ensure_checkpoint_dir, run_dir
 from reelrank.sinks.tables import read_published
 from reelrank.sources import tables as t
 from reelrank.streaming import events as st
+from tests.conftest import assert_same_rows, duck_views
 
 
 @pytest.fixture(scope="module")
@@ -152,3 +154,21 @@ def test_withdrawn_like_falls_back(spark):
          .write.mode("append").parquet(root + "/topic"))
         st.stream_last_like(st.read_event_stream(spark, root + "/topic"), root, root + "/ck", ns).awaitTermination()
     assert [tuple(r) for r in read_published(spark, "last_like", ns).collect()] == [(1, 7, 86400)]
+
+
+def test_popular_items_follow_the_topic(spark, sf_dir, landing):
+    """The topic arrives in two runs; then a made-up copy takes back one rating and repeats another."""
+    base, ns = run_dir(spark, "popular"), "popular_t"
+    movies, ratings = t.movies(spark, sf_dir), t.ratings(spark, sf_dir)
+    run = lambda source: st.keep_popular_items(source, ratings, movies, base + "/changes", base, base + "/ck", ns)
+    messages, topic = t.event_messages(spark, sf_dir), base + "/topic"
+    body = '{"idx_user":1,"time":86400,"idx_movie":7,"movie_id":null,"value":%s,"type_event":"rating"}'
+    copies = [spark.createDataFrame([(10 ** 9 + i, body % value)], "msg_offset long, value string")
+              .selectExpr("msg_offset", "timestamp_seconds(msg_offset) AS received", "value") for i, value in enumerate((4, "null"))]
+    deliveries = [messages.where("msg_offset % 3 = 0").unionByName(copies[0]),
+                  messages.where("msg_offset % 3 > 0 OR msg_offset % 30 = 0").unionByName(copies[1])]
+    for delivery in deliveries:
+        delivery.coalesce(1).write.mode("append").parquet(topic)
+        run(st.read_event_stream(spark, topic)).awaitTermination()
+    con = duck_views(sf_dir)
+    assert_same_rows(read_published(spark, "popular_items", ns).drop("bucket"), con, LIVE_POPULAR_ITEMS_SQL)
