@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -14,13 +15,31 @@ from pyspark.sql import functions as F
 from reelrank.plans.common import materialize, spread
 from reelrank.sources.tables import load_table
 
-__all__ = ["documents", "materialize", "number_within", "slices", "split_words", "spread", "squeezed"]
+__all__ = ["documents", "keeps_columns", "materialize", "number_within", "slices", "split_words", "spread", "squeezed"]
 
 # The white space that separates words: space and the controls 9 to 13.
 SPACE = r"[\x20\x09-\x0D]+"
 SLICE_BYTES = 8 << 20
 
 
+# The columns that operators read.
+READ_COLUMNS = ("doc_id", "text", "lang", "source")
+
+
+def keeps_columns(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let a step on documents name its own columns freely.
+
+    All columns but those it reads have other names while it runs, so none of
+    them can be taken for one of its own, whatever they are called.
+    """
+    @wraps(stage)
+    def run(docs: DataFrame, *args, **options) -> DataFrame:
+        names = [c if c in READ_COLUMNS else f"column {i}" for i, c in enumerate(docs.columns)]
+        return stage(docs.toDF(*names), *args, **options).toDF(*docs.columns)
+
+    return run
+
+
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "documents")
 

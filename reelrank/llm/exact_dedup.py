@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm.common import documents, materialize, squeezed
+from reelrank.llm.common import documents, keeps_columns, materialize, squeezed
 from reelrank.session import shared_dir
 
 MAX_DEPTH = 12
@@ -95,6 +95,7 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     "text_sha256"))
 
 
+@keeps_columns
 def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row per distinct text, all columns as they were."""
     kept = find_copies(docs).where("kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha"))

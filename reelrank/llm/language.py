@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelrank.llm.common import SPACE, documents, slices, split_words, spread
+from reelrank.llm.common import SPACE, documents, keeps_columns, slices, split_words, spread
 
 DOCS_PER_LANGUAGE = 5_000
 WORDS_PER_LANGUAGE = 20_000
@@ -146,6 +146,7 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(3)) == 1, F.lit(False))
 
 
+@keeps_columns
 def keep_known_languages(docs: DataFrame) -> DataFrame:
     """``docs`` without rows whose text has no recognisable language, all columns as they were.
 

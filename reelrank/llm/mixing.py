@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelrank.llm.common import SPACE, documents, materialize, number_within
+from reelrank.llm.common import SPACE, documents, keeps_columns, materialize, number_within
 
 WEIGHTS = (3, 1, 2)
 SHARE = 1.5
@@ -77,6 +77,7 @@ def sample_copies(docs: DataFrame, weights: Sequence[int] = WEIGHTS, share: floa
                          copies.alias("copies"), (copies * F.col("size")).alias("taken"))
 
 
+@keeps_columns
 def mix_documents(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with each row as often as the mix takes it, all columns as they were.
 

@@ -46,9 +46,11 @@ def shuffle_to_shards(docs: DataFrame, path: str, shards: int = SHARDS, bucket_b
 
     The shard follows from doc_id alone, so rows that repeat an id share a
     shard.  A null text has no bytes, and a text longer than a bucket stays
-    whole.  A rerun gives the same order.
+    whole.  A rerun gives the same order.  A column of ``docs`` with one of the
+    new names comes back with "column" before it.
     """
     spark = docs.sparkSession
+    docs = docs.toDF(*[f"column{c}" if c.lower() in ("_shard", "_bucket", "_at", "_tie") else c for c in docs.columns])
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = math.ceil(total / bucket_bytes / shards) or 1
     dealt = (docs.withColumn("_shard", choose_shard(F.col("doc_id"), shards, seed))

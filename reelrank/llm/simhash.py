@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from reelrank.llm.common import documents, materialize, slices, spread
+from reelrank.llm.common import documents, keeps_columns, materialize, slices, spread
 from reelrank.llm.components import components
 
 SHINGLE_WORDS = 3
@@ -100,6 +100,7 @@ def near_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFram
                     F.col("first.doc_id").alias("component_id"), row.eqNullSafe(F.col("first")).alias("kept"), "text_hash"))
 
 
+@keeps_columns
 def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, all columns as they were.
 

@@ -9,6 +9,7 @@ the same ids as encoding every text for a fraction of the time.
 from __future__ import annotations
 
 import json
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -36,24 +37,36 @@ def byte_letters() -> dict[str, int]:
 class ByteBpe:
     """Encoder for a ``tokenizers`` file with a byte-level BPE model.
 
-    Strings of special tokens in a text are ordinary text.
+    A special token written in a text gets its own id, as the library gives it.
     """
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
-        special = {t["content"] for t in spec.get("added_tokens", [])}
+        special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
         letters = byte_letters()
         ranks = {bytes(letters[c] for c in token): i for token, i in spec["model"]["vocab"].items()
                  if token not in special}
         self._bpe = tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self._special, self._marks = special, "|".join(map(re.escape, special))
         self._opens = np.zeros(max(ranks.values()) + 1, bool)  # ids whose first byte is a space
         self._opens[[i for token, i in ranks.items() if token[:1] == b" "]] = True
 
+    def _whole(self, text: str) -> list[int]:
+        """The ids of one text with its special tokens."""
+        if not self._marks:
+            return self._bpe.encode_ordinary(text)
+        ids: list[int] = []
+        for part in re.split(f"({self._marks})", text):
+            ids += [self._special[part]] if part in self._special else self._bpe.encode_ordinary(part)
+        return ids
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts on end, and the number of ids of each text (null: none)."""
         texts = pc.fill_null(texts, "")
         odd = pc.match_substring_regex(texts, IRREGULAR)
+        for token in self._special:
+            odd = pc.or_(odd, pc.match_substring(texts, token))
         chunks = pc.split_pattern(pc.if_else(odd, "", texts), " ")
         offsets = chunks.offsets.to_numpy().astype(np.int64)
         offsets -= offsets[0]
@@ -69,7 +82,7 @@ class ByteBpe:
         firsts = chunks.flatten().take(pa.array(offsets[:-1])).to_pylist()
         for i in np.flatnonzero(odd.to_numpy(zero_copy_only=False)):
             firsts[i] = texts[i].as_py()
-        own = [self._bpe.encode_ordinary(t) for t in firsts]
+        own = [self._whole(t) for t in firsts]
         sizes = np.concatenate([np.diff(np.append(starts, len(ids))), np.fromiter(map(len, own), np.int64, len(own))])
         table = np.concatenate([ids, *(np.array(x, np.uint32) for x in own)]) if own else ids
         codes[offsets[:-1]] = len(words) + np.arange(len(texts))

@@ -28,6 +28,11 @@ TERMS_AT_ONCE = 8
 PACKED = "part int, width int, ids binary, terms binary"
 
 
+def _whole(x: Column) -> Column:
+    """The number rounded down, as a double; from 2^52 on, doubles have no fraction."""
+    return F.when(F.abs(x) < 2.0 ** 52, F.floor(x).cast("double")).otherwise(x)
+
+
 def _unpack(row: dict) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(row["ids"], np.int64), np.frombuffer(row["terms"], np.float64).reshape(-1, row["width"])
 
@@ -50,7 +55,10 @@ def max_score(query: np.ndarray, own: int, ids: np.ndarray, terms: np.ndarray, h
         if least is not None:
             able = scores + rest[min(at + TERMS_AT_ONCE, len(order))] >= least
             alive, scores = alive[able], scores[able]
-    best = np.lexsort((ids[alive], -scores))[:k]
+    if scores.dtype == object:
+        best = np.array(sorted(range(len(alive)), key=lambda i: (-scores[i], ids[alive[i]]))[:k], np.int64)
+    else:
+        best = np.lexsort((ids[alive], -scores))[:k]
     return alive[best], scores[best]
 
 
@@ -61,16 +69,14 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = TOP, scale: int =
     ``vectors`` has columns vec_id and embedding; components become
     floor(scale * x).  Returns query_id, rank (from 1), vec_id and score, fewer
     than ``k`` rows where there are fewer vectors.  Vectors that are null or
-    hold null or non-finite components take no part, nor do those whose scores
-    could exceed 64 bits (components beyond 10^5, the more the fewer there are).
-    Vectors of unequal length are never compared.  Of rows that repeat an id,
+    hold null or non-finite components take no part.  A score beyond 64 bits
+    counts as the nearest 64-bit number.  Vectors of unequal length are never compared.  Of rows that repeat an id,
     the smallest vector counts.
     """
-    limit = F.sqrt(F.lit(2.0 ** 62) / F.greatest(F.size("embedding"), F.lit(1))) / scale
-    fit = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < limit))
+    fit = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = (vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & fit & (F.size("embedding") > 0))
               .groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-              .select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("double")).alias("terms"),
+              .select("vec_id", F.transform("embedding", lambda x: _whole(x.cast("double") * scale)).alias("terms"),
                       F.size("embedding").alias("width"), is_query.alias("asks")))
     usable = materialize(usable)
 
@@ -84,7 +90,10 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = TOP, scale: int =
                              pa.array([part["terms"].combine_chunks().flatten().to_numpy().tobytes()])],
                             names=["part", "width", "ids", "terms"])
 
-        dealt = rows.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int"))
+        # Vectors with large components need slower arithmetic, so they have shards of their own.
+        shard = F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
+        large = F.exists("terms", lambda x: F.abs(x) * F.sqrt("width") >= 2.0 ** 26)
+        dealt = rows.withColumn("part", F.when(large, -1 - shard).otherwise(shard))
         return materialize(dealt.groupBy("width", "part").applyInArrow(pack, PACKED))
 
     queries = packed(usable.where("asks"))
@@ -101,15 +110,17 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = TOP, scale: int =
             for row in batch.to_pylist():
                 ids, terms = _unpack(row)
                 query_ids, queries_ = _unpack({"ids": row["query_ids"], "terms": row["query_terms"], "width": row["width"]})
-                if np.abs(terms).max() * np.abs(queries_).max() * row["width"] >= 2 ** 52:
-                    # Beyond the exact range of doubles: slower whole numbers.
-                    terms, queries_ = terms.astype(np.int64), queries_.astype(np.int64)
+                bound = np.abs(terms).max() * np.abs(queries_).max() * row["width"]
+                if bound >= 2 ** 52:
+                    # Beyond the exact range of doubles: slower whole numbers, of any size if need be.
+                    whole = np.int64 if bound < 2 ** 62 else np.vectorize(int, otypes=[object])
+                    terms, queries_ = (a.astype(whole) if whole is np.int64 else whole(a) for a in (terms, queries_))
                 highs, lows = terms.max(0), terms.min(0)
                 found = [(q, *max_score(v, q, ids, terms, highs, lows, k)) for q, v in zip(query_ids, queries_)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.repeat(query_ids, [len(r) for _, r, _ in found])),
                      pa.array(ids[np.concatenate([r for _, r, _ in found])]),
-                     pa.array(np.concatenate([s for _, _, s in found]).astype(np.int64))],
+                     pa.array([min(max(int(x), -2 ** 63), 2 ** 63 - 1) for _, _, s in found for x in s], pa.int64())],
                     names=["query_id", "vec_id", "score"])
 
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))

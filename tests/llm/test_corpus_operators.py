@@ -92,8 +92,7 @@ def test_mix_reaches_targets(docs):
 
 def test_encoder_equals_tokenizer():
     tokenizer = Tokenizer.from_file(VOCABULARY)
-    tokenizer.encode_special_tokens = True
-    texts = [*made_up_texts(), "a  b", " a", "a\n b", "it's I'll\n\n", "<|endoftext|> x", "x　 y", "日本 語 3４ !!"]
+    texts = [*made_up_texts(), "<|endoftext|>", "a <|endoftext|> b<|endoftext|>\n<|endoftext", "a  b", " a", "a\n b", "it's I'll\n\n", "<|endoftext|> x", "x　 y", "日本 語 3４ !!"]
     ids, counts = tokens.ByteBpe(VOCABULARY).encode(pa.array(texts, pa.string()))
     at = 0
     for text, n in zip(texts, counts):
@@ -318,3 +317,31 @@ def test_empty_tables(spark, empty):
     assert vector_search.top_matches(none, F.col("vec_id") % 50 == 0).isEmpty()
     records, _ = sharding.shuffle_to_shards(empty, f"{shared_dir(spark)}/test-shards-{uuid.uuid4().hex}")
     assert records.isEmpty()
+
+
+def test_stages_leave_all_columns_alone(spark):
+    """Columns with the names that the stages use inside come back unchanged."""
+    names = ["_sha", "_id", "_hash", "_copy", "_copies", "_known", "_bucket", "mark", "n.b"]
+    texts = [f"made up text number {i} of words {i * 7} and more" for i in range(30)]
+    rows = [(i, t, "en", "a", *[f"{n}{i}" for n in names]) for i, t in enumerate(texts)]
+    frame = spark.createDataFrame(rows, ["doc_id", "text", "lang", "source", *names])
+    for stage in (language.keep_known_languages, exact_dedup.drop_copies, simhash.drop_near_copies, mixing.mix_documents):
+        kept = stage(frame)
+        assert kept.columns == frame.columns
+        found = [tuple(r) for r in kept.collect()]
+        assert found and set(found) <= set(rows)
+    records, _ = sharding.shuffle_to_shards(frame.drop("n.b"), f"{shared_dir(spark)}/test-shards-{uuid.uuid4().hex}", 2)
+    assert {(r["doc_id"], r["column_bucket"]) for r in records.collect()} == {(r[0], r[10]) for r in rows}
+
+
+def test_vectors_with_large_components_take_part(spark):
+    rows = [(0, [1.0, 2.0, 0.5]), (1, [2_000_000.0, 0.0, 0.0]), (2, [1.0, 1.0, 1.0]), (3, [-1e12, 3.0, 0.0]), (4, [3e30, 1.0, 1.0]),
+            (5, [float("inf"), 1.0, 1.0]), (6, [0.0, 1e9, 7.0])]
+    whole = {i: [int(x * 256) for x in v] for i, v in rows if i != 5}  # all are whole multiples of 1/256
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = [tuple(r) for r in vector_search.top_matches(frame, F.col("vec_id") % 2 == 0, k=6).orderBy("query_id", "rank").collect()]
+    want = []
+    for q in (0, 2, 4, 6):
+        scores = sorted((-max(min(sum(a * b for a, b in zip(whole[q], v)), 2 ** 63 - 1), -2 ** 63), i) for i, v in whole.items() if i != q)
+        want += [(q, r, i, -s) for r, (s, i) in enumerate(scores, 1)]
+    assert got == want
