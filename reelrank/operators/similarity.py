@@ -22,6 +22,8 @@ SIMILAR_K = 28
 SCORE_DECIMALS = 6
 # Items per block in the blocked product; bounds one task's memory.
 BLOCK_ITEMS = 1500
+# Postings of an item's rarest terms that are read first, as a multiple of the neighbours wanted.
+SEED_POSTINGS = 20
 
 PAIR_SCHEMA = T.StructType([
     T.StructField("idx", T.LongType()),
@@ -66,44 +68,32 @@ def _long(items: pd.DataFrame) -> pd.DataFrame:
                          "weight": np.concatenate(items["weights"].to_list())})
 
 
-def _block_scorer(k: int | None):
-    """Per pair of item blocks: cosine of every item pair sharing a term,
-    optionally cut to each item's top ``k`` (score desc, neighbour asc)."""
-
-    def score(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        left, right = (pdf[pdf["side"] == side] for side in (0, 1))
-        if left.empty or right.empty:
-            return pd.DataFrame({"idx": [], "other_idx": [], "cosine": []})
-        met = _long(left).merge(_long(right), on="term", suffixes=("", "_o"))
-        # One cell per item pair: a block's size bounds the matrix.
-        cells = np.bincount(met["row"] * len(right) + met["row_o"], met["weight"] * met["weight_o"],
-                            len(left) * len(right)).round(SCORE_DECIMALS)
-        at = np.flatnonzero(cells)
-        s = pd.DataFrame({"idx": left["idx"].to_numpy()[at // len(right)],
-                          "other_idx": right["idx"].to_numpy()[at % len(right)], "cosine": cells[at]})
-        s = s[s["idx"] != s["other_idx"]]
-        if key[0] != key[1]:
-            s = pd.concat([s, s.rename(columns={"idx": "other_idx", "other_idx": "idx"})],
-                          ignore_index=True)
-        if k is not None:
-            s = (s.sort_values(["idx", "cosine", "other_idx"], ascending=[True, False, True])
-                 .groupby("idx", sort=False).head(k))
-        return s[["idx", "other_idx", "cosine"]]
-
-    return score
-
-
-def blocked_cosine(weights: DataFrame, k: int | None = None,
-                   block_items: int = BLOCK_ITEMS) -> DataFrame:
-    """Cosine of item pairs that share a term, computed block pair by block pair.
+def _score_blocks(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+    """Cosine of every pair of items from two blocks that share a term."""
+    left, right = (pdf[pdf["side"] == side] for side in (0, 1))
+    if left.empty or right.empty:
+        return pd.DataFrame({"idx": [], "other_idx": [], "cosine": []})
+    met = _long(left).merge(_long(right), on="term", suffixes=("", "_o"))
+    # One cell per item pair: a block's size bounds the matrix.
+    cells = np.bincount(met["row"] * len(right) + met["row_o"], met["weight"] * met["weight_o"],
+                        len(left) * len(right)).round(SCORE_DECIMALS)
+    at = np.flatnonzero(cells)
+    s = pd.DataFrame({"idx": left["idx"].to_numpy()[at // len(right)],
+                      "other_idx": right["idx"].to_numpy()[at % len(right)], "cosine": cells[at]})
+    s = s[s["idx"] != s["other_idx"]]
+    if key[0] != key[1]:
+        s = pd.concat([s, s.rename(columns={"idx": "other_idx", "other_idx": "idx"})], ignore_index=True)
+    return s[["idx", "other_idx", "cosine"]]
+
+
+def blocked_cosine(weights: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
+    """Cosine of every item pair that shares a term, computed block pair by block pair.
 
     Items are hashed into B blocks (B grows with the item count so a block
     stays near ``block_items``).  Each item travels as one row with all its
     terms, once to every block pair (i <= j) it takes part in, and one pandas
-    task scores each block pair.  With ``k`` only each item's local top-k
-    leaves a task, so no stage ever holds every pair; the final top-k over the
-    union of local top-k lists is exact.  Terms of a single item cannot add to
-    any score and are dropped.
+    task scores each block pair.  Terms of a single item cannot add to any
+    score and are dropped.
     """
     packed = materialize(weights.where(F.col("df") > 1).groupBy("idx")
                          .agg(F.collect_list(F.struct("term_id", "weight")).alias("t"))
@@ -115,13 +105,85 @@ def blocked_cosine(weights: DataFrame, k: int | None = None,
                          F.lit(0).alias("side"), *item)
     right = with_b.select(F.explode(F.sequence(F.lit(0), F.col("b"))).alias("bi"), F.col("b").alias("bj"),
                           F.lit(1).alias("side"), *item)
-    pairs = left.unionByName(right).groupBy("bi", "bj").applyInPandas(_block_scorer(k), PAIR_SCHEMA)
-    if k is None:
-        return pairs
-    order = Window.partitionBy("idx").orderBy(F.desc("cosine"), F.asc("other_idx"))
+    return left.unionByName(right).groupBy("bi", "bj").applyInPandas(_score_blocks, PAIR_SCHEMA)
+
+
+def _ranked_terms(weights: DataFrame) -> DataFrame:
+    """Each item's shared terms, rarest first, with what they can still add to a score.
+
+    ``before`` is the number of postings of the item's rarer terms.  ``bound``
+    is the most that this term and all commoner ones can add to the item's
+    cosine with any other: the smaller of the Cauchy-Schwarz bound and the sum
+    of products with each term's greatest weight.
+    """
+    shared = weights.where(F.col("df") > 1).select("idx", "term_id", "df", "weight")
+    tops = shared.groupBy("term_id").agg(F.max("weight").alias("top"))
+    rare_first = Window.partitionBy("idx").orderBy("df", "term_id")
+    onwards = rare_first.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    return shared.join(tops, "term_id").select(
+        "idx", "term_id", "weight",
+        (F.sum("df").over(rare_first) - F.col("df")).alias("before"),
+        F.least(F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(onwards)),
+                F.sum(F.col("weight") * F.col("top")).over(onwards)).alias("bound"))
+
+
+def _met(terms: DataFrame, postings: DataFrame) -> DataFrame:
+    """(idx, other_idx, part): what the given terms add to the cosine of the items that share them."""
+    others = postings.select("term_id", F.col("idx").alias("other_idx"), F.col("weight").alias("other_weight"))
+    return (terms.join(others, "term_id").where(F.col("idx") != F.col("other_idx"))
+            .groupBy("idx", "other_idx").agg(F.sum(F.col("weight") * F.col("other_weight")).alias("part")))
+
+
+def _completed(pairs: DataFrame, left_out: DataFrame, postings: DataFrame) -> DataFrame:
+    """Add what the terms ``left_out`` so far give to each pair: (idx, other_idx, cosine)."""
+    others = postings.select("term_id", F.col("idx").alias("other_idx"), F.col("weight").alias("other_weight"))
+    more = (pairs.select("idx", "other_idx").join(left_out.select("idx", "term_id", "weight"), "idx")
+            .join(others, ["other_idx", "term_id"])
+            .select("idx", "other_idx", (F.col("weight") * F.col("other_weight")).alias("part")))
+    return (pairs.select("idx", "other_idx", "part").unionByName(more)
+            .groupBy("idx", "other_idx").agg(F.round(F.sum("part"), SCORE_DECIMALS).alias("cosine")))
+
+
+def _best(pairs: DataFrame, score: str, k: int) -> DataFrame:
+    order = Window.partitionBy("idx").orderBy(F.desc(score), F.asc("other_idx"))
     return pairs.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
 
 
+def candidate_pairs(postings: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
+    """The pairs that may be among an item's ``k`` best, and each item's terms not yet counted in them.
+
+    A first look at each item's rarest terms finds ``k`` good neighbours; the
+    lowest of their cosines is the item's floor.  Commoner terms whose bound
+    stays under the floor cannot lift a new neighbour into the best ``k``, so
+    their long posting lists are never read for that item.  Pairs that stay
+    under the floor even with the bound of the terms left out go as well.
+    """
+    first = F.col("before") < SEED_POSTINGS * k
+    seeds = _best(_met(postings.where(first), postings), "part", k)
+    floors = (_completed(seeds, postings.where(~first), postings)
+              .groupBy("idx").agg(F.count(F.lit(1)).alias("found"), F.min("cosine").alias("floor"))
+              .where(F.col("found") == k).select("idx", (F.col("floor") - 2 * 10 ** -SCORE_DECIMALS).alias("floor")))
+    judged = materialize(postings.join(floors, "idx", "left").withColumn("floor", F.coalesce("floor", F.lit(0.0))))
+    needed = F.col("bound") >= F.col("floor")
+    left_out = judged.where(~needed)
+    rest = judged.groupBy("idx").agg(F.max("floor").alias("floor"),
+                                     F.coalesce(F.max(F.when(~needed, F.col("bound"))), F.lit(0.0)).alias("rest"))
+    pairs = (_met(judged.where(needed), postings).join(rest, "idx")
+             .where(F.col("part") + F.col("rest") >= F.col("floor")).select("idx", "other_idx", "part"))
+    return pairs, left_out
+
+
+def nearest_by_cosine(weights: DataFrame, k: int) -> DataFrame:
+    """Each item's ``k`` best cosines (ties to the smaller idx), exact, through an inverted index.
+
+    Work follows the posting lists of the terms that can decide the best
+    ``k``, not the number of item pairs.
+    """
+    postings = materialize(_ranked_terms(weights))
+    pairs, left_out = candidate_pairs(postings, k)
+    return _best(_completed(materialize(pairs), left_out, postings).where(F.col("cosine") > 0), "cosine", k)
+
+
 def cosine_pairs(movies: DataFrame, stop_words: Sequence[str] = DEFAULT_STOP_WORDS) -> DataFrame:
     """Every ordered pair of distinct items with cosine > 0 (rounded to 6 places)."""
     return blocked_cosine(tfidf_weights(movies, stop_words))
@@ -130,7 +192,7 @@ def cosine_pairs(movies: DataFrame, stop_words: Sequence[str] = DEFAULT_STOP_WOR
 def similar_items(movies: DataFrame, k: int = SIMILAR_K,
                   stop_words: Sequence[str] = DEFAULT_STOP_WORDS) -> DataFrame:
     """Each item's ``k`` most similar other items: idx, neighbour_idx, score, rank."""
-    return blocked_cosine(tfidf_weights(movies, stop_words), k=k).select(
+    return nearest_by_cosine(tfidf_weights(movies, stop_words), k).select(
         "idx", F.col("other_idx").alias("neighbour_idx"), F.col("cosine").alias("score"), "rank")
 
 

@@ -5,10 +5,12 @@ from __future__ import annotations
 import uuid
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from reelrank.operators import als, facets as fa, recency as rec, similarity as sim
 from reelrank.operators.sequence import number_in_order
+from reelrank.plans.common import materialize
 from reelrank.session import run_dir
 from reelrank.sinks.files import packed_rows, ragged_lines, write_csv
 from reelrank.sinks.tables import publish_replace, publish_upsert, read_published
@@ -30,22 +32,45 @@ def test_cosine_symmetric_and_bounded(spark, sf_dir):
     assert pairs.where("cosine <= 0 OR cosine > 1.000001").count() == 0
 
 
-@pytest.mark.parametrize("block_items", [7, 50, 100000])
-def test_blocked_top_k_equals_brute_force(spark, sf_dir, block_items):
-    weights = sim.tfidf_weights(t.movies(spark, sf_dir))
+def brute_cosines(weights):
     w = weights.select("idx", "term", "weight")
-    brute = (w.alias("a").join(w.alias("b"), "term")
-             .where("a.idx <> b.idx")
-             .groupBy(F.col("a.idx").alias("idx"), F.col("b.idx").alias("other_idx"))
-             .agg(F.round(F.sum(F.col("a.weight") * F.col("b.weight")), 6).alias("cosine"))
-             .where("cosine > 0"))
-    from pyspark.sql import Window
+    return (w.alias("a").join(w.alias("b"), "term")
+            .where("a.idx <> b.idx")
+            .groupBy(F.col("a.idx").alias("idx"), F.col("b.idx").alias("other_idx"))
+            .agg(F.round(F.sum(F.col("a.weight") * F.col("b.weight")), 6).alias("cosine"))
+            .where("cosine > 0"))
+
+
+def tuples(df, *columns):
+    return sorted(tuple(r) for r in df.select(*columns).collect())
+
+
+@pytest.mark.parametrize("block_items", [7, 100000])
+def test_blocked_pairs_equal_brute_force(spark, sf_dir, block_items):
+    weights = sim.tfidf_weights(t.movies(spark, sf_dir))
+    columns = ("idx", "other_idx", "cosine")
+    assert tuples(sim.blocked_cosine(weights, block_items), *columns) == tuples(brute_cosines(weights), *columns)
+
+
+@pytest.mark.parametrize("k", [1, 5, 300])
+def test_nearest_items_equal_brute_force(spark, sf_dir, k):
+    weights = sim.tfidf_weights(t.movies(spark, sf_dir))
     order = Window.partitionBy("idx").orderBy(F.desc("cosine"), "other_idx")
-    brute_top = brute.withColumn("rank", F.row_number().over(order)).where("rank <= 5")
-    blocked = sim.blocked_cosine(weights, k=5, block_items=block_items)
-    a = sorted(tuple(r) for r in brute_top.select("idx", "other_idx", "cosine", "rank").collect())
-    b = sorted(tuple(r) for r in blocked.select("idx", "other_idx", "cosine", "rank").collect())
-    assert a == b
+    best = brute_cosines(weights).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    columns = ("idx", "other_idx", "cosine", "rank")
+    assert tuples(sim.nearest_by_cosine(weights, k), *columns) == tuples(best, *columns)
+
+
+def test_nearest_items_skip_pairs_that_share_only_common_words(spark):
+    """600 made-up movies in series of six; all of them share one genre."""
+    movies = spark.range(600).selectExpr(
+        "id AS idx", "concat('series', id div 6, ' part', id % 6) AS title", "'drama' AS genres",
+        "concat('director', id div 6) AS directors", "CAST(NULL AS STRING) AS writers")
+    weights = materialize(sim.tfidf_weights(movies))
+    pairs, _ = sim.candidate_pairs(materialize(sim._ranked_terms(weights)), 5)
+    assert pairs.count() < 600 * 599 / 20
+    best = sim.nearest_by_cosine(weights, 5)
+    assert best.count() == 3000 and best.where("idx div 6 <> other_idx div 6").count() == 0
 
 
 def test_tfidf_rows_are_unit_length(spark, sf_dir):
