@@ -13,13 +13,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.llm.common import SPACE, documents, keeps_columns, slices, split_words, spread
 
 DOCS_PER_LANGUAGE = 5_000
-WORDS_PER_LANGUAGE = 20_000
 LONGEST_NGRAM = 4
 UNKNOWN = "und"
 EDGES = r"^[^\pL]+|[^\pL]+$"
@@ -56,12 +55,12 @@ def _ngrams(words: pa.Array) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     return owner, ends, out
 
 
-def train(labelled: DataFrame, max_docs: int = DOCS_PER_LANGUAGE, max_words: int = WORDS_PER_LANGUAGE) -> LanguageModel:
+def train(labelled: DataFrame, max_docs: int = DOCS_PER_LANGUAGE) -> LanguageModel:
     """Fit a model on rows with text and lang; rows with a null in either teach nothing.
 
     Of each language, about ``max_docs`` documents are counted, or all if there
-    are fewer, and the ``max_words`` most frequent words are kept.  Both bounds
-    hold whatever the size of the table, so the model stays a few megabytes.
+    are fewer, with all their words.  The bound holds whatever the size of the
+    table, so the model grows with these documents only.
     The documents are chosen by the hash of ``doc_id``, so copies of a text are
     drawn one by one; without that column, by the hash of the text.
     """
@@ -69,10 +68,8 @@ def train(labelled: DataFrame, max_docs: int = DOCS_PER_LANGUAGE, max_words: int
     shares = labelled.groupBy("lang").agg((F.lit(max_docs) / F.count(F.lit(1)) * (1 << 30)).alias("_share"))
     drawn = F.pmod(F.xxhash64("doc_id" if "doc_id" in labelled.columns else "text"), F.lit(1 << 30)) < F.col("_share")
     words = spread(labelled.join(F.broadcast(shares), "lang").where(drawn).select("lang", "text")).select("lang", F.explode(F.split(F.lower("text"), SPACE)).alias("word"))
-    counts = (words.withColumn("word", F.regexp_replace("word", r"^\P{L}+|\P{L}+$", "")).where("word != ''")
-              .groupBy("lang", "word").count())
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    rows = counts.withColumn("rank", rank).where(F.col("rank") <= max_words).select("lang", "word", "count").toPandas()
+    rows = (words.withColumn("word", F.regexp_replace("word", r"^\P{L}+|\P{L}+$", "")).where("word != ''")
+            .groupBy("lang", "word").count().toPandas().sort_values(["lang", "word"], ignore_index=True))
 
     languages = sorted(rows["lang"].unique())
     lang = np.searchsorted(languages, rows["lang"].to_numpy(object)) if len(rows) else np.zeros(0, int)
@@ -84,7 +81,7 @@ def train(labelled: DataFrame, max_docs: int = DOCS_PER_LANGUAGE, max_words: int
         np.add.at(table, (at, langs), weights)
         return distinct, np.log(table / table.sum(0)).astype(np.float32)
 
-    words, word_scores = scores(rows["word"].to_numpy(str), lang, count)
+    words, word_scores = scores(rows["word"].to_numpy(object), lang, count)
     owner, _, grams = _ngrams(pa.array(rows["word"], pa.string())) if len(rows) else (np.zeros(0, int), None, [])
     parts = [(g[g != 0], owner[g != 0]) for g in grams]
     keys = np.concatenate([k for k, _ in parts]) if parts else np.zeros(0, np.uint64)

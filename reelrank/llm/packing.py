@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import os
 import zlib
-from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator
 
@@ -119,6 +118,32 @@ def solve_configurations(counts: np.ndarray, capacity: int, rounds: int = ROUNDS
     return uses
 
 
+def _best_fit(counts: np.ndarray, capacity: int) -> Counter:
+    """Best fit, longest first: each piece goes where it leaves the least room.
+
+    Sequences with equal contents are handled as one entry with a count, so the
+    work depends on the number of lengths, not of pieces.
+    """
+    opened: Counter = Counter()
+    for length in range(capacity, 0, -1):
+        n = int(counts[length])
+        for room, lengths in [*sorted(key for key in opened if key[0] >= length), (capacity, ())]:
+            if n == 0:
+                break
+            each = room // length  # a sequence just used is the tightest one, until it is full
+            there = opened.pop((room, lengths), n)
+            full = min(there, n // each)
+            rest = n - full * each if full < there else 0
+            for times, pieces in ((full, each), (int(rest > 0), rest), (there - full - int(rest > 0), 0)):
+                if times and (pieces or lengths):
+                    opened[room - pieces * length, lengths + (length,) * pieces] += times
+            n -= full * each + rest
+    total: Counter = Counter()
+    for (_, lengths), times in opened.items():
+        total[lengths] += times
+    return total
+
+
 def plan_sequences(counts: np.ndarray, capacity: int = CAPACITY) -> list[tuple[tuple[int, ...], int]]:
     """Whole sequences for all pieces: (lengths in a sequence, how many such sequences).
 
@@ -138,19 +163,7 @@ def plan_sequences(counts: np.ndarray, capacity: int = CAPACITY) -> list[tuple[t
                     left[x] -= n * times
         if before - left.sum() < before // 4:
             break
-    # Best fit, longest first, for the rest.
-    rooms: list[tuple[int, int]] = []
-    bins: list[list[int]] = []
-    for length in range(capacity, 0, -1):
-        for _ in range(int(left[length])):
-            at = bisect_left(rooms, (length, -1))
-            room, k = rooms.pop(at) if at < len(rooms) else (capacity, len(bins))
-            if k == len(bins):
-                bins.append([])
-            bins[k].append(length)
-            if room > length:
-                insort(rooms, (room - length, k))
-    plan.update(tuple(b) for b in bins)
+    plan.update(_best_fit(left, capacity))
     return sorted(plan.items(), reverse=True)
 
 

@@ -133,6 +133,41 @@ def test_plan_uses_every_piece():
     assert (used == counts).all() and sum(t for _, t in plan) <= 60_700
 
 
+def test_plan_for_many_pieces_takes_no_longer():
+    """Few short pieces beside very many long ones leave most of them to the final best fit."""
+    counts = np.zeros(1025, np.int64)
+    counts[[600, 300]] = [100_000_000, 1_000_000]
+    plan = packing.plan_sequences(counts)
+    assert sum(times * lengths.count(600) for lengths, times in plan) == 100_000_000
+    assert sum(times * lengths.count(300) for lengths, times in plan) == 1_000_000
+    assert sum(times for _, times in plan) <= 100_010_000
+
+
+def test_best_fit_by_counts_equals_best_fit_by_piece():
+    rng = np.random.default_rng(5)
+    for _ in range(100):
+        capacity = int(rng.integers(3, 30))
+        counts = np.append(0, rng.integers(0, 6, capacity) * (rng.random(capacity) < 0.5))
+        bins = []
+        for length in np.repeat(np.arange(capacity + 1), counts)[::-1].tolist():
+            fits = [b for b in bins if sum(b) + length <= capacity]
+            if not fits:
+                fits = [[]]
+                bins.append(fits[0])
+            max(fits, key=sum).append(length)
+        placed = list(packing._best_fit(counts, capacity).elements())
+        # Sequences with equal room may swap places, which leaves the same sums.
+        assert sorted(map(sum, placed)) == sorted(map(sum, bins))
+        assert sorted(itertools.chain(*placed)) == sorted(itertools.chain(*bins))
+
+
+def test_rare_words_of_the_sample_stay_known(spark):
+    """30,000 made-up words that occur once each, beside one frequent word."""
+    rare = " ".join("w" + "".join(chr(97 + int(d)) for d in str(i)) for i in range(30_000))
+    rows = spark.createDataFrame([(1, rare + " und" * 50, "de"), (2, "and " * 50, "en")], "doc_id long, text string, lang string")
+    assert len(language.train(rows).words) == 30_002
+
+
 def test_near_groups_match_brute_force(docs):
     rows = simhash.near_groups(docs).collect()
     def plain(text):
