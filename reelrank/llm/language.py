@@ -20,6 +20,7 @@ from reelrank.llm.common import SPACE, documents, keeps_columns, slices, split_w
 
 DOCS_PER_LANGUAGE = 5_000
 LONGEST_NGRAM = 4
+WORDS_AT_ONCE = 50_000
 UNKNOWN = "und"
 EDGES = r"^[^\pL]+|[^\pL]+$"
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -69,25 +70,32 @@ def train(labelled: DataFrame, max_docs: int = DOCS_PER_LANGUAGE) -> LanguageMod
     drawn = F.pmod(F.xxhash64("doc_id" if "doc_id" in labelled.columns else "text"), F.lit(1 << 30)) < F.col("_share")
     words = spread(labelled.join(F.broadcast(shares), "lang").where(drawn).select("lang", "text")).select("lang", F.explode(F.split(F.lower("text"), SPACE)).alias("word"))
     rows = (words.withColumn("word", F.regexp_replace("word", r"^\P{L}+|\P{L}+$", "")).where("word != ''")
-            .groupBy("lang", "word").count().toPandas().sort_values(["lang", "word"], ignore_index=True))
-
-    languages = sorted(rows["lang"].unique())
-    lang = np.searchsorted(languages, rows["lang"].to_numpy(object)) if len(rows) else np.zeros(0, int)
-    count = rows["count"].to_numpy(np.float64)
-
-    def scores(keys: np.ndarray, langs: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        distinct, at = np.unique(keys, return_inverse=True)
-        table = np.full((len(distinct), len(languages)), 0.5)
-        np.add.at(table, (at, langs), weights)
-        return distinct, np.log(table / table.sum(0)).astype(np.float32)
-
-    words, word_scores = scores(rows["word"].to_numpy(object), lang, count)
-    owner, _, grams = _ngrams(pa.array(rows["word"], pa.string())) if len(rows) else (np.zeros(0, int), None, [])
-    parts = [(g[g != 0], owner[g != 0]) for g in grams]
-    keys = np.concatenate([k for k, _ in parts]) if parts else np.zeros(0, np.uint64)
-    own = np.concatenate([o for _, o in parts]) if parts else np.zeros(0, int)
-    ngrams, ngram_scores = scores(keys, lang[own], np.log1p(count[own]))
-    return LanguageModel(languages, pa.array(words.tolist(), pa.string()), word_scores, ngrams, ngram_scores)
+            .groupBy("lang", "word").count().toArrow().sort_by([("lang", "ascending"), ("word", "ascending")]).combine_chunks())
+
+    def column(name: str) -> pa.Array:
+        return pa.concat_arrays(rows[name].chunks) if len(rows) else pa.array([], rows[name].type)
+
+    langs, words = column("lang").dictionary_encode(), column("word").dictionary_encode()
+    lang, count = langs.indices.to_numpy(), column("count").to_numpy().astype(np.float64)
+    n = len(langs.dictionary)
+    word_sums = np.zeros((len(words.dictionary), n))
+    np.add.at(word_sums, (words.indices.to_numpy(), lang), count)
+    # Word by word, n-grams take far more room than their sums, so they are added up in parts.
+    ngrams, ngram_sums = np.zeros(0, np.uint64), np.zeros((0, n))
+    for a in range(0, len(rows), WORDS_AT_ONCE):
+        owner, _, grams = _ngrams(column("word").slice(a, WORDS_AT_ONCE))
+        keys = np.concatenate([g[g != 0] for g in grams])
+        own = a + np.concatenate([owner[g != 0] for g in grams])
+        distinct, at = np.unique(np.concatenate([ngrams, keys]), return_inverse=True)
+        sums = np.zeros((len(distinct), n))
+        sums[at[:len(ngrams)]] = ngram_sums
+        np.add.at(sums, (at[len(ngrams):], lang[own]), np.log1p(count[own]))
+        ngrams, ngram_sums = distinct, sums
+
+    def scores(sums: np.ndarray) -> np.ndarray:
+        return np.log((sums + 0.5) / (sums + 0.5).sum(0)).astype(np.float32)
+
+    return LanguageModel(langs.dictionary.to_pylist(), words.dictionary, scores(word_sums), ngrams, scores(ngram_sums))
 
 
 def score_words(model: LanguageModel, words: pa.Array) -> np.ndarray:
