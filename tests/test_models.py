@@ -60,6 +60,16 @@ def test_unknown_ids_are_dropped(spark, model):
     assert [(r.idx_user, r.idx_movie) for r in got] == [(1, 1)]
 
 
+def test_scoring_leaves_the_ratings_in_place(spark, planted, model, capsys):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        als.predict(model, planted).explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    plan = capsys.readouterr().out
+    assert plan.count("BroadcastHashJoin") == 2 and "hashpartitioning" not in plan
+
+
 def test_holdout_report_shape(planted):
     rows = {r.split: r for r in als.holdout_report(planted).collect()}
     assert set(rows) == {"train", "validation", "test"}
