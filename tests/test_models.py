@@ -70,6 +70,11 @@ def test_scoring_leaves_the_ratings_in_place(spark, planted, model, capsys):
     assert plan.count("BroadcastHashJoin") == 2 and "hashpartitioning" not in plan
 
 
+def test_blocks_grow_with_the_ratings():
+    assert als.als_blocks(1_000, 4) == 10 and als.als_blocks(1_000, 24) == 24
+    assert als.als_blocks(600_000_000, 12) == 30
+
+
 def test_holdout_report_shape(planted):
     rows = {r.split: r for r in als.holdout_report(planted).collect()}
     assert set(rows) == {"train", "validation", "test"}
