@@ -3,6 +3,7 @@ out-of-order input and a restart from the checkpoint."""
 
 from __future__ import annotations
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from reelrank.session import ensure_checkpoint_dir, run_dir
 from reelrank.sinks.tables import read_published
 from reelrank.sources import tables as t
 from reelrank.streaming import events as st
+from reelrank.streaming import state
 from tests.conftest import assert_same_rows, duck_views
 
 
@@ -172,3 +174,14 @@ def test_popular_items_follow_the_topic(spark, sf_dir, landing):
         run(st.read_event_stream(spark, topic)).awaitTermination()
     con = duck_views(sf_dir)
     assert_same_rows(read_published(spark, "popular_items", ns).drop("bucket"), con, LIVE_POPULAR_ITEMS_SQL)
+
+
+def test_only_the_latest_watches_of_a_batch_are_looked_at():
+    """Made-up watches: 100 times with two events each, and a rating."""
+    frame = pd.DataFrame({"idx_movie": range(201), "movie_id": [None, *["m"] * 200], "time": [i // 2 for i in range(201)],
+                          "type_event": ["watched"] * 200 + ["rating"], "received": 0, "msg_offset": range(201), "value": 5.0})
+    found = state.new_watches(frame, 3)
+    assert [w["time"] for w in found] == [97, 97, 98, 98, 99, 99]
+    assert state.latest_watches(found, 3) == state.latest_watches(state.new_watches(frame, 100), 3)
+    assert state.new_watches(frame, 100)[0]["movie_id"] is None
+    assert state.new_ratings(frame)["idx_movie"].tolist() == [200]
