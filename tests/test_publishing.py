@@ -131,6 +131,11 @@ def test_doubles_in_plain_notation(spark):
     assert all(float(r.t) == r.v and "E" not in r.t for r in got) and got[0].t == "0." + "0" * 19 + "1"
 
 
+def test_plain_numbers_are_not_taken_apart(spark):
+    """Only what stands before the first THEN is computed for every number."""
+    assert "regexp" not in str(plain_double("v")).split(" THEN ")[0]
+
+
 def test_trending_crawl_uses_all_charts(spark, data_root):
     feed = crawl.crawl_trending_items(spark, f"{data_root}/sf0.1")
     assert 0 < feed.count() == feed.select("id").distinct().count()
