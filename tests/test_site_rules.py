@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 
 from reelrank.operators import crawl as cr
-from reelrank.operators.elements import Page
+from reelrank.operators.elements import PAGES_AT_ONCE, Page, _selecting, rule
 from reelrank.operators.site_crawl import crawl_by_rules, extract_by_rules
 
 A, B = "https://a.test", "https://b.test"
@@ -86,3 +87,12 @@ def test_unquoted_and_unusual_markup(spark):
     assert [tuple(r)[2:] for r in cr.extract_listing(pages).collect()] == [("mv1", "One", "/title/mv1/", "2001")]
     assert [r["next_url"] for r in cr.next_pages(pages).collect()] == [f"{site}/search/title?p=2"]
     assert [tuple(r) for r in cr.extract_chart(pages).collect()] == [(2, "7", "Tom & Al")]
+
+
+def test_pages_are_taken_apart_a_few_at_a_time():
+    n = 2 * PAGES_AT_ONCE + 1
+    batch = pa.RecordBatch.from_pydict({"page_id": list(range(n)), "html": [f"<a>{i}</a>" for i in range(n)]})
+    found = list(_selecting(lambda part: [[rule(1, "a")]] * len(part))(iter([batch])))
+    assert max(map(len, found)) <= PAGES_AT_ONCE
+    rows = pa.Table.from_batches(found).to_pylist()
+    assert [(r["page_id"], r["found"][0]["text"]) for r in rows] == [(i, str(i)) for i in range(n)]
