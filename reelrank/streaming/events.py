@@ -87,10 +87,10 @@ def event_writer(store: str, rejects: str):
     done: list[int] = []
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        parsed = parse_events(_spread(batch)).persist()
+        # Written, not cached: a cached partition is many times its split of the topic, and one task reads it whole.
+        parsed = materialize(parse_events(_spread(batch)))
         _append(rejected_messages(parsed), rejects, epoch_id, not done)
         _append(with_day(accepted_events(parsed)), store, epoch_id, not done, ("day",))
-        parsed.unpersist()
         done[:] = [epoch_id]
 
     return write

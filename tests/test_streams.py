@@ -185,3 +185,11 @@ def test_only_the_latest_watches_of_a_batch_are_looked_at():
     assert state.latest_watches(found, 3) == state.latest_watches(state.new_watches(frame, 100), 3)
     assert state.new_watches(frame, 100)[0]["movie_id"] is None
     assert state.new_ratings(frame)["idx_movie"].tolist() == [200]
+
+
+def test_parsed_messages_are_read_back_in_splits(spark, sf_dir, monkeypatch):
+    base, append, read = run_dir(spark, "written"), st._append, []
+    monkeypatch.setattr(st, "_append", lambda rows, *rest: (read.append(rows.inputFiles()), append(rows, *rest)))
+    topic = t.event_messages(spark, sf_dir).limit(100)
+    st.event_writer(base + "/events", base + "/rejects")(topic, 0)
+    assert read[0] and read[0] == read[1] and not set(read[0]) & set(topic.inputFiles())
