@@ -3,6 +3,7 @@ rankings and recent actions."""
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +18,20 @@ from reelrank.sinks.tables import publish_replace, publish_upsert
 from reelrank.sources import tables as t
 
 ITEM_COUNT_SCHEMA = "idx_movie BIGINT, views BIGINT"
+# A task that counts facet values holds about 140 bytes a rating for the actors alone.
+RATINGS_PER_TASK = 4_000_000
 
 
 def spread_ratings(spark: SparkSession, data_dir: str):
     """Ratings for the facet jobs, which multiply each row by the item's facet
-    values: a thinly split file is first spread over the cores."""
-    return spread(t.ratings(spark, data_dir))
+    values: a thinly split file is first spread over the cores, and large splits
+    over enough tasks to bound what each of them counts."""
+    ratings = t.ratings(spark, data_dir)
+    tasks = math.ceil(ratings.count() / RATINGS_PER_TASK)
+    if tasks <= ratings.rdd.getNumPartitions():
+        return spread(ratings)
+    # A user's ratings meet in a few tasks, which sum most counts before they are shuffled.
+    return ratings.repartition(max(tasks, spark.sparkContext.defaultParallelism), "idx_user", F.pmod("idx_movie", F.lit(4)))
 
 
 def popular_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelrank.operators import events as ev, facets as fa, popularity as pop, recency as rec
 from reelrank.operators.joins import bounded_broadcast
+from reelrank.plans import ranking
 from reelrank.sources import tables as t
 
 
@@ -47,3 +48,10 @@ def test_broadcasts_are_bounded_by_rows_and_bytes(spark):
     assert hinted(bounded_broadcast(side))
     assert not hinted(bounded_broadcast(side, max_bytes=100_000)) and not hinted(bounded_broadcast(side, max_rows=99))
     assert hinted(bounded_broadcast(side.where("id < 0"), max_rows=0))
+
+
+def test_facet_jobs_bound_the_ratings_of_a_task(spark, sf_dir, monkeypatch):
+    ratings = t.ratings(spark, sf_dir)
+    monkeypatch.setattr(ranking, "RATINGS_PER_TASK", ratings.count() // 50)
+    dealt = ranking.spread_ratings(spark, sf_dir)
+    assert dealt.rdd.getNumPartitions() >= 50 and dealt.exceptAll(ratings).isEmpty() and dealt.count() == ratings.count()
