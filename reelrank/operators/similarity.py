@@ -4,10 +4,12 @@ each item's nearest neighbours."""
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +26,15 @@ SCORE_DECIMALS = 6
 BLOCK_ITEMS = 1500
 # Postings of an item's rarest terms that are read first, as a multiple of the neighbours wanted.
 SEED_POSTINGS = 20
+# Longest posting lists that are also kept as one weight per item.
+COMMON_TERMS = 32
+# Postings that a task holds as lists (about 100 bytes each), and those of the items it finds neighbours for.
+PART_POSTINGS = 10_000_000
+SHARE_POSTINGS = 2_000_000
+# Items whose neighbours form one batch of rows.
+ASKED_AT_ONCE = 5_000
+# Scores closer than this may be equal once rounded.
+SLACK = 2 * 10 ** -SCORE_DECIMALS
 
 PAIR_SCHEMA = T.StructType([
     T.StructField("idx", T.LongType()),
@@ -127,61 +138,131 @@ def _ranked_terms(weights: DataFrame) -> DataFrame:
                 F.sum(F.col("weight") * F.col("top")).over(onwards)).alias("bound"))
 
 
-def _met(terms: DataFrame, postings: DataFrame) -> DataFrame:
-    """(idx, other_idx, part): what the given terms add to the cosine of the items that share them."""
-    others = postings.select("term_id", F.col("idx").alias("other_idx"), F.col("weight").alias("other_weight"))
-    return (terms.join(others, "term_id").where(F.col("idx") != F.col("other_idx"))
-            .groupBy("idx", "other_idx").agg(F.sum(F.col("weight") * F.col("other_weight")).alias("part")))
-
-
-def _completed(pairs: DataFrame, left_out: DataFrame, postings: DataFrame) -> DataFrame:
-    """Add what the terms ``left_out`` so far give to each pair: (idx, other_idx, cosine)."""
-    others = postings.select("term_id", F.col("idx").alias("other_idx"), F.col("weight").alias("other_weight"))
-    more = (pairs.select("idx", "other_idx").join(left_out.select("idx", "term_id", "weight"), "idx")
-            .join(others, ["other_idx", "term_id"])
-            .select("idx", "other_idx", (F.col("weight") * F.col("other_weight")).alias("part")))
-    return (pairs.select("idx", "other_idx", "part").unionByName(more)
-            .groupBy("idx", "other_idx").agg(F.round(F.sum("part"), SCORE_DECIMALS).alias("cosine")))
-
-
 def _best(pairs: DataFrame, score: str, k: int) -> DataFrame:
     order = Window.partitionBy("idx").orderBy(F.desc(score), F.asc("other_idx"))
     return pairs.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
 
 
-def candidate_pairs(postings: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
-    """The pairs that may be among an item's ``k`` best, and each item's terms not yet counted in them.
+class PostingLists:
+    """Items by term, for the neighbours of one item after another.
 
-    A first look at each item's rarest terms finds ``k`` good neighbours; the
-    lowest of their cosines is the item's floor.  Commoner terms whose bound
-    stays under the floor cannot lift a new neighbour into the best ``k``, so
-    their long posting lists are never read for that item.  Pairs that stay
-    under the floor even with the bound of the terms left out go as well.
+    The longest lists are also kept as one weight per item, so that single
+    items can be looked up in them.
     """
-    first = F.col("before") < SEED_POSTINGS * k
-    seeds = _best(_met(postings.where(first), postings), "part", k)
-    floors = (_completed(seeds, postings.where(~first), postings)
-              .groupBy("idx").agg(F.count(F.lit(1)).alias("found"), F.min("cosine").alias("floor"))
-              .where(F.col("found") == k).select("idx", (F.col("floor") - 2 * 10 ** -SCORE_DECIMALS).alias("floor")))
-    judged = materialize(postings.join(floors, "idx", "left").withColumn("floor", F.coalesce("floor", F.lit(0.0))))
-    needed = F.col("bound") >= F.col("floor")
-    left_out = judged.where(~needed)
-    rest = judged.groupBy("idx").agg(F.max("floor").alias("floor"),
-                                     F.coalesce(F.max(F.when(~needed, F.col("bound"))), F.lit(0.0)).alias("rest"))
-    pairs = (_met(judged.where(needed), postings).join(rest, "idx")
-             .where(F.col("part") + F.col("rest") >= F.col("floor")).select("idx", "other_idx", "part"))
-    return pairs, left_out
-
-
-def nearest_by_cosine(weights: DataFrame, k: int) -> DataFrame:
-    """Each item's ``k`` best cosines (ties to the smaller idx), exact, through an inverted index.
-
-    Work follows the posting lists of the terms that can decide the best
-    ``k``, not the number of item pairs.
+
+    def __init__(self, ids: np.ndarray, sizes: np.ndarray, terms: np.ndarray, weights: np.ndarray):
+        self.ids = ids
+        order = np.argsort(terms, kind="stable")
+        self.items, self.weights = np.repeat(np.arange(len(ids)), sizes)[order], weights[order]
+        self.terms, starts = np.unique(terms[order], return_index=True)
+        self.ends = np.append(starts, len(terms))
+        self.sums = np.zeros(len(ids))
+        self.common = {}
+        for at in np.argsort(-np.diff(self.ends), kind="stable")[:COMMON_TERMS].tolist():
+            self.common[at] = np.zeros(len(ids))
+            self.common[at][self.items[self.ends[at]:self.ends[at + 1]]] = self.weights[self.ends[at]:self.ends[at + 1]]
+
+    def _add(self, at: int, weight: float) -> int:
+        listed = slice(self.ends[at], self.ends[at + 1])
+        self.sums[self.items[listed]] += weight * self.weights[listed]
+        return listed.stop - listed.start
+
+    def nearest(self, idx: int, terms: np.ndarray, weights: np.ndarray, bounds: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and cosines of the ``k`` items nearest to one whose terms come rarest first.
+
+        The ``k``-th best sum so far is the floor.  Once all further terms
+        together stay under it, they cannot lift a new item into the best
+        ``k``: they are only looked up for the items that can still reach it.
+        """
+        at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
+        found = self.terms[at] == terms
+        at, weights, bounds = at[found].tolist(), weights[found].tolist(), bounds[found].tolist()
+        self.sums.fill(0)
+        own = np.searchsorted(self.ids, idx)
+        own = slice(own, own + int(own < len(self.ids) and self.ids[own] == idx))
+        floor, read, next_look, done = 0.0, 0, SEED_POSTINGS * k, 0
+        while done < len(at) and bounds[done] >= floor - SLACK:
+            read += self._add(at[done], weights[done])
+            done += 1
+            if read >= next_look:
+                next_look = 4 * read
+                self.sums[own] = 0
+                above = self.sums[self.sums > floor]
+                if len(above) >= k:
+                    floor = np.partition(above, -k)[-k]
+        self.sums[own] = 0
+        rest = bounds[done] if done < len(at) else 0.0
+        near = np.flatnonzero(self.sums > max(floor - rest - SLACK, 0))
+        for term, weight in zip(at[done:], weights[done:]):
+            if term not in self.common:
+                self._add(term, weight)
+        cosines = self.sums[near]
+        for term, weight in zip(at[done:], weights[done:]):
+            if term in self.common:
+                cosines += weight * self.common[term][near]
+        cosines = cosines.round(SCORE_DECIMALS)
+        if len(near) > k:
+            kept = cosines >= np.partition(cosines, -k)[-k]
+            near, cosines = near[kept], cosines[kept]
+        near, cosines = near[cosines > 0], cosines[cosines > 0]
+        order = np.lexsort((near, -cosines))[:k]  # ids ascend with their places
+        return self.ids[near[order]], cosines[order]
+
+
+def _nearest_in_part(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """The best pairs between the items asked for and the listed ones of one partition."""
+    held = list(batches)
+    if not held:
+        return
+    rows = pa.Table.from_batches(held)
+    listed, asked = rows.filter(pc.invert(rows["asked"])).sort_by("idx"), rows.filter(rows["asked"])
+    if not len(listed) or not len(asked):
+        return
+    flat = lambda table, name: table[name].combine_chunks().flatten().to_numpy()
+    lists = PostingLists(listed["idx"].to_numpy(), pc.list_value_length(listed["terms"]).to_numpy(),
+                         flat(listed, "terms"), flat(listed, "weights"))
+    ends = np.append(0, np.cumsum(pc.list_value_length(asked["terms"]).to_numpy()))
+    ids, columns = asked["idx"].to_numpy(), [flat(asked, name) for name in ("terms", "weights", "bounds")]
+    for start in range(0, len(ids), ASKED_AT_ONCE):
+        some = range(start, min(start + ASKED_AT_ONCE, len(ids)))
+        best = [lists.nearest(ids[i], *(c[ends[i]:ends[i + 1]] for c in columns), k) for i in some]
+        sizes = [len(others) for others, _ in best]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.repeat(ids[some.start:some.stop], sizes)), pa.array(np.concatenate([others for others, _ in best])),
+             pa.array(np.concatenate([cosines for _, cosines in best])),
+             pa.array(np.concatenate([np.arange(1, n + 1, dtype=np.int32) for n in sizes]))],
+            names=["idx", "other_idx", "cosine", "rank"])
+
+
+def candidate_pairs(postings: DataFrame, k: int, part_postings: int = PART_POSTINGS) -> tuple[DataFrame, int]:
+    """Each item's ``k`` best pairs within every part of the catalog, and the number of parts.
+
+    A part's posting lists fit one task.  Every task gets the lists of a part
+    and a share of the items, so what is shuffled follows the catalog and the
+    number of shares, not the number of item pairs.
     """
-    postings = materialize(_ranked_terms(weights))
-    pairs, left_out = candidate_pairs(postings, k)
-    return _best(_completed(materialize(pairs), left_out, postings).where(F.col("cosine") > 0), "cosine", k)
+    ranked = F.sort_array(F.collect_list(F.struct("before", "term_id", "weight", "bound")))  # rarest first
+    packed = materialize(postings.groupBy("idx").agg(ranked.alias("t"))
+                         .select("idx", F.col("t.term_id").alias("terms"), F.col("t.weight").alias("weights"),
+                                 F.col("t.bound").alias("bounds")))
+    size = packed.agg(F.coalesce(F.sum(F.size("terms")), F.lit(0))).first()[0]
+    parts = max(1, math.ceil(size / part_postings))
+    shares = max(packed.sparkSession.sparkContext.defaultParallelism, math.ceil(size / SHARE_POSTINGS))
+    dealt = lambda n: F.pmod(F.xxhash64("idx"), F.lit(n)).cast("int")
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    asked = packed.select(dealt(shares).alias("share"), each(parts).alias("part"), F.lit(True).alias("asked"), "idx", "terms", "weights", "bounds")
+    listed = packed.select(each(shares).alias("share"), dealt(parts).alias("part"), F.lit(False).alias("asked"), "idx", "terms", "weights",
+                           F.array().cast("array<double>").alias("bounds"))
+    placed = asked.unionByName(listed).repartitionById(shares * parts, F.col("share") * parts + F.col("part"))
+    pairs = placed.drop("share", "part").mapInArrow(
+        lambda batches: _nearest_in_part(batches, k), "idx long, other_idx long, cosine double, rank int")
+    return pairs, parts
+
+
+def nearest_by_cosine(weights: DataFrame, k: int, part_postings: int = PART_POSTINGS) -> DataFrame:
+    """Each item's ``k`` best cosines (ties to the smaller idx), exact, through an inverted index."""
+    pairs, parts = candidate_pairs(_ranked_terms(weights), k, part_postings)
+    return pairs if parts == 1 else _best(pairs, "cosine", k)
 
 
 def cosine_pairs(movies: DataFrame, stop_words: Sequence[str] = DEFAULT_STOP_WORDS) -> DataFrame:

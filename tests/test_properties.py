@@ -61,6 +61,17 @@ def test_nearest_items_equal_brute_force(spark, sf_dir, k):
     assert tuples(sim.nearest_by_cosine(weights, k), *columns) == tuples(best, *columns)
 
 
+def test_nearest_items_of_a_catalog_in_parts(spark, sf_dir):
+    """No more than the best pairs of each part leave the tasks, and together they hold the best of all."""
+    weights = materialize(sim.tfidf_weights(t.movies(spark, sf_dir)))
+    pairs, parts = sim.candidate_pairs(sim._ranked_terms(weights), 5, part_postings=3000)
+    assert parts > 1 and pairs.count() <= 5 * parts * weights.select("idx").distinct().count()
+    order = Window.partitionBy("idx").orderBy(F.desc("cosine"), "other_idx")
+    best = brute_cosines(weights).withColumn("rank", F.row_number().over(order)).where("rank <= 5")
+    columns = ("idx", "other_idx", "cosine", "rank")
+    assert tuples(sim.nearest_by_cosine(weights, 5, part_postings=3000), *columns) == tuples(best, *columns)
+
+
 def test_nearest_items_skip_pairs_that_share_only_common_words(spark):
     """600 made-up movies in series of six; all of them share one genre."""
     movies = spark.range(600).selectExpr(
