@@ -36,6 +36,9 @@ COVERED_PERCENT = 100
 BITMAP_BITS = 1 << 26
 # Bits in one group of Spark's bitmap functions.
 GROUP_BITS = 32768
+# Bits by which pairs and triples are told apart while they are counted. The bytes above them are zero, which
+# shuffles cheaply; two that share a hash can only be marked for nothing.
+HASH_BITS = 40
 # Sequences in a hash container before it bursts, and in a task before it writes subtrees out.
 CONTAINER_KEYS = 4096
 TASK_KEYS = 300_000
@@ -189,7 +192,7 @@ def count_short(docs: DataFrame, frequent_words: np.ndarray) -> DataFrame:
             known = np.append(_has(shared.value, marks), [False, False])
             for size, (at, hashes) in enumerate(_short(marks, pieces), 2):
                 able = np.all([known[at + i] for i in range(size)], axis=0)
-                found, n = np.unique(hashes[able], return_counts=True)
+                found, n = np.unique(hashes[able] & np.uint64((1 << HASH_BITS) - 1), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["hash", "n"])
 
     # Hardly a hash repeats within a task, so the rows are shuffled before they are summed.
@@ -330,7 +333,7 @@ def collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAST_COU
             .where(F.col("b").isNull() | (F.col("b") * 100 < F.col("a") * covered_percent)))
     order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
     return (kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
-            .select("lang", F.col("rank").cast("long"), "phrase", "a", "cut.l", "cut.r", "n", F.col("cut.score").cast("long")))
+            .select("lang", F.col("rank").cast("long"), "phrase", "a", "cut.l", "cut.r", "n", F.col("cut.score").cast("long").alias("score")))
 
 
 def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -157,6 +157,22 @@ def test_collocations_equal_counting_everything(docs, bits):
     assert phrases.collocations(docs.limit(0)).isEmpty()
 
 
+def test_pairs_and_triples_are_counted_by_short_hashes(docs):
+    """Every word passes as frequent here; each pair and triple keeps its own count."""
+    short = phrases.count_short(docs, np.full(phrases.GROUP_BITS // 8, 255, np.uint8)).collect()
+    want = Counter()
+    for _, text, lang, *_ in made_up_rows():
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", lower(text)):
+            words = re.findall(r"[^\x20\x09]+", piece)
+            want.update((lang or "und", *words[i:i + k]) for k in (2, 3) for i in range(len(words) - k + 1))
+    assert sorted(r["n"] for r in short) == sorted(want.values())
+    assert all(0 <= r["hash"] < 1 << phrases.HASH_BITS for r in short)
+
+
+def test_collocation_columns(docs):
+    assert phrases.collocations(docs, least=4).columns == ["lang", "rank", "phrase", "a", "l", "r", "n", "score"]
+
+
 def test_trie_bursts_and_keeps_its_counts():
     rng = random.Random(4)
     sequences = [np.array(rng.choices(range(6), k=rng.randint(2, 5)), np.uint32).tobytes() for _ in range(3000)]
