@@ -18,8 +18,8 @@ from reelrank.sinks.tables import publish_replace, publish_upsert
 from reelrank.sources import tables as t
 
 ITEM_COUNT_SCHEMA = "idx_movie BIGINT, views BIGINT"
-# A task that counts facet values holds about 140 bytes a rating for the actors alone.
-RATINGS_PER_TASK = 4_000_000
+# A task that counts the values of all facets holds about 300 bytes a rating.
+RATINGS_PER_TASK = 1_000_000
 
 
 def spread_ratings(spark: SparkSession, data_dir: str):

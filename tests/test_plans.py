@@ -55,3 +55,8 @@ def test_facet_jobs_bound_the_ratings_of_a_task(spark, sf_dir, monkeypatch):
     monkeypatch.setattr(ranking, "RATINGS_PER_TASK", ratings.count() // 50)
     dealt = ranking.spread_ratings(spark, sf_dir)
     assert dealt.rdd.getNumPartitions() >= 50 and dealt.exceptAll(ratings).isEmpty() and dealt.count() == ratings.count()
+
+
+def test_a_facet_task_fits_a_small_executor():
+    """At the 300 bytes that a rating takes while its facet values are counted."""
+    assert ranking.RATINGS_PER_TASK * 300 <= 512 << 20
