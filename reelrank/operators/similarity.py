@@ -24,13 +24,11 @@ SIMILAR_K = 28
 SCORE_DECIMALS = 6
 # Items per block in the blocked product; bounds one task's memory.
 BLOCK_ITEMS = 1500
-# Postings of an item's rarest terms that are read first, as a multiple of the neighbours wanted.
+# Postings that are read before the best sums so far are looked at, as a multiple of the neighbours wanted.
 SEED_POSTINGS = 20
-# Longest posting lists that are also kept as one weight per item.
-COMMON_TERMS = 32
-# Postings that a task holds as lists (about 100 bytes each), and those of the items it finds neighbours for.
-PART_POSTINGS = 10_000_000
-SHARE_POSTINGS = 2_000_000
+# Postings that a task holds as lists (about 60 bytes each), and those of the items it finds neighbours for.
+PART_POSTINGS = 16_000_000
+SHARE_POSTINGS = 16_000_000
 # Items whose neighbours form one batch of rows.
 ASKED_AT_ONCE = 5_000
 # Scores closer than this may be equal once rounded.
@@ -120,22 +118,8 @@ def blocked_cosine(weights: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFr
 
 
 def _ranked_terms(weights: DataFrame) -> DataFrame:
-    """Each item's shared terms, rarest first, with what they can still add to a score.
-
-    ``before`` is the number of postings of the item's rarer terms.  ``bound``
-    is the most that this term and all commoner ones can add to the item's
-    cosine with any other: the smaller of the Cauchy-Schwarz bound and the sum
-    of products with each term's greatest weight.
-    """
-    shared = weights.where(F.col("df") > 1).select("idx", "term_id", "df", "weight")
-    tops = shared.groupBy("term_id").agg(F.max("weight").alias("top"))
-    rare_first = Window.partitionBy("idx").orderBy("df", "term_id")
-    onwards = rare_first.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    return shared.join(tops, "term_id").select(
-        "idx", "term_id", "weight",
-        (F.sum("df").over(rare_first) - F.col("df")).alias("before"),
-        F.least(F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(onwards)),
-                F.sum(F.col("weight") * F.col("top")).over(onwards)).alias("bound"))
+    """Each item's shared terms with ``df``, their rank: no other item has the rest."""
+    return weights.where(F.col("df") > 1).select("idx", "df", "term_id", "weight")
 
 
 def _best(pairs: DataFrame, score: str, k: int) -> DataFrame:
@@ -144,63 +128,87 @@ def _best(pairs: DataFrame, score: str, k: int) -> DataFrame:
 
 
 class PostingLists:
-    """Items by term, for the neighbours of one item after another.
+    """Items by term and terms by item, for the neighbours of one item after another.
 
-    The longest lists are also kept as one weight per item, so that single
-    items can be looked up in them.
+    What one search costs follows the postings that it reads, not the number of items.
     """
 
     def __init__(self, ids: np.ndarray, sizes: np.ndarray, terms: np.ndarray, weights: np.ndarray):
-        self.ids = ids
-        order = np.argsort(terms, kind="stable")
+        self.ids, self.own_weights = ids, weights
+        self.own_ends = np.append(0, np.cumsum(sizes))
+        self.terms, self.own_terms = np.unique(terms, return_inverse=True)
+        order = np.argsort(self.own_terms, kind="stable")
         self.items, self.weights = np.repeat(np.arange(len(ids)), sizes)[order], weights[order]
-        self.terms, starts = np.unique(terms[order], return_index=True)
-        self.ends = np.append(starts, len(terms))
-        self.sums = np.zeros(len(ids))
-        self.common = {}
-        for at in np.argsort(-np.diff(self.ends), kind="stable")[:COMMON_TERMS].tolist():
-            self.common[at] = np.zeros(len(ids))
-            self.common[at][self.items[self.ends[at]:self.ends[at + 1]]] = self.weights[self.ends[at]:self.ends[at + 1]]
-
-    def _add(self, at: int, weight: float) -> int:
-        listed = slice(self.ends[at], self.ends[at + 1])
-        self.sums[self.items[listed]] += weight * self.weights[listed]
-        return listed.stop - listed.start
-
-    def nearest(self, idx: int, terms: np.ndarray, weights: np.ndarray, bounds: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and cosines of the ``k`` items nearest to one whose terms come rarest first.
-
-        The ``k``-th best sum so far is the floor.  Once all further terms
-        together stay under it, they cannot lift a new item into the best
-        ``k``: they are only looked up for the items that can still reach it.
-        """
+        self.ends = np.append(0, np.cumsum(np.bincount(self.own_terms)))
+        self.tops = np.maximum.reduceat(self.weights, self.ends[:-1])
+        # Both are zero between searches.
+        self.sums, self.asked = np.zeros(len(ids)), np.zeros(len(self.terms))
+
+    def places(self, terms: np.ndarray) -> np.ndarray:
+        """Where the lists of these terms are, -1 for those that no item has."""
         at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
-        found = self.terms[at] == terms
-        at, weights, bounds = at[found].tolist(), weights[found].tolist(), bounds[found].tolist()
-        self.sums.fill(0)
+        return np.where(self.terms[at] == terms, at, -1)
+
+    def _cosines(self, items: np.ndarray) -> np.ndarray:
+        """Cosines of some items with the one asked for, over all of their terms."""
+        if not len(items):
+            return np.zeros(0)
+        sizes = self.own_ends[items + 1] - self.own_ends[items]
+        starts = np.cumsum(sizes) - sizes
+        own = np.repeat(self.own_ends[items] - starts, sizes) + np.arange(sizes.sum())
+        return np.add.reduceat(self.asked[self.own_terms[own]] * self.own_weights[own], starts)
+
+    def _floor(self, met: np.ndarray, k: int) -> float:
+        """A cosine that at least ``k`` items reach: the ``k``-th best of those with the best sums so far."""
+        if len(met) < k:
+            return 0.0
+        first = min(2 * k, len(met))
+        return np.partition(self._cosines(met[np.argpartition(self.sums[met], -first)[-first:]]), -k)[-k]
+
+    def nearest(self, idx: int, at: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and cosines of the ``k`` items nearest to one whose terms, given by their places, come rarest first.
+
+        Once all further terms together stay under a cosine that ``k`` items
+        reach (by Cauchy-Schwarz, or by each term's greatest weight), they
+        cannot lift a new item into the best ``k``.  From then on they are only
+        looked up for the items that can still get there.
+        """
+        weights, at = weights[at >= 0], at[at >= 0]
+        onwards = lambda values: np.cumsum(values[::-1])[::-1]
+        bounds = np.minimum(np.sqrt(onwards(weights * weights)), onwards(weights * self.tops[at]))
         own = np.searchsorted(self.ids, idx)
         own = slice(own, own + int(own < len(self.ids) and self.ids[own] == idx))
-        floor, read, next_look, done = 0.0, 0, SEED_POSTINGS * k, 0
-        while done < len(at) and bounds[done] >= floor - SLACK:
-            read += self._add(at[done], weights[done])
+        self.sums[own] = -np.inf  # never its own neighbour
+        self.asked[at] = weights
+        met, fresh, done = np.zeros(0, int), [], 0
+        floor, read, next_look = 0.0, 0, SEED_POSTINGS * k
+        lists = list(zip(self.ends[at].tolist(), self.ends[at + 1].tolist(), weights.tolist(), bounds.tolist()))
+        for start, end, weight, bound in lists:
+            if read + end - start >= next_look:
+                next_look = 2 * (read + end - start)
+                met, fresh = np.concatenate([met, *fresh]), []
+                floor = max(floor, self._floor(met, k))
+            if bound < floor - SLACK:
+                break
+            listed = self.items[start:end]
+            sums = self.sums[listed]
+            fresh.append(listed[sums == 0])
+            self.sums[listed] = sums + weight * self.weights[start:end]
+            read += end - start
             done += 1
-            if read >= next_look:
-                next_look = 4 * read
-                self.sums[own] = 0
-                above = self.sums[self.sums > floor]
-                if len(above) >= k:
-                    floor = np.partition(above, -k)[-k]
-        self.sums[own] = 0
-        rest = bounds[done] if done < len(at) else 0.0
-        near = np.flatnonzero(self.sums > max(floor - rest - SLACK, 0))
-        for term, weight in zip(at[done:], weights[done:]):
-            if term not in self.common:
-                self._add(term, weight)
-        cosines = self.sums[near]
-        for term, weight in zip(at[done:], weights[done:]):
-            if term in self.common:
-                cosines += weight * self.common[term][near]
-        cosines = cosines.round(SCORE_DECIMALS)
+        met = np.concatenate([met, *fresh])
+        floor = max(floor, self._floor(met, k))
+        near = np.sort(met[self.sums[met] > floor - (bounds[done] if done < len(at) else 0) - SLACK])
+        sums = self.sums[near]
+        for (start, end, weight, _), rest in zip(lists[done:], bounds[done + 1:].tolist()):
+            if len(near) <= 2 * k:
+                break
+            place = np.minimum(np.searchsorted(self.items[start:end], near), end - start - 1) + start
+            sums += np.where(self.items[place] == near, weight * self.weights[place], 0)
+            able = sums > floor - rest - SLACK
+            near, sums = near[able], sums[able]
+        cosines = self._cosines(near).round(SCORE_DECIMALS)
+        self.sums[met] = self.sums[own] = self.asked[at] = 0
         if len(near) > k:
             kept = cosines >= np.partition(cosines, -k)[-k]
             near, cosines = near[kept], cosines[kept]
@@ -211,27 +219,41 @@ class PostingLists:
 
 def _nearest_in_part(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
     """The best pairs between the items asked for and the listed ones of one partition."""
-    held = list(batches)
-    if not held:
-        return
-    rows = pa.Table.from_batches(held)
-    listed, asked = rows.filter(pc.invert(rows["asked"])).sort_by("idx"), rows.filter(rows["asked"])
-    if not len(listed) or not len(asked):
+    asked, listed = [], []
+    for batch in batches:
+        asked.append(batch.filter(batch["asked"]))
+        listed.append(batch.filter(pc.invert(batch["asked"])))
+    if not sum(map(len, asked)) or not sum(map(len, listed)):
         return
     flat = lambda table, name: table[name].combine_chunks().flatten().to_numpy()
-    lists = PostingLists(listed["idx"].to_numpy(), pc.list_value_length(listed["terms"]).to_numpy(),
-                         flat(listed, "terms"), flat(listed, "weights"))
-    ends = np.append(0, np.cumsum(pc.list_value_length(asked["terms"]).to_numpy()))
-    ids, columns = asked["idx"].to_numpy(), [flat(asked, name) for name in ("terms", "weights", "bounds")]
-    for start in range(0, len(ids), ASKED_AT_ONCE):
-        some = range(start, min(start + ASKED_AT_ONCE, len(ids)))
-        best = [lists.nearest(ids[i], *(c[ends[i]:ends[i + 1]] for c in columns), k) for i in some]
-        sizes = [len(others) for others, _ in best]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.repeat(ids[some.start:some.stop], sizes)), pa.array(np.concatenate([others for others, _ in best])),
-             pa.array(np.concatenate([cosines for _, cosines in best])),
-             pa.array(np.concatenate([np.arange(1, n + 1, dtype=np.int32) for n in sizes]))],
-            names=["idx", "other_idx", "cosine", "rank"])
+    table = pa.Table.from_batches(listed).sort_by("idx")
+    listed.clear()
+    lists = PostingLists(table["idx"].to_numpy(), pc.list_value_length(table["terms"]).to_numpy(),
+                         flat(table, "terms"), flat(table, "weights"))
+    del table
+    for batch in asked:
+        for start in range(0, len(batch), ASKED_AT_ONCE):
+            some = pa.Table.from_batches([batch.slice(start, ASKED_AT_ONCE)])
+            ids, at, weights = some["idx"].to_numpy(), lists.places(flat(some, "terms")), flat(some, "weights")
+            ends = np.append(0, np.cumsum(pc.list_value_length(some["terms"]).to_numpy())).tolist()
+            best = [lists.nearest(idx, at[ends[i]:ends[i + 1]], weights[ends[i]:ends[i + 1]], k) for i, idx in enumerate(ids)]
+            sizes = [len(others) for others, _ in best]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(ids, sizes)), pa.array(np.concatenate([others for others, _ in best])),
+                 pa.array(np.concatenate([cosines for _, cosines in best])),
+                 pa.array(np.concatenate([np.arange(1, n + 1, dtype=np.int32) for n in sizes]))],
+                names=["idx", "other_idx", "cosine", "rank"])
+
+
+def shares_and_parts(postings: int, parallelism: int, part_postings: int = PART_POSTINGS) -> tuple[int, int]:
+    """Into how many shares the items asked for are dealt, and into how many parts the listed ones.
+
+    Every share meets every part in a task of its own.  An item is sent once to
+    each share and once to each part, so there are no more of either than
+    memory and the cluster's cores ask for.
+    """
+    parts = max(1, math.ceil(postings / part_postings))
+    return max(math.ceil(parallelism / parts), math.ceil(postings / SHARE_POSTINGS)), parts
 
 
 def candidate_pairs(postings: DataFrame, k: int, part_postings: int = PART_POSTINGS) -> tuple[DataFrame, int]:
@@ -239,20 +261,17 @@ def candidate_pairs(postings: DataFrame, k: int, part_postings: int = PART_POSTI
 
     A part's posting lists fit one task.  Every task gets the lists of a part
     and a share of the items, so what is shuffled follows the catalog and the
-    number of shares, not the number of item pairs.
+    number of shares and parts, not the number of item pairs.
     """
-    ranked = F.sort_array(F.collect_list(F.struct("before", "term_id", "weight", "bound")))  # rarest first
+    ranked = F.sort_array(F.collect_list(F.struct("df", "term_id", "weight")))  # rarest first
     packed = materialize(postings.groupBy("idx").agg(ranked.alias("t"))
-                         .select("idx", F.col("t.term_id").alias("terms"), F.col("t.weight").alias("weights"),
-                                 F.col("t.bound").alias("bounds")))
+                         .select("idx", F.col("t.term_id").alias("terms"), F.col("t.weight").alias("weights")))
     size = packed.agg(F.coalesce(F.sum(F.size("terms")), F.lit(0))).first()[0]
-    parts = max(1, math.ceil(size / part_postings))
-    shares = max(packed.sparkSession.sparkContext.defaultParallelism, math.ceil(size / SHARE_POSTINGS))
+    shares, parts = shares_and_parts(size, packed.sparkSession.sparkContext.defaultParallelism, part_postings)
     dealt = lambda n: F.pmod(F.xxhash64("idx"), F.lit(n)).cast("int")
     each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    asked = packed.select(dealt(shares).alias("share"), each(parts).alias("part"), F.lit(True).alias("asked"), "idx", "terms", "weights", "bounds")
-    listed = packed.select(each(shares).alias("share"), dealt(parts).alias("part"), F.lit(False).alias("asked"), "idx", "terms", "weights",
-                           F.array().cast("array<double>").alias("bounds"))
+    asked = packed.select(dealt(shares).alias("share"), each(parts).alias("part"), F.lit(True).alias("asked"), "idx", "terms", "weights")
+    listed = packed.select(each(shares).alias("share"), dealt(parts).alias("part"), F.lit(False).alias("asked"), "idx", "terms", "weights")
     placed = asked.unionByName(listed).repartitionById(shares * parts, F.col("share") * parts + F.col("part"))
     pairs = placed.drop("share", "part").mapInArrow(
         lambda batches: _nearest_in_part(batches, k), "idx long, other_idx long, cosine double, rank int")

@@ -84,6 +84,11 @@ def test_nearest_items_skip_pairs_that_share_only_common_words(spark):
     assert best.count() == 3000 and best.where("idx div 6 <> other_idx div 6").count() == 0
 
 
+def test_items_are_sent_to_no_more_tasks_than_memory_and_cores_ask_for():
+    assert sim.shares_and_parts(1_000, 12) == (12, 1)
+    assert sim.shares_and_parts(60_000_000, 12) == (4, 4)
+
+
 def test_tfidf_rows_are_unit_length(spark, sf_dir):
     norms = sim.tfidf_weights(t.movies(spark, sf_dir)).groupBy("idx").agg(
         F.sum(F.col("weight") * F.col("weight")).alias("n")).collect()
