@@ -44,9 +44,10 @@ PAIR_SCHEMA = T.StructType([
 def item_terms(movies: DataFrame, stop_words: Sequence[str] = DEFAULT_STOP_WORDS,
                max_n: int = 3) -> DataFrame:
     """(idx, term, n): 1- to 3-gram counts of each item's text."""
-    grams = ngrams(tokens("text", stop_words), max_n)
+    # The tokens are a column of their own: inside the n-grams' lambda the text would be split once per n-gram.
     return (item_text(movies)
-            .select("idx", F.explode(grams).alias("term"))
+            .select("idx", tokens("text", stop_words).alias("tokens"))
+            .select("idx", F.explode(ngrams("tokens", max_n)).alias("term"))
             .groupBy("idx", "term").agg(F.count(F.lit(1)).alias("n")))
 
 

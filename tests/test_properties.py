@@ -89,6 +89,13 @@ def test_items_are_sent_to_no_more_tasks_than_memory_and_cores_ask_for():
     assert sim.shares_and_parts(60_000_000, 12) == (4, 4)
 
 
+def test_a_text_is_split_into_words_once(spark):
+    movies = spark.createDataFrame([(1, "The Long Road", None, "Ann Lee", "")], "idx long, title string, genres string, directors string, writers string")
+    terms = sim.item_terms(movies)
+    assert {r["term"] for r in terms.collect()} == {"long", "road", "ann", "lee", "long road", "road ann", "ann lee", "long road ann", "road ann lee"}
+    assert terms._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
+
+
 def test_tfidf_rows_are_unit_length(spark, sf_dir):
     norms = sim.tfidf_weights(t.movies(spark, sf_dir)).groupBy("idx").agg(
         F.sum(F.col("weight") * F.col("weight")).alias("n")).collect()
