stream_last_like: parse only messages that can be ratings

Symptom: the job spent most of its CPU time on parsing JSON, though fewer than half of the messages were ratings.
Evidence: on 2.4 million messages (0.05 GB) the stage that parses took 47 task seconds, 31 of them JVM CPU; the whole job took 1765 task seconds, 694 JVM CPU seconds and 40 GC seconds a GB.
Fix: the raw text is first searched for the event type; only messages that name it, or that have an escape, are parsed and checked as before. stream_recent_watches does the same with its own type.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1015 -> 605 s, shuffle 0.35 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 37 -> 16 s, peak JVM execution memory of a task 134 -> 101 MB; at 6 GB of input CPU 4238 -> 2664 s, shuffle 2.09 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 3.03 GB, longest task 59 -> 28 s, peak JVM execution memory of a task 403 -> 302 MB; with hot keys, at 1 GB of input CPU 936 -> 724 s, shuffle 0.35 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 36 -> 19 s, peak JVM execution memory of a task 134 -> 101 MB.

@@ -77,6 +77,15 @@ def parse_events(messages: DataFrame) -> DataFrame:
                       "type_event", "received", "raw", "reason")
 
 
+def may_hold_type(messages: DataFrame, kind: str) -> DataFrame:
+    """The raw messages that can hold an event of this type, found without parsing them.
+
+    JSON text spells a plain word out, unless it has an escape.  Others may
+    name the word too, so the type is still checked after parsing.
+    """
+    return messages.where(F.col("value").contains(kind) | F.col("value").contains("\\"))
+
+
 def rejected_messages(parsed: DataFrame) -> DataFrame:
     """Rejected messages with their raw value and the reason."""
     return parsed.where(~F.col("ok")).select("msg_offset", "received", F.col("raw").alias("value"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelrank.operators.events import (EVENT_COLUMNS, RECENT_K, accepted_events, latest_copies, latest_like,
-                                       parse_events, rank_recent, rejected_messages, with_day)
+                                       may_hold_type, parse_events, rank_recent, rejected_messages, with_day)
 from reelrank.functions.columns import day_bounds_literal
 from reelrank.operators.popularity import item_counts, most_viewed
 from reelrank.plans.common import materialize
@@ -181,7 +181,7 @@ def _publish_changes(root: str, namespace: str, likes: str | None, watches: str
 
 
 def _changes(stream: DataFrame, k: int, kind: str | None = None) -> DataFrame:
-    copies = accepted_events(parse_events(stream))
+    copies = accepted_events(parse_events(may_hold_type(stream, kind) if kind else stream))
     return user_changes(copies.where(F.col("type_event") == kind) if kind else copies, k)
 
 

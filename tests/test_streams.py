@@ -158,6 +158,21 @@ def test_withdrawn_like_falls_back(spark):
     assert [tuple(r) for r in read_published(spark, "last_like", ns).collect()] == [(1, 7, 86400)]
 
 
+def test_only_messages_that_can_be_likes_are_parsed(spark):
+    """Made-up messages: types spelled out, with an escape, as another field's text, in other letters, and no text."""
+    body = '{"idx_user":%d,"time":86400,"idx_movie":7,"movie_id":"%s","value":5,"type_event":"%s"}'
+    bodies = [body % (1, "m", "rating"), body % (2, "m", "r\\u0061ting"), body % (3, "rating", "watched"), body % (4, "m", "Rating"),
+              body % (5, "m", "watched"), None, "rating"]
+    root, ns = run_dir(spark, "types"), "types_t"
+    (spark.createDataFrame(list(enumerate(bodies)), "msg_offset long, value string")
+     .selectExpr("msg_offset", "timestamp_seconds(msg_offset) AS received", "value").write.parquet(root + "/topic"))
+    topic = st.read_event_stream(spark, root + "/topic")
+    st.stream_last_like(topic, root, root + "/ck", ns).awaitTermination()
+    assert sorted(r["idx_user"] for r in read_published(spark, "last_like", ns).collect()) == [1, 2]
+    assert ev.may_hold_type(spark.read.parquet(root + "/topic"), "rating").count() == 4
+    assert "contains(value" in st._changes(topic, 10, "rating")._jdf.queryExecution().analyzed().toString().lower()
+
+
 def test_popular_items_follow_the_topic(spark, sf_dir, landing):
     """The topic arrives in two runs; then a made-up copy takes back one rating and repeats another."""
     base, ns = run_dir(spark, "popular"), "popular_t"
