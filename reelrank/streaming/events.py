stream_recent_watches: give Python only the columns of the wanted event type

Symptom: keeping each user's watches spent more CPU time in Python than the work needs.
Evidence: on 2.4 million messages (0.05 GB) Python took 422 CPU seconds a GB. Much of it turned eight columns into pandas for every single user, though watches need six; each user's ratings were looked for too.
Fix: a stream of one event type reads, keeps and returns only what that type needs. stream_recent_watches and stream_last_like use this; the job that keeps both reads all columns as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 975 -> 617 s, shuffle 0.30 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.56 GB, longest task 34 -> 16 s, peak JVM execution memory of a task 134 -> 101 MB; at 6 GB of input CPU 4214 -> 2375 s, shuffle 1.77 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 3.28 -> 3.28 GB, longest task 55 -> 25 s, peak JVM execution memory of a task 369 -> 336 MB; with hot keys, at 1 GB of input CPU 909 -> 571 s, shuffle 0.30 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.56 GB, longest task 32 -> 15 s, peak JVM execution memory of a task 134 -> 101 MB.

@@ -182,7 +182,7 @@ def _publish_changes(root: str, namespace: str, likes: str | None, watches: str
 
 def _changes(stream: DataFrame, k: int, kind: str | None = None) -> DataFrame:
     copies = accepted_events(parse_events(may_hold_type(stream, kind) if kind else stream))
-    return user_changes(copies.where(F.col("type_event") == kind) if kind else copies, k)
+    return user_changes(copies, k, kind)
 
 
 def stream_last_like(stream: DataFrame, root: str, checkpoint: str, namespace: str = NAMESPACE,

@@ -173,6 +173,23 @@ def test_only_messages_that_can_be_likes_are_parsed(spark):
     assert "contains(value" in st._changes(topic, 10, "rating")._jdf.queryExecution().analyzed().toString().lower()
 
 
+def test_python_gets_only_the_columns_of_the_wanted_type(spark, sf_dir):
+    """Each stream of one type keeps the same lists as the one of both types."""
+    topic = st.read_event_stream(spark, plans.topic_path(sf_dir))
+    plan = lambda kind: st._changes(topic, 10, kind)._jdf.queryExecution().analyzed().toString()
+    read = {kind: plan(kind).split("FlatMapGroupsInPandasWithState")[1].split("Project [")[1].split("]")[0] for kind in ("rating", "watched")}
+    assert not any(c in read["rating"] for c in ("movie_id", "type_event")) and "value" in read["rating"]
+    assert not any(c in read["watched"] for c in ("value", "type_event")) and "movie_id" in read["watched"]
+    root = run_dir(spark, "columns")
+    st.maintain_user_state(topic, root, root + "/ck", "columns_both").awaitTermination()
+    st.stream_last_like(topic, root, root + "/ck_likes", "columns_one").awaitTermination()
+    st.stream_recent_watches(topic, root, root + "/ck_watches", "columns_one").awaitTermination()
+    for table in ("last_like", "last_watch"):
+        both, one = (read_published(spark, table, f"columns_{n}") for n in ("both", "one"))
+        assert both.columns == one.columns and both.count() and both.exceptAll(one).isEmpty() and one.exceptAll(both).isEmpty()
+    assert both.select(F.explode("watches.type_event").alias("t")).distinct().collect() == [("watched",)]
+
+
 def test_popular_items_follow_the_topic(spark, sf_dir, landing):
     """The topic arrives in two runs; then a made-up copy takes back one rating and repeats another."""
     base, ns = run_dir(spark, "popular"), "popular_t"
