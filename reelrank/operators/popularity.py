@@ -10,13 +10,16 @@ from reelrank.operators.events import VALID_EVENTS_SQL
 POPULAR_K = 25
 
 
-def item_counts(ratings: DataFrame) -> DataFrame:
+def item_counts(ratings: DataFrame, rated: bool = False) -> DataFrame:
     """Rating rows per item over the whole history; repeats count, values ignored.
 
+    With ``rated``, a column of that name says how many of them have a value.
+
     A plain ``groupBy``: Spark aggregates partially before the shuffle, so a hot
     item costs one partial row per input partition.
     """
-    return ratings.groupBy("idx_movie").agg(F.count(F.lit(1)).alias("views"))
+    values = [F.count("rating").alias("rated")] if rated else []
+    return ratings.groupBy("idx_movie").agg(F.count(F.lit(1)).alias("views"), *values)
 
 
 def attach_item_ids(counts: DataFrame, movies: DataFrame) -> DataFrame:
@@ -43,9 +46,9 @@ def most_viewed(counts: DataFrame, movies: DataFrame, k: int = POPULAR_K) -> Dat
                       "movie_id", "idx", "views")
 
 
-def popular_items(ratings: DataFrame, movies: DataFrame, k: int = POPULAR_K) -> DataFrame:
-    """The ``k`` most-rated catalog items over the whole history."""
-    return most_viewed(item_counts(ratings), movies, k)
+def popular_items(ratings: DataFrame, movies: DataFrame, k: int = POPULAR_K, counts: DataFrame | None = None) -> DataFrame:
+    """The ``k`` most-rated catalog items over the whole history; ``counts`` are its ``item_counts``, if known."""
+    return most_viewed(item_counts(ratings) if counts is None else counts, movies, k)
 
 
 # DuckDB reference for item_counts over the raw tables.

@@ -34,10 +34,10 @@ def spread_ratings(spark: SparkSession, data_dir: str):
     return ratings.repartition(max(tasks, spark.sparkContext.defaultParallelism), "idx_user", F.pmod("idx_movie", F.lit(4)))
 
 
-def popular_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def popular_items(spark: SparkSession, data_dir: str, counts: DataFrame | None = None) -> DataFrame:
     """The 25 most-rated catalog items; replaces the popularity table (bucket 0)
-    and writes a headerless movie_id,views CSV."""
-    top = materialize(pop.popular_items(t.ratings(spark, data_dir), t.movies(spark, data_dir)))
+    and writes a headerless movie_id,views CSV.  ``counts`` are the item counts, if known."""
+    top = materialize(pop.popular_items(t.ratings(spark, data_dir), t.movies(spark, data_dir), counts=counts))
     publish_replace(top.withColumn("bucket", F.lit(0)), "popular_items", store(spark))
     write_csv(top.orderBy("rank").select("movie_id", "views"), outputs(spark, "popular_items_csv"))
     return top

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import logging
 import time
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.operators.popularity import item_counts
 from reelrank.plans import catalog, models, ranking
-from reelrank.plans.common import store
+from reelrank.plans.common import materialize, store
 from reelrank.sinks.tables import publish_upsert, read_published
+from reelrank.sources import tables as t
 
 LOG = logging.getLogger(__name__)
 # Each job with the table that it publishes and the name under which that is reported.
@@ -30,11 +33,18 @@ def refresh_published_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     error if it failed.  A failed job leaves its old table readable and doesn't
     keep the others from running; once all have run, the first error is raised.
     """
+    @cache
+    def counts() -> DataFrame:
+        return materialize(item_counts(t.ratings(spark, data_dir), rated=True))
+
+    # Two jobs count ratings; both counts come from one scan.
+    known = {"popular_items": lambda: {"counts": counts()},
+             "recommendations": lambda: {"rated": counts().agg(F.coalesce(F.sum("rated"), F.lit(0))).first()[0]}}
     runs, failed = [], []
     for name, (job, _) in JOBS.items():
         started = time.time()
         try:
-            job(spark, data_dir)
+            job(spark, data_dir, **known.get(name, dict)())
             error = None
         except Exception as problem:  # logged here and raised below
             LOG.exception("job %s failed", name)
